@@ -9,14 +9,20 @@ folder, so running a job never modifies ``root``.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import customers, products, quality, sales, shipping, sketches
+from shoplake.plans import generate, ingest, maintenance
 from shoplake.schema import REPORT_AS_OF
+from shoplake.session import scratch_path
+from shoplake.sources import jdbc, layout
 from shoplake.sources import tables as source_tables
 from shoplake.sources.store import ShopStore, Tables
+from shoplake.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -270,9 +276,167 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     """Serial order ids for every inbox row, continuing after the stored orders."""
-    from pyspark.sql import functions as F
-
     store = ShopStore(spark, root)
     inbox = store.read("order_inbox").select("batch_id", "line_no", "received_at")
     order = [F.asc("batch_id"), F.asc("line_no"), F.asc("received_at")]
     return quality.assign_ids(inbox, store.read("orders"), "order_id", order)
+
+
+# -- generation --------------------------------------------------------------
+
+
+def _stored_count(df: DataFrame, n: int | None) -> int:
+    """``n``, or as many rows as ``df`` holds when ``n`` is None."""
+    if n is not None:
+        return n
+    return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
+def generate_customers(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                       as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """``n`` new customers (default: as many as stored) keyed after the stored ones."""
+    stored = _tables(spark, root)["customers"]
+    return generate.generate_customers(stored, _stored_count(stored, n), seed, as_of)
+
+
+def generate_products(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                      as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    stored = _tables(spark, root)["products"]
+    return generate.generate_products(stored, _stored_count(stored, n), seed, as_of)
+
+
+def generate_orders(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                    as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return generate.generate_orders(
+        t["customers"], t["products"], t["orders"], _stored_count(t["orders"], n), seed, as_of
+    )
+
+
+def generate_order_items(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    t = _tables(spark, root)
+    return generate.generate_order_items(t["orders"], t["products"], seed)
+
+
+def generate_reviews(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                     as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return generate.generate_reviews(
+        t["customers"], t["products"], t["reviews"], _stored_count(t["reviews"], n), seed, as_of
+    )
+
+
+def generate_shipments(spark: SparkSession, root: str, n: int = 0, seed: int = 42) -> DataFrame:
+    return generate.generate_shipments(_tables(spark, root)["orders"], n, seed)
+
+
+# -- jobs that write ---------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, root: str, out: str | None, purpose: str) -> ShopStore:
+    return ShopStore(spark, root, out or scratch_path(spark, purpose))
+
+
+def populate_shop(spark: SparkSession, root: str, nc: int | None = None, np: int | None = None,
+                  no: int | None = None, nr: int | None = None, ns: int | None = 0, seed: int = 42,
+                  as_of: datetime = REPORT_AS_OF, out: str | None = None) -> DataFrame:
+    """Append synthetic rows to every table; counts default to a tenth of the stored rows."""
+    store = _warehouse(spark, root, out, "populate")
+    t = Tables(store)
+    counts = {
+        name: value if value is not None else max(1, _stored_count(t[name], None) // 10)
+        for name, value in (("customers", nc), ("products", np), ("orders", no), ("reviews", nr))
+    }
+    return maintenance.populate_shop(
+        store, counts["customers"], counts["products"], counts["orders"], counts["reviews"], ns, seed, as_of
+    )
+
+
+def ship_unshipped_orders(spark: SparkSession, root: str, n: int = 0, seed: int = 42,
+                          out: str | None = None) -> DataFrame:
+    return maintenance.ship_unshipped_orders(_warehouse(spark, root, out, "shipping"), n, seed)
+
+
+def ingest_order_batches(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                         out: str | None = None) -> DataFrame:
+    return ingest.ingest_order_batches(_warehouse(spark, root, out, "ingest"), as_of)
+
+
+def dedupe_shop_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return maintenance.dedupe_shop_rows(ShopStore(spark, root), out or scratch_path(spark, "dedupe"))
+
+
+def quarantine_bad_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return maintenance.quarantine_bad_order_items(_tables(spark, root), out or scratch_path(spark, "quarantine"))
+
+
+def validate_shop_tables(spark: SparkSession, root: str, out: str | None = None,
+                         fail_on_violation: bool = True) -> DataFrame:
+    """Write the violation report; fail when it is not empty and failing is asked for."""
+    path = out or scratch_path(spark, "violations")
+    return maintenance.validate_shop_tables(_tables(spark, root), path, fail_on_violation)
+
+
+def violation_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The violation report of :func:`validate_shop_tables`, returned instead of failing."""
+    return validate_shop_tables(spark, root, out, fail_on_violation=False)
+
+
+def refresh_shop_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return maintenance.refresh_shop_reports(_tables(spark, root), out or scratch_path(spark, "reports"))
+
+
+def write_bucketed_orders(spark: SparkSession, root: str, buckets: int = 8, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    orders, _ = layout.write_bucketed_orders(
+        t["orders"], t["order_items"], out or scratch_path(spark, "bucketed"), buckets
+    )
+    return orders
+
+
+def write_partitioned_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    path = out or scratch_path(spark, "products_by_category")
+    return layout.write_partitioned_products(_tables(spark, root)["products"], path)
+
+
+def publish_tables_jdbc(spark: SparkSession, root: str, url: str | None = None,
+                        properties: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
+    """Copy the six tables to a database and back.
+
+    Without ``url`` the copy goes to an in-memory embedded Derby database,
+    which only the current process can see: a local check of the round trip.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:shop_{uuid.uuid4().hex[:12]};create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+    t = _tables(spark, root)
+    return jdbc.publish_tables({name: t[name] for name in t}, url, properties or {}, num_partitions)
+
+
+# -- streaming ---------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, root: str, out: str | None, purpose: str) -> tuple[ShopStore, str]:
+    base = out or scratch_path(spark, purpose)
+    return ShopStore(spark, root, f"{base}/warehouse"), f"{base}/checkpoint"
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, root, out, "stream_monthly_revenue")
+    return streams.stream_monthly_revenue(store, checkpoint)
+
+
+def stream_shipment_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, root, out, "stream_shipment_counts")
+    return streams.stream_shipment_counts(store, checkpoint)
+
+
+def stream_inbox_arrivals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, root, out, "stream_inbox_arrivals")
+    return streams.stream_inbox_arrivals(store, checkpoint)
+
+
+def stream_order_ingest(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                        out: str | None = None) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, root, out, "stream_order_ingest")
+    return streams.stream_order_ingest(store, checkpoint, as_of)

@@ -242,3 +242,88 @@ def assign_ids(df: DataFrame, stored: DataFrame, column: str, order: list[Column
         .withColumn(column, F.col("_max") + F.col("_r"))
         .drop("_one", "_max", "_r")
     )
+
+
+# ---------------------------------------------------------------------------
+# The same rules as SQL over the stored ``shop_<table>`` tables, built from the
+# declaration above; each statement returns ``table_name, rule, key, n_rows``.
+
+
+def _sql_key(table: str) -> str:
+    return " || ',' || ".join(f"CAST({c} AS VARCHAR)" for c in TABLES[table].key)
+
+
+def _sql_report(selects: list[str]) -> str:
+    body = "\nUNION ALL ".join(selects)
+    return f"SELECT table_name, rule, key, COUNT(*) AS n_rows FROM (\n{body}\n) GROUP BY table_name, rule, key\n"
+
+
+CHECK_NOT_NULL_SQL = _sql_report(
+    [
+        f"SELECT '{name}' AS table_name, 'not_null:{c}' AS rule, {_sql_key(name)} AS key "
+        f"FROM shop_{name} WHERE {c} IS NULL"
+        for name, spec in TABLES.items()
+        for c in spec.not_null
+    ]
+)
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, 'primary_key' AS rule, {_sql_key(name)} AS key, COUNT(*) AS n_rows "
+    f"FROM shop_{name} WHERE {' AND '.join(f'{c} IS NOT NULL' for c in spec.key)} "
+    f"GROUP BY {', '.join(spec.key)} HAVING COUNT(*) > 1"
+    for name, spec in TABLES.items()
+)
+
+CHECK_UNIQUE_EMAIL_SQL = """
+SELECT 'customers' AS table_name, 'unique:email' AS rule, email AS key, COUNT(*) AS n_rows
+FROM shop_customers WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{r.table}' AS table_name, 'fk:{r.column}->{r.parent}' AS rule, "
+    f"CAST(c.{r.column} AS VARCHAR) AS key, COUNT(*) AS n_rows FROM shop_{r.table} c "
+    f"WHERE c.{r.column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM shop_{r.parent} p WHERE p.{r.parent_column} = c.{r.column}) GROUP BY c.{r.column}"
+    for r in REFERENCES
+)
+
+CHECK_RANGES_SQL = _sql_report(
+    [
+        f"SELECT 'order_items' AS table_name, 'check:quantity' AS rule, {_sql_key('order_items')} AS key "
+        "FROM shop_order_items WHERE quantity <= 0",
+        f"SELECT 'reviews', 'check:rating', {_sql_key('reviews')} FROM shop_reviews "
+        "WHERE NOT (rating BETWEEN 1 AND 5)",
+    ]
+)
+
+CHECK_TYPES_SQL = _sql_report(
+    [
+        f"SELECT '{name}' AS table_name, 'length:{c}' AS rule, {_sql_key(name)} AS key "
+        f"FROM shop_{name} WHERE length(rtrim({c})) > {n}"
+        for name, spec in TABLES.items()
+        for c, n in spec.max_length.items()
+    ]
+    + [
+        f"SELECT 'products', 'decimal:price', {_sql_key('products')} FROM shop_products "
+        "WHERE NOT (abs(CAST(price AS DECIMAL(38,10))) < 100000000 AND price = round(price, 2))"
+    ]
+)
+
+VALIDATE_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})"
+    for q in (
+        CHECK_NOT_NULL_SQL,
+        CHECK_PRIMARY_KEYS_SQL,
+        CHECK_UNIQUE_EMAIL_SQL,
+        CHECK_FOREIGN_KEYS_SQL,
+        CHECK_RANGES_SQL,
+        CHECK_TYPES_SQL,
+    )
+)
+
+ASSIGN_IDS_SQL = """
+SELECT batch_id, line_no, received_at,
+       (SELECT COALESCE(MAX(order_id), 0) FROM shop_orders)
+         + ROW_NUMBER() OVER (ORDER BY batch_id, line_no, received_at) AS order_id
+FROM shop_order_inbox
+"""

@@ -34,6 +34,10 @@ class FileSystem:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_file(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
     def children(self, path: str) -> list[str]:
         """Visible sub-folders of ``path`` (names not starting with ``_`` or ``.``)."""
         p, fs = self._fs(path)
@@ -91,10 +95,13 @@ class ShopStore:
             raise RuntimeError("this store has no warehouse to append to")
         return f"{self.warehouse}/{self.table(name).file_name}"
 
-    def parts(self, name: str) -> list[str]:
+    def parts(self, name: str, exclude: tuple[str, ...] = ()) -> list[str]:
         if not self.warehouse:
             return []
-        return self.fs.children(self.append_root(name))
+        return [
+            p for p in self.fs.children(self.append_root(name))
+            if p.rstrip("/").rsplit("/", 1)[-1] not in exclude
+        ]
 
     # -- reading -----------------------------------------------------------
     def read_source(self, name: str) -> DataFrame:
@@ -119,10 +126,14 @@ class ShopStore:
                 )
         return df.select(*t.columns)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as stored: the source plus every appended part."""
+    def read(self, name: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+        """The table as stored: the source plus every appended part.
+
+        Parts whose tag is in ``exclude`` are left out, which lets a replayed
+        batch see the table as it was before its own earlier attempt.
+        """
         df = self.read_source(name)
-        parts = self.parts(name)
+        parts = self.parts(name, exclude)
         if parts:
             appended = self.spark.read.schema(self.table(name).schema).parquet(*parts)
             df = df.unionByName(appended)
@@ -143,6 +154,30 @@ class ShopStore:
         df.select(*t.columns).write.mode("overwrite").parquet(path)
         return path
 
+    # -- side tables kept by jobs (ledgers, logs, quarantines) -------------
+    def side_root(self, kind: str) -> str:
+        if not self.warehouse:
+            raise RuntimeError("this store has no warehouse for side tables")
+        return f"{self.warehouse}/_{kind}"
+
+    def write_side(self, kind: str, df: DataFrame, tag: str) -> str:
+        """Write ``df`` as the part ``tag`` of side table ``kind`` (replacing it)."""
+        path = f"{self.side_root(kind)}/{tag}"
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    def read_side(self, kind: str, schema, exclude: tuple[str, ...] = ()) -> DataFrame:
+        """All parts of side table ``kind`` but those tagged in ``exclude``."""
+        if not self.warehouse:
+            return self.spark.createDataFrame([], schema)
+        parts = [
+            p for p in self.fs.children(self.side_root(kind))
+            if p.rstrip("/").rsplit("/", 1)[-1] not in exclude
+        ]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
 
 class Tables(Mapping[str, DataFrame]):
     """A read-only mapping of table name to DataFrame, read lazily on first use."""

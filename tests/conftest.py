@@ -9,7 +9,11 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = shop_session("shoplake-tests", master="local[4]", conf=conf)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplake-test-ckpt-"))

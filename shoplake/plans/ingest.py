@@ -5,13 +5,14 @@ a batch may arrive twice.  Ingesting a set of inbox rows:
 
 1. collapses redeliveries: per (batch_id, line_no) the copy with the earliest
    ``received_at`` is kept;
-2. skips batches a previous run already ingested (the *ledger*);
+2. skips orders a previous run already ingested (the *ledger* of order keys),
+   so a batch redelivered after its first copy was ingested adds nothing;
 3. rejects orders with a NULL or unknown customer, no lines, a line with a
    NULL or non-positive quantity or an unknown product, or a product twice;
 4. numbers accepted orders after the largest stored order_id in
    (batch_id, line_no) order and fills NULL status and order_date;
 5. appends orders, then items, then the accepted-order log and the quarantine,
-   and records the batches in the ledger last.
+   and records the ingested order keys in the ledger last.
 
 All writes of one run share one tag, and a tag rewritten replaces its parts,
 so a replayed micro-batch (same tag) rewrites rather than duplicates.  The
@@ -26,7 +27,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from shoplake.functions.ordering import with_position
 from shoplake.operators.quality import max_key
@@ -39,7 +40,12 @@ LOG = "ingest_log"
 QUARANTINE = "ingest_quarantine"
 
 LEDGER_SCHEMA = StructType(
-    [StructField("batch_id", LongType()), StructField("max_order_id", LongType()), StructField("tag", StringType())]
+    [
+        StructField("batch_id", LongType()),
+        StructField("line_no", IntegerType()),
+        StructField("order_id", LongType()),
+        StructField("tag", StringType()),
+    ]
 )
 LOG_COLUMNS = ["order_id", "batch_id", "line_no", "customer_id", "order_date", "status", "item_count", "units"]
 
@@ -104,7 +110,8 @@ def ingest_inbox(
     exclude = (tag,)
     ledger = store.read_side(LEDGER, LEDGER_SCHEMA, exclude)
     collapsed = collapse_redeliveries(inbox)
-    fresh = collapsed.join(ledger.select("batch_id").distinct(), "batch_id", "left_anti")
+    keys = ["batch_id", "line_no"]
+    fresh = collapsed.join(ledger.select(*keys), keys, "left_anti")
     judged = judge_orders(fresh, store.read("customers"), store.read("products"))
     judged = judged.checkpoint(eager=True)
 
@@ -113,7 +120,7 @@ def ingest_inbox(
         base = max_key(store.read("orders", exclude), "order_id")
     else:
         base = store.spark.range(1).select(F.lit(base_max).cast("bigint").alias("_max"))
-    previous = ledger.agg(F.max("max_order_id").alias("_prev"))
+    previous = ledger.agg(F.max("order_id").alias("_prev"))
     start = base.withColumn("_one", F.lit(1)).join(previous.withColumn("_one", F.lit(1)), "_one").select(
         "_one", F.greatest(F.col("_max"), F.coalesce(F.col("_prev"), F.lit(0))).alias("_start")
     )
@@ -141,10 +148,9 @@ def ingest_inbox(
         ),
         tag,
     )
-    batch_max = keyed.groupBy("batch_id").agg(F.max("order_id").alias("max_order_id"))
     store.write_side(
         LEDGER,
-        fresh.select("batch_id").distinct().join(batch_max, "batch_id", "left").withColumn("tag", F.lit(tag)),
+        judged.select(*keys).join(keyed.select(*keys, "order_id"), keys, "left").withColumn("tag", F.lit(tag)),
         tag,
     )
     return store.spark.read.parquet(log_path)

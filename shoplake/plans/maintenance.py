@@ -375,3 +375,42 @@ def refresh_shop_reports(t: Tables, out: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, rows)
+
+
+# ---------------------------------------------------------------------------
+# Appending rows
+
+
+def append_rows(
+    store: ShopStore, table: str, rows: DataFrame, as_of: datetime | None = None, tag: str | None = None
+) -> DataFrame:
+    """Append ``rows`` to ``table`` the way the declared schema requires.
+
+    Omitted columns get their defaults, the serial key (when the rows carry
+    none) continues after the stored maximum, and the batch is checked against
+    every declared rule (keys also against the stored table, references
+    against the stored parents) before it is written.  Returns the written
+    rows with their keys; empty input writes nothing.
+    """
+    if table not in TABLES:
+        raise KeyError(f"unknown shop table {table!r}")
+    spec = TABLES[table]
+    spark = store.spark
+    if rows.isEmpty():
+        return spark.createDataFrame([], spec.schema)
+    checkpoint_root(spark)
+    as_of = as_of or datetime.now().replace(microsecond=0)
+    stored = store.read(table)
+    prepared = quality.apply_defaults(rows, table, as_of)
+    if spec.serial and spec.serial not in rows.columns:
+        order = [F.asc(c) for c in prepared.columns]
+        prepared = quality.assign_ids(prepared, stored, spec.serial, order)
+    batch = prepared.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+    ).checkpoint(eager=True)
+    parents = {r.parent: store.read(r.parent) for r in REFERENCES if r.table == table}
+    problems = _new_batch_violations(table, batch, parents, stored)
+    if not problems.isEmpty():
+        raise quality_error([tuple(r) for r in problems.limit(5).collect()])
+    store.append(table, batch, tag or _tag(f"append-{table}"))
+    return batch

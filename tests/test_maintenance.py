@@ -103,3 +103,22 @@ def test_refresh_writes_nine_reports(spark, root, scratch):
     got = maintenance.refresh_shop_reports(Tables(ShopStore(spark, root)), scratch).collect()
     assert len(got) == 9 and all(r.row_count > 0 for r in got)
     assert spark.read.parquet(f"{scratch}/monthly_revenue").where(F.col("month").isNull()).count() == 1
+
+
+def test_append_rows_keys_defaults_and_gate(spark, scratch):
+    store = ShopStore(spark, write_shop(spark, f"{scratch}/shop", golden_rows()), f"{scratch}/warehouse")
+    new = spark.createDataFrame([(1, ts("2025-02-01 00:00:00")), (2, ts("2025-02-02 00:00:00"))],
+                                "customer_id long, order_date timestamp_ntz")
+    written = maintenance.append_rows(store, "orders", new, as_of=AS_OF).orderBy("order_id").collect()
+    assert [(r.order_id, r.status) for r in written] == [(106, "pending"), (107, "pending")]
+    assert Tables(store)["orders"].count() == 7
+    assert maintenance.append_rows(store, "orders", new.limit(0)).collect() == []
+    orphan = spark.createDataFrame([(999, 10, 1)], "order_id long, product_id long, quantity int")
+    with pytest.raises(maintenance.ConstraintViolation):
+        maintenance.append_rows(store, "order_items", orphan)
+    bad = spark.createDataFrame([(101, 40, 0)], "order_id long, product_id long, quantity int")
+    with pytest.raises(maintenance.ConstraintViolation):
+        maintenance.append_rows(store, "order_items", bad)
+    assert store.parts("order_items") == []
+    with pytest.raises(KeyError):
+        maintenance.append_rows(store, "invoices", new)

@@ -79,6 +79,10 @@ def revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
     return sales.revenue_by_status(_tables(spark, root))
 
 
+def orders_by_month_status(spark: SparkSession, root: str) -> DataFrame:
+    return sales.orders_by_month_status(_tables(spark, root))
+
+
 def avg_items_per_order(spark: SparkSession, root: str) -> DataFrame:
     return sales.avg_items_per_order(_tables(spark, root))
 

@@ -19,6 +19,7 @@ CASES = {
     "category_revenue_share": (jobs.category_revenue_share, sales.CATEGORY_REVENUE_SHARE_SQL, False),
     "revenue_by_month_category": (jobs.revenue_by_month_category, sales.REVENUE_BY_MONTH_CATEGORY_SQL, False),
     "revenue_by_status": (jobs.revenue_by_status, sales.REVENUE_BY_STATUS_SQL, False),
+    "orders_by_month_status": (jobs.orders_by_month_status, sales.ORDERS_BY_MONTH_STATUS_SQL, False),
     "avg_items_per_order": (jobs.avg_items_per_order, sales.AVG_ITEMS_PER_ORDER_SQL, False),
     "avg_order_value": (jobs.avg_order_value, sales.AVG_ORDER_VALUE_SQL, False),
     "order_value_percentiles": (jobs.order_value_percentiles, sales.ORDER_VALUE_PERCENTILES_SQL, False),
@@ -81,6 +82,11 @@ ODD = [
     "days_between_orders",
     "revenue_by_status",
     "order_value_percentiles",
+    "orders_by_month_status",
+    "shipment_status_mismatch",
+    "customer_email_duplicates",
+    "email_domain_counts",
+    "comment_adjective_vs_rating",
 ]
 
 

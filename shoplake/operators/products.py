@@ -98,19 +98,47 @@ ORDER BY avg_rating DESC NULLS FIRST, p.product_id ASC
 """
 
 
-def co_purchased_pairs(t: Tables, min_orders: int = 2) -> DataFrame:
+# Products per block when a large basket is split for pairing.
+BASKET_BLOCK = 64
+
+
+def co_purchased_pairs(t: Tables, min_orders: int = 2, block: int = BASKET_BLOCK) -> DataFrame:
     """Pairs of different products in the same order, with their number of orders.
 
-    Each order's lines are made distinct first, then the order is joined to
-    itself on order_id keeping ``product_a < product_b``.  The work per order
-    is quadratic in its number of distinct products; shop baskets hold a few.
+    Each order's lines are made distinct first.  An order with more than
+    ``block`` distinct products is split into ``ceil(size / block)`` blocks by
+    a hash of the product, and the pairs are produced per (order, block,
+    block) key: product a of block i meets product b of block j for i <= j
+    only, so each pair of the order is produced once and no task handles more
+    than ``block * block`` pairs of one order, however large the basket.
+    Orders of up to ``block`` products use a single key, as a plain self-join.
     """
     basket = t["order_items"].select("order_id", "product_id").distinct()
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
+    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = basket.join(sizes, "order_id").select(
+        "order_id",
+        "product_id",
+        F.ceil(F.col("_size") / F.lit(block)).cast("int").alias("_blocks"),
+    ).withColumn("_blk", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int"))
+    left = sized.select(
+        "order_id",
+        F.col("product_id").alias("product_a"),
+        F.col("_blk").alias("_b1"),
+        F.explode(F.sequence(F.col("_blk"), F.col("_blocks") - 1)).alias("_b2"),
+    )
+    right = sized.select(
+        "order_id",
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_b1"),
+        F.col("_blk").alias("_b2"),
+    )
+    same_block = (F.col("_b1") == F.col("_b2")) & (F.col("product_a") < F.col("product_b"))
+    pairs = left.join(right, ["order_id", "_b1", "_b2"]).where(same_block | (F.col("_b1") < F.col("_b2")))
     return (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
+        pairs.select(
+            F.least("product_a", "product_b").alias("product_a"),
+            F.greatest("product_a", "product_b").alias("product_b"),
+        )
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("n_orders"))
         .where(F.col("n_orders") >= min_orders)

@@ -94,3 +94,23 @@ ODD = [
 def test_odd_rows_match_sql(spark, odd_root, name):
     job, sql, ordered = CASES[name]
     assert_same_rows(job(spark, odd_root).collect(), duckdb_rows(odd_root, sql), ordered=ordered)
+
+
+def test_pairs_of_large_baskets_match_brute_force(spark):
+    from itertools import combinations
+
+    from shoplake.schema import TABLES
+
+    # Two large orders sharing products, and small ones; blocks of 8 products.
+    lines = [(1, p, 1) for p in range(1, 61)] + [(2, p, 1) for p in range(30, 95)]
+    lines += [(3, 5, 1), (3, 40, 2), (3, 40, 1), (4, 1, 1), (4, 2, 1), (4, 90, 1)]
+    items = spark.createDataFrame(lines, TABLES["order_items"].schema)
+    got = {(r.product_a, r.product_b): r.n_orders for r in products.co_purchased_pairs({"order_items": items}, block=8).collect()}
+    baskets = {}
+    for o, p, _ in lines:
+        baskets.setdefault(o, set()).add(p)
+    counts = {}
+    for ps in baskets.values():
+        for pair in combinations(sorted(ps), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    assert got == {k: v for k, v in counts.items() if v >= 2}

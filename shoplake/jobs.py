@@ -209,9 +209,21 @@ def verified_product_ratings(spark: SparkSession, root: str) -> DataFrame:
     return products.verified_product_ratings(_tables(spark, root))
 
 
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return products.basket_size_distribution(_tables(spark, root))
+
+
+def review_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return products.review_rating_trend(_tables(spark, root))
+
+
 # -- shipping ----------------------------------------------------------------
 
 
+def carrier_on_time_rate(spark: SparkSession, root: str, sla_days: float = 7) -> DataFrame:
+    return shipping.carrier_on_time_rate(_tables(spark, root), sla_days)
+
+
 def shipping_time_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     return shipping.shipping_time_by_carrier(_tables(spark, root))
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import clean_text, share
+from shoplake.functions.columns import clean_text, month_start, share
 from shoplake.functions.ordering import top_k_per_group
 from shoplake.schema import CATEGORY_BANDS, MONEY
 
@@ -358,3 +358,56 @@ FROM v JOIN shop_products p ON v.product_id = p.product_id
 GROUP BY p.product_id, p.name
 ORDER BY avg_rating DESC NULLS FIRST, p.product_id
 """
+
+
+def basket_size_distribution(t: Tables) -> DataFrame:
+    """Orders per number of distinct products on them (0 for orders without lines).
+
+    ``share`` is the fraction of all distinct orders.  Lines of unknown orders
+    are left out; unknown products count as products.
+    """
+    orders = t["orders"].select("order_id").distinct()
+    sizes = t["order_items"].select("order_id", "product_id").distinct().groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_products")
+    )
+    per_order = orders.join(sizes, "order_id", "left").select(
+        F.coalesce(F.col("n_products"), F.lit(0)).alias("n_products")
+    )
+    counts = per_order.groupBy("n_products").agg(F.count(F.lit(1)).alias("n_orders"))
+    total = F.sum("n_orders").over(Window.partitionBy())
+    return counts.select("n_products", "n_orders", share("n_orders", total).alias("share")).orderBy("n_products")
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM shop_orders),
+s AS (SELECT order_id, COUNT(DISTINCT product_id) AS n FROM shop_order_items GROUP BY order_id),
+c AS (SELECT COALESCE(s.n, 0) AS n_products, COUNT(*) AS n_orders FROM o LEFT JOIN s ON o.order_id = s.order_id GROUP BY 1)
+SELECT n_products, n_orders, CAST(n_orders AS DOUBLE) / SUM(n_orders) OVER () AS share FROM c ORDER BY n_products
+"""
+
+
+def review_rating_trend(t: Tables) -> DataFrame:
+    """Reviews and mean rating per product category (as stored) and month of review.
+
+    Reviews of unknown products drop out; NULL review dates form a NULL month.
+    """
+    per_product = t["reviews"].groupBy("product_id", month_start("review_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total")
+    )
+    return (
+        per_product.join(t["products"].select("product_id", "category"), "product_id")
+        .groupBy("category", "month")
+        .agg(
+            F.sum("n").alias("n_reviews"),
+            (F.sum("total").cast("double") / F.sum("rated")).alias("avg_rating"),
+        )
+        .orderBy(F.asc_nulls_last("category"), F.asc_nulls_last("month"))
+    )
+
+
+REVIEW_RATING_TREND_SQL = """
+SELECT p.category, date_trunc('month', r.review_date) AS month, COUNT(*) AS n_reviews,
+       CAST(SUM(r.rating) AS DOUBLE) / COUNT(r.rating) AS avg_rating
+FROM shop_reviews r JOIN shop_products p ON r.product_id = p.product_id
+GROUP BY 1, 2
+"""

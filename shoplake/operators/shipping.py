@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import clean_text, days_between
+from shoplake.functions.columns import clean_text, days_between, month_start, share
 from shoplake.schema import SHIPPED_STATUSES
 
 Tables = Mapping[str, DataFrame]
@@ -133,3 +133,39 @@ DUPLICATE_SHIPMENTS_SQL = """
 SELECT order_id, COUNT(*) AS n_shipments, list_sort(list(shipment_id)) AS shipment_ids
 FROM shop_shipments GROUP BY order_id HAVING COUNT(*) >= 2
 """
+
+
+def carrier_on_time_rate(t: Tables, sla_days: float = 7) -> DataFrame:
+    """Per carrier and month of shipping: deliveries within ``sla_days`` of the order.
+
+    Counts shipments whose order is known and whose order and delivery dates
+    are both present; ``on_time_rate`` is the share delivered within the SLA.
+    """
+    orders = t["orders"].select("order_id", "order_date").distinct()
+    days = days_between("order_date", "delivery_date")
+    dated = (
+        t["shipments"]
+        .join(orders, "order_id")
+        .where(F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull())
+    )
+    return (
+        dated.groupBy(clean_text("shipping_method").alias("carrier"), month_start("shipped_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_delivered"),
+            F.count(F.when(days <= F.lit(float(sla_days)), 1)).alias("n_on_time"),
+        )
+        .select("carrier", "month", "n_delivered", "n_on_time", share("n_on_time", "n_delivered").alias("on_time_rate"))
+    )
+
+
+CARRIER_ON_TIME_RATE_SQL = r"""
+WITH o AS (SELECT DISTINCT order_id, order_date FROM shop_orders)
+SELECT lower(regexp_replace(s.shipping_method, '^\s+|\s+$', '', 'g')) AS carrier,
+       date_trunc('month', s.shipped_date) AS month,
+       COUNT(*) AS n_delivered,
+       COUNT(*) FILTER (WHERE (epoch(s.delivery_date) - epoch(o.order_date)) / 86400.0 <= 7) AS n_on_time,
+       CAST(COUNT(*) FILTER (WHERE (epoch(s.delivery_date) - epoch(o.order_date)) / 86400.0 <= 7) AS DOUBLE) / COUNT(*) AS on_time_rate
+FROM shop_shipments s JOIN o ON s.order_id = o.order_id
+WHERE o.order_date IS NOT NULL AND s.delivery_date IS NOT NULL
+GROUP BY 1, 2
+"""

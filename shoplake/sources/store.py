@@ -50,20 +50,6 @@ class FileSystem:
                 out.append(st.getPath().toString())
         return sorted(out)
 
-    def write_text(self, path: str, text: str) -> None:
-        p, fs = self._fs(path)
-        stream = fs.create(p, True)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-
-    def delete_own(self, path: str) -> None:
-        """Remove a folder this process created earlier in the same run."""
-        p, fs = self._fs(path)
-        if fs.exists(p):
-            fs.delete(p, True)
-
 
 class ShopStore:
     """The six shop tables (and the order inbox) of one shop folder.

@@ -47,17 +47,19 @@ UNION ALL SELECT 'shipments', 6, COUNT(*) FROM shop_shipments
 
 
 def table_counts(store: ShopStore) -> DataFrame:
-    """Row count of each of the six tables; NULL for a table that cannot be read."""
-    spark = store.spark
-    frames = []
-    for i, name in enumerate(TABLE_NAMES):
+    """Row count of each of the six tables; NULL for a table that cannot be read.
+
+    Each table is counted inside its own guard, so a missing folder, a wrong
+    schema or an unreadable file turns into a NULL count for that table only.
+    """
+    rows = []
+    for name in TABLE_NAMES:
         try:
-            df = store.read(name)
-            count = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+            n = store.read(name).count()
         except Exception:
-            count = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
-        frames.append(count.select(F.lit(i).alias("_pos"), F.lit(name).alias("table_name"), "row_count"))
-    return reduce(DataFrame.unionByName, frames).orderBy("_pos").drop("_pos")
+            n = None
+        rows.append((name, n))
+    return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 TABLE_COUNTS_SQL = """

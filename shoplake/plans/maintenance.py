@@ -50,9 +50,14 @@ def unshipped_orders(t: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.min("order_date").alias("order_date"),
-            F.max(F.when(F.lower("status") == "delivered", "delivered").otherwise("shipped")).alias("status"),
+            F.max(F.lower("status") == "delivered").alias("_delivered"),
         )
         .join(shipped, "order_id", "left_anti")
+        .select(
+            "order_id",
+            "order_date",
+            F.when(F.col("_delivered"), F.lit("delivered")).otherwise(F.lit("shipped")).alias("status"),
+        )
     )
 
 

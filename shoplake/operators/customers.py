@@ -117,18 +117,14 @@ def customer_value_deciles(t: Tables) -> DataFrame:
     numbered = with_position(
         clv, [F.desc_nulls_last("lifetime_value"), F.asc("customer_id")], name="r"
     )
-    n = numbered.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    big = F.floor(F.col("n") / 10) + 1
-    rem = F.pmod(F.col("n"), F.lit(10))
+    n = numbered.agg(F.count(F.lit(1))).scalar()
+    big = F.floor(n / 10) + 1
+    rem = F.pmod(n, F.lit(10))
     head = rem * big
     decile = F.when(F.col("r") <= head, F.ceil(F.col("r") / big)).otherwise(
         rem + F.ceil((F.col("r") - head) / (big - 1))
     )
-    return (
-        numbered.withColumn("_one", F.lit(1))
-        .join(F.broadcast(n), "_one")
-        .select("customer_id", "lifetime_value", decile.cast("int").alias("decile"))
-    )
+    return numbered.select("customer_id", "lifetime_value", decile.cast("int").alias("decile"))
 
 
 CUSTOMER_VALUE_DECILES_SQL = """

@@ -235,13 +235,8 @@ def assign_ids(df: DataFrame, stored: DataFrame, column: str, order: list[Column
     independent of how the data is split.  ``order`` must be total.
     """
     numbered = with_position(df, order, name="_r")
-    base = F.broadcast(max_key(stored, column).withColumn("_one", F.lit(1)))
-    return (
-        numbered.withColumn("_one", F.lit(1))
-        .join(base, "_one")
-        .withColumn(column, F.col("_max") + F.col("_r"))
-        .drop("_one", "_max", "_r")
-    )
+    base = max_key(stored, column).scalar()
+    return numbered.withColumn(column, base + F.col("_r")).drop("_r")
 
 
 # ---------------------------------------------------------------------------

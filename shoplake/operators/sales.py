@@ -365,28 +365,17 @@ def order_value_percentiles(t: Tables) -> DataFrame:
     """
     totals = order_totals(t).where(F.col("order_total").isNotNull())
     numbered = with_position(totals, [F.col("order_total").asc(), F.col("order_id").asc()])
-    n = numbered.agg(F.count(F.lit(1)).alias("n_orders")).withColumn("_one", F.lit(1))
-    ranks = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("pct"),
-                F.ceil(F.lit(p) * F.col("n_orders")).cast("bigint").alias("position"),
-            )
-            for k, p in PERCENTILES
-        ]
-    )
-    targets = n.select(F.explode(ranks).alias("t")).select("t.*")
-    names = [k for k, _ in PERCENTILES]
-    hits = (
-        numbered.join(F.broadcast(targets), "position")
-        .groupBy(F.lit(1).alias("_one"))
-        .pivot("pct", names)
-        .agg(F.first("order_total"))
-    )
-    return n.join(hits, "_one", "left").select(
-        *[F.col(k).cast(REVENUE).alias(k) for k in names],
-        F.when(F.col("n_orders") > 0, F.col("n_orders")).alias("n_orders"),
-    )
+    n = numbered.agg(F.count(F.lit(1))).scalar()
+    picks = [
+        numbered.where(F.col("position") == F.ceil(F.lit(p) * n))
+        .agg(F.max("order_total"))
+        .scalar()
+        .cast(REVENUE)
+        .alias(name)
+        for name, p in PERCENTILES
+    ]
+    spark = totals.sparkSession
+    return spark.range(1).select(*picks, F.when(n > 0, n).alias("n_orders"))
 
 
 ORDER_VALUE_PERCENTILES_SQL = """

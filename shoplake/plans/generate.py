@@ -70,13 +70,8 @@ def _check_count(n: int, what: str) -> None:
 
 def _new_keys(spark: SparkSession, stored: DataFrame, column: str, n: int) -> DataFrame:
     """``n`` rows with ``column`` = M+1 .. M+n, M the largest stored key (0 if none)."""
-    base = F.broadcast(max_key(stored, column).withColumn("_one", F.lit(1)))
-    return (
-        spark.range(1, n + 1)
-        .withColumn("_one", F.lit(1))
-        .join(base, "_one")
-        .select((F.col("_max") + F.col("id")).alias(column))
-    )
+    base = max_key(stored, column).scalar()
+    return spark.range(1, n + 1).select((base + F.col("id")).alias(column))
 
 
 def _instant_before(as_of: datetime, days: int, seed: int, tag: str, key: str) -> Column:
@@ -85,12 +80,11 @@ def _instant_before(as_of: datetime, days: int, seed: int, tag: str, key: str) -
     return F.timestamp_add("SECOND", -back, F.lit(as_of).cast("timestamp_ntz"))
 
 
-def _numbered_ids(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct keys numbered 1..P as ``(_pos, column)``, and one row ``_n`` = P."""
+def _numbered_ids(df: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    """Distinct keys numbered 1..P as ``(_pos, column)``, and P as a scalar column."""
     ids = df.select(column).where(F.col(column).isNotNull()).distinct()
     numbered = with_position(ids, [F.asc(column)], name="_pos")
-    count = numbered.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    return numbered, count
+    return numbered, numbered.agg(F.count(F.lit(1))).scalar()
 
 
 def _draw_parent(
@@ -98,9 +92,8 @@ def _draw_parent(
 ) -> DataFrame:
     """Add ``column``: a uniformly drawn key of ``parents`` for every row."""
     numbered, count = _numbered_ids(parents, column)
-    with_n = rows.withColumn("_one", F.lit(1)).join(F.broadcast(count), "_one")
-    drawn = with_n.withColumn("_pos", uniform_int(seed, tag, 1, F.col("_n"), key))
-    return drawn.join(numbered, "_pos").drop("_one", "_n", "_pos")
+    drawn = rows.withColumn("_pos", uniform_int(seed, tag, 1, count, key))
+    return drawn.join(numbered, "_pos").drop("_pos")
 
 
 def _require_rows(df: DataFrame, message: str) -> None:
@@ -203,10 +196,8 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42)
     _require_rows(products, "Cannot generate order items: no products available.")
     numbered, count = _numbered_ids(products, "product_id")
     order_ids = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    sized = (
-        order_ids.withColumn("_one", F.lit(1))
-        .join(F.broadcast(count), "_one")
-        .withColumn("_k", uniform_int(seed, "n_lines", 1, F.least(F.lit(4), F.col("_n")), "order_id"))
+    sized = order_ids.withColumn("_n", count).withColumn(
+        "_k", uniform_int(seed, "n_lines", 1, F.least(F.lit(4), F.col("_n")), "order_id")
     )
 
     def step(taken: Column, j: Column) -> Column:

@@ -117,21 +117,16 @@ def ingest_inbox(
 
     accepted = judged.where(F.size("reasons") == 0)
     if base_max is None:
-        base = max_key(store.read("orders", exclude), "order_id")
+        base = max_key(store.read("orders", exclude), "order_id").scalar()
     else:
-        base = store.spark.range(1).select(F.lit(base_max).cast("bigint").alias("_max"))
-    previous = ledger.agg(F.max("order_id").alias("_prev"))
-    start = base.withColumn("_one", F.lit(1)).join(previous.withColumn("_one", F.lit(1)), "_one").select(
-        "_one", F.greatest(F.col("_max"), F.coalesce(F.col("_prev"), F.lit(0))).alias("_start")
-    )
+        base = F.lit(base_max).cast("bigint")
+    previous = F.coalesce(ledger.agg(F.max("order_id")).scalar(), F.lit(0))
     numbered = with_position(accepted, [F.asc("batch_id"), F.asc("line_no")], name="_r")
     keyed = (
-        numbered.withColumn("_one", F.lit(1))
-        .join(F.broadcast(start), "_one")
-        .withColumn("order_id", F.col("_start") + F.col("_r"))
+        numbered.withColumn("order_id", F.greatest(base, previous) + F.col("_r"))
         .withColumn("status", F.coalesce(F.col("status"), F.lit(TABLES["orders"].defaults["status"])))
         .withColumn("order_date", F.coalesce(F.col("order_date"), F.lit(as_of).cast("timestamp_ntz")))
-        .drop("_one", "_start", "_r")
+        .drop("_r")
         .checkpoint(eager=True)
     )
 

@@ -120,10 +120,11 @@ def dedupe_shop_rows(store: ShopStore, out: str) -> DataFrame:
         df.write.mode("overwrite").parquet(path)
         written = store.spark.read.parquet(path)
         rows.append(
-            t[name].agg(F.count(F.lit(1)).alias("rows_in"))
-            .withColumn("_one", F.lit(1))
-            .join(written.agg(F.count(F.lit(1)).alias("rows_out")).withColumn("_one", F.lit(1)), "_one")
-            .select(F.lit(name).alias("table_name"), "rows_in", "rows_out")
+            store.spark.range(1).select(
+                F.lit(name).alias("table_name"),
+                t[name].agg(F.count(F.lit(1))).scalar().alias("rows_in"),
+                written.agg(F.count(F.lit(1))).scalar().alias("rows_out"),
+            )
         )
     return reduce(DataFrame.unionByName, rows)
 

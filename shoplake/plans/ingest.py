@@ -61,7 +61,7 @@ def collapse_redeliveries(inbox: DataFrame) -> DataFrame:
     )
 
 
-def judge_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def screen_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``reasons`` (rules failed, empty if accepted), ``item_count`` and ``units``."""
     known_products = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     lines = (
@@ -78,7 +78,7 @@ def judge_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         F.sum("quantity").cast("bigint").alias("units"),
     )
     known_customers = customers.select("customer_id").distinct().withColumn("_customer", F.lit(True))
-    judged = orders.join(per_order, ["batch_id", "line_no"], "left").join(
+    screened = orders.join(per_order, ["batch_id", "line_no"], "left").join(
         known_customers, "customer_id", "left"
     )
     checks = [
@@ -89,7 +89,7 @@ def judge_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         ("repeated_product", F.col("_distinct") < F.col("_with_product")),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks]), lambda r: r.isNotNull())
-    return judged.withColumn("reasons", reasons).withColumn(
+    return screened.withColumn("reasons", reasons).withColumn(
         "item_count", F.coalesce(F.col("_n"), F.lit(0)).cast("int")
     ).drop("_n", "_bad_qty", "_unknown", "_distinct", "_with_product", "_customer")
 
@@ -112,10 +112,10 @@ def ingest_inbox(
     collapsed = collapse_redeliveries(inbox)
     keys = ["batch_id", "line_no"]
     fresh = collapsed.join(ledger.select(*keys), keys, "left_anti")
-    judged = judge_orders(fresh, store.read("customers"), store.read("products"))
-    judged = judged.checkpoint(eager=True)
+    screened = screen_orders(fresh, store.read("customers"), store.read("products"))
+    screened = screened.checkpoint(eager=True)
 
-    accepted = judged.where(F.size("reasons") == 0)
+    accepted = screened.where(F.size("reasons") == 0)
     if base_max is None:
         base = max_key(store.read("orders", exclude), "order_id").scalar()
     else:
@@ -138,14 +138,14 @@ def ingest_inbox(
     log_path = store.write_side(LOG, keyed.select(*LOG_COLUMNS), tag)
     store.write_side(
         QUARANTINE,
-        judged.where(F.size("reasons") > 0).select(
+        screened.where(F.size("reasons") > 0).select(
             "batch_id", "line_no", "customer_id", "received_at", F.explode("reasons").alias("reason")
         ),
         tag,
     )
     store.write_side(
         LEDGER,
-        judged.select(*keys).join(keyed.select(*keys, "order_id"), keys, "left").withColumn("tag", F.lit(tag)),
+        screened.select(*keys).join(keyed.select(*keys, "order_id"), keys, "left").withColumn("tag", F.lit(tag)),
         tag,
     )
     return store.spark.read.parquet(log_path)

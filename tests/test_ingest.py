@@ -67,3 +67,17 @@ def test_rejection_reasons(spark, scratch):
     }
     items = store.read("order_items").where(F.col("order_id") > 105).collect()
     assert sorted(tuple(r) for r in items) == [(106, 10, 1), (107, 20, 2), (107, 30, 1)]
+
+
+def test_replayed_tag_rewrites_instead_of_appending(spark, root, scratch):
+    store = ShopStore(spark, root, scratch)
+    inbox = store.read("order_inbox")
+    first = sorted(tuple(r) for r in ingest.ingest_inbox(store, inbox, AS_OF, "epoch-7").collect())
+    orders_after = store.read("orders").count()
+    items_after = store.read("order_items").count()
+    again = sorted(tuple(r) for r in ingest.ingest_inbox(store, inbox, AS_OF, "epoch-7").collect())
+    assert again == first
+    assert store.read("orders").count() == orders_after
+    assert store.read("order_items").count() == items_after
+    assert store.read("orders").groupBy("order_id").count().where("count > 1").count() == \
+        ShopStore(spark, root).read("orders").groupBy("order_id").count().where("count > 1").count()

@@ -9,6 +9,7 @@ folder, so running a job never modifies ``root``.
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime
 
@@ -425,6 +426,11 @@ def publish_tables_jdbc(spark: SparkSession, root: str, url: str | None = None,
     if url is None:
         url = f"jdbc:derby:memory:shop_{uuid.uuid4().hex[:12]};create=true"
         properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+        system = spark.sparkContext._jvm.java.lang.System
+        if system.getProperty("derby.stream.error.file") is None:
+            log_dir = scratch_path(spark, "jdbc").removeprefix("file:")
+            os.makedirs(log_dir, exist_ok=True)
+            system.setProperty("derby.stream.error.file", f"{log_dir}/derby.log")
     t = _tables(spark, root)
     return jdbc.publish_tables({name: t[name] for name in t}, url, properties or {}, num_partitions)
 

@@ -16,6 +16,8 @@ a batch may arrive twice.  Ingesting a set of inbox rows:
 
 All writes of one run share one tag, and a tag rewritten replaces its parts,
 so a replayed micro-batch (same tag) rewrites rather than duplicates.  The
+ledger is written last and marks a run as complete: a batch run stopped before
+it is finished by the next run, under the same tag.  The
 streaming job (:mod:`shoplake.streaming.order_ingest`) runs the same steps per
 micro-batch.
 """
@@ -151,9 +153,37 @@ def ingest_inbox(
     return store.spark.read.parquet(log_path)
 
 
+RUN_PREFIX = "ingest-"
+
+
+def _tags(paths: list[str]) -> set[str]:
+    return {p.rstrip("/").rsplit("/", 1)[-1] for p in paths}
+
+
+def unfinished_run(store: ShopStore) -> str | None:
+    """The tag of an ingest run that wrote parts but never recorded its ledger.
+
+    The ledger is written last, so it marks a run as complete.  A run that
+    stopped earlier left parts under its tag; the next run takes that tag over
+    and rewrites those parts instead of adding to them.
+    """
+    if not store.warehouse:
+        return None
+    written = _tags(store.parts("orders")) | _tags(store.parts("order_items"))
+    written |= _tags(store.fs.children(store.side_root(LOG)))
+    done = _tags(store.fs.children(store.side_root(LEDGER)))
+    pending = sorted(t for t in written - done if t.startswith(RUN_PREFIX))
+    if len(pending) > 1:
+        raise RuntimeError(f"several unfinished ingest runs: {pending}")
+    return pending[0] if pending else None
+
+
 def ingest_order_batches(store: ShopStore, as_of: datetime, tag: str | None = None) -> DataFrame:
-    """Append every not yet ingested inbox order of ``store`` to its order tables."""
-    tag = tag or f"ingest-{uuid.uuid4().hex[:12]}"
+    """Append every not yet ingested inbox order of ``store`` to its order tables.
+
+    A run interrupted before it finished is completed under its own tag.
+    """
+    tag = tag or unfinished_run(store) or f"{RUN_PREFIX}{uuid.uuid4().hex[:12]}"
     return ingest_inbox(store, store.read("order_inbox"), as_of, tag)
 
 

@@ -81,3 +81,17 @@ def test_replayed_tag_rewrites_instead_of_appending(spark, root, scratch):
     assert store.read("order_items").count() == items_after
     assert store.read("orders").groupBy("order_id").count().where("count > 1").count() == \
         ShopStore(spark, root).read("orders").groupBy("order_id").count().where("count > 1").count()
+
+
+def test_interrupted_run_is_completed_not_repeated(spark, root, scratch):
+    complete = ShopStore(spark, root, f"{scratch}/complete")
+    expected = sorted(tuple(r) for r in ingest.ingest_order_batches(complete, AS_OF).collect())
+    store = ShopStore(spark, root, f"{scratch}/interrupted")
+    # A run that stopped after writing part of its orders and no ledger.
+    partial = complete.read("orders").where(F.col("order_id") > store.read("orders").agg(F.max("order_id")).first()[0])
+    store.append("orders", partial.limit(10), "ingest-stopped")
+    assert ingest.unfinished_run(store) == "ingest-stopped"
+    got = sorted(tuple(r) for r in ingest.ingest_order_batches(store, AS_OF).collect())
+    assert got == expected
+    assert store.read("orders").count() == complete.read("orders").count()
+    assert ingest.unfinished_run(store) is None

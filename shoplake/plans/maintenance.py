@@ -261,6 +261,21 @@ def _new_batch_violations(name: str, batch: DataFrame, parents: dict[str, DataFr
 # ---------------------------------------------------------------------------
 # Populate
 
+POPULATE_PREFIX = "populate-"
+POPULATE_RUNS = "populate_runs"
+
+
+def unfinished_populate(store: ShopStore) -> str | None:
+    """The tag of a populate run that appended parts but recorded no summary."""
+    tags = set()
+    for name in TABLE_NAMES:
+        tags |= {p.rstrip("/").rsplit("/", 1)[-1] for p in store.parts(name)}
+    done = {p.rstrip("/").rsplit("/", 1)[-1] for p in store.fs.children(store.side_root(POPULATE_RUNS))}
+    pending = sorted(t for t in tags - done if t.startswith(POPULATE_PREFIX))
+    if len(pending) > 1:
+        raise RuntimeError(f"several unfinished populate runs: {pending}")
+    return pending[0] if pending else None
+
 
 def populate_shop(
     store: ShopStore,
@@ -276,16 +291,21 @@ def populate_shop(
 
     Steps run in that order; a count of 0 skips its step and later steps draw
     on stored and new rows alike.  ``ns`` caps the shipments (0 = every
-    eligible order without one, ``None`` = skip the step).  Every batch is generated, checkpointed
-    and validated before anything is written; parents are written before
-    children.  Returns ``table_name, rows_before, rows_added, row_count``.
+    eligible order without one, ``None`` = skip the step).  Every batch is
+    generated, checkpointed and validated before anything is written; parents
+    are written before children, all under one run tag, and the run's summary
+    is recorded last.  A run stopped before its summary is finished by the next
+    run: it reads the tables without that run's parts, so the same parameters
+    give the same rows, and rewrites them under the same tag.  Returns
+    ``table_name, rows_before, rows_added, row_count``.
     """
     for label, value in (("nc", nc), ("np", np), ("no", no), ("nr", nr), ("ns", ns or 0)):
         if value < 0:
             raise ValueError(f"{label} must be >= 0, got {value}")
     as_of = as_of or datetime.now().replace(microsecond=0)
     checkpoint_root(store.spark)
-    t = Tables(store)
+    run = unfinished_populate(store) or _tag(POPULATE_PREFIX.rstrip("-"))
+    t = Tables(store, exclude=(run,))
     before = {name: _count(t[name]) for name in TABLE_NAMES}
     current = {name: t[name] for name in TABLE_NAMES}
     batches: dict[str, DataFrame] = {}
@@ -329,7 +349,6 @@ def populate_shop(
             sample = [tuple(r) for r in report.limit(5).collect()]
             raise quality_error(sample)
 
-    run = _tag("populate")
     for name in TABLE_NAMES:
         if name in batches:
             store.append(name, batches[name], run)
@@ -339,6 +358,8 @@ def populate_shop(
         (name, before[name], _count(batches[name]) if name in batches else 0)
         for name in TABLE_NAMES
     ]
+    summary = spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint")
+    store.write_side(POPULATE_RUNS, summary, run)
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint").select(
         "table_name", "rows_before", "rows_added", (F.col("rows_before") + F.col("rows_added")).alias("row_count")
     )

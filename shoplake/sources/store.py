@@ -166,15 +166,19 @@ class ShopStore:
 
 
 class Tables(Mapping[str, DataFrame]):
-    """A read-only mapping of table name to DataFrame, read lazily on first use."""
+    """A read-only mapping of table name to DataFrame, read lazily on first use.
 
-    def __init__(self, store: ShopStore):
+    Parts tagged in ``exclude`` are left out of every table.
+    """
+
+    def __init__(self, store: ShopStore, exclude: tuple[str, ...] = ()):
         self._store = store
+        self._exclude = exclude
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self._store.read(name)
+            self._cache[name] = self._store.read(name, self._exclude)
         return self._cache[name]
 
     def __iter__(self) -> Iterator[str]:

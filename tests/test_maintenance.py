@@ -122,3 +122,19 @@ def test_append_rows_keys_defaults_and_gate(spark, scratch):
     assert store.parts("order_items") == []
     with pytest.raises(KeyError):
         maintenance.append_rows(store, "invoices", new)
+
+
+def test_interrupted_populate_is_finished_with_the_same_rows(spark, scratch):
+    root = write_shop(spark, f"{scratch}/shop", golden_rows())
+    complete = ShopStore(spark, root, f"{scratch}/complete")
+    maintenance.populate_shop(complete, 6, 2, 8, 3, 0, seed=5, as_of=AS_OF).collect()
+    store = ShopStore(spark, root, f"{scratch}/stopped")
+    # A run that stopped after writing part of its customers and nothing else.
+    partial = Tables(complete)["customers"].where("customer_id > 4").limit(3)
+    store.append("customers", partial, "populate-stopped")
+    assert maintenance.unfinished_populate(store) == "populate-stopped"
+    maintenance.populate_shop(store, 6, 2, 8, 3, 0, seed=5, as_of=AS_OF).collect()
+    assert maintenance.unfinished_populate(store) is None
+    for name in ("customers", "products", "orders", "order_items", "reviews", "shipments"):
+        assert sorted(map(tuple, Tables(store)[name].collect()), key=repr) == \
+            sorted(map(tuple, Tables(complete)[name].collect()), key=repr)

@@ -359,7 +359,8 @@ def populate_shop(spark: SparkSession, root: str, nc: int | None = None, np: int
                   as_of: datetime = REPORT_AS_OF, out: str | None = None) -> DataFrame:
     """Append synthetic rows to every table; counts default to a tenth of the stored rows."""
     store = _warehouse(spark, root, out, "populate")
-    t = Tables(store)
+    pending = maintenance.unfinished_populate(store)
+    t = Tables(store, exclude=(pending,) if pending else ())
     counts = {
         name: value if value is not None else max(1, _stored_count(t[name], None) // 10)
         for name, value in (("customers", nc), ("products", np), ("orders", no), ("reviews", nr))

@@ -51,6 +51,7 @@ LEDGER_SCHEMA = StructType(
 )
 LOG_COLUMNS = ["order_id", "batch_id", "line_no", "customer_id", "order_date", "status", "item_count", "units"]
 
+# Reasons an inbox order is rejected, in the order they are checked.
 REJECT_REASONS = ("unknown_customer", "no_lines", "bad_quantity", "unknown_product", "repeated_product")
 
 
@@ -83,13 +84,14 @@ def screen_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     screened = orders.join(per_order, ["batch_id", "line_no"], "left").join(
         known_customers, "customer_id", "left"
     )
-    checks = [
-        ("unknown_customer", F.col("_customer").isNull()),
-        ("no_lines", F.col("lines").isNull() | (F.size("lines") == 0)),
-        ("bad_quantity", F.col("_bad_qty") > 0),
-        ("unknown_product", F.col("_unknown") > 0),
-        ("repeated_product", F.col("_distinct") < F.col("_with_product")),
+    failing = [
+        F.col("_customer").isNull(),
+        F.col("lines").isNull() | (F.size("lines") == 0),
+        F.col("_bad_qty") > 0,
+        F.col("_unknown") > 0,
+        F.col("_distinct") < F.col("_with_product"),
     ]
+    checks = list(zip(REJECT_REASONS, failing))
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks]), lambda r: r.isNotNull())
     return screened.withColumn("reasons", reasons).withColumn(
         "item_count", F.coalesce(F.col("_n"), F.lit(0)).cast("int")

@@ -139,6 +139,7 @@ UNION ALL SELECT 'order_items', (SELECT COUNT(*) FROM shop_order_items),
 """
 
 
+# Reasons an order line is quarantined, in the order they are checked.
 REASONS = ("orphan_order", "unknown_product", "bad_quantity", "repeated_key")
 
 
@@ -153,12 +154,13 @@ def classify_order_items(t: Tables) -> DataFrame:
         .join(order_ids, "order_id", "left")
         .join(product_ids, "product_id", "left")
     )
-    checks = [
-        ("orphan_order", F.col("_has_order").isNull()),
-        ("unknown_product", F.col("_has_product").isNull()),
-        ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
-        ("repeated_key", F.col("_key_rows") > 1),
+    failing = [
+        F.col("_has_order").isNull(),
+        F.col("_has_product").isNull(),
+        F.col("quantity").isNull() | (F.col("quantity") <= 0),
+        F.col("_key_rows") > 1,
     ]
+    checks = list(zip(REASONS, failing))
     reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks]), lambda r: r.isNotNull())
     return flagged.select("order_id", "product_id", "quantity", reasons.alias("reasons"))
 

@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplake.plans import generate
 from shoplake.schema import CARRIERS, CATEGORY_BANDS, ORDER_STATUSES, REVIEW_ADJECTIVES

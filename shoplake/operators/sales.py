@@ -31,18 +31,35 @@ REVENUE = "decimal(31,2)"
 RUNNING = "decimal(38,2)"
 
 
+# Optional entry of a table mapping: order lines already joined to their orders.
+MATCHED_LINES = "matched_lines"
+
+
+def matched_lines(t: Tables) -> DataFrame:
+    """Order lines joined to their order rows.
+
+    Columns ``order_id, product_id, quantity, customer_id, order_date,
+    status``; a line of an order stored twice appears twice and lines of
+    unknown orders drop out.  When ``t`` already holds this join under
+    :data:`MATCHED_LINES` (computed once for several reports), it is used.
+    """
+    if MATCHED_LINES in t:
+        return t[MATCHED_LINES]
+    orders = t["orders"].select("order_id", "customer_id", "order_date", "status")
+    items = t["order_items"].select("order_id", "product_id", "quantity")
+    return items.join(orders, "order_id")
+
+
 def units_by(t: Tables, **keys: Column) -> DataFrame:
     """Units of matched lines per (``keys``, product_id).
 
-    ``keys`` are expressions over the orders table.  Lines join orders on
-    order_id; a line of an order stored twice counts twice.  ``units`` is the
-    sum of quantity (NULL quantities skipped, NULL if all are NULL).
+    ``keys`` are expressions over the orders' columns.  ``units`` is the sum
+    of quantity (NULL quantities skipped, NULL if all are NULL).  Columns the
+    keys do not use are pruned before the join.
     """
-    orders = t["orders"].select("order_id", *[c.alias(k) for k, c in keys.items()])
-    items = t["order_items"].select("order_id", "product_id", "quantity")
     return (
-        items.join(orders, "order_id")
-        .groupBy(*keys, "product_id")
+        matched_lines(t)
+        .groupBy(*[c.alias(k) for k, c in keys.items()], "product_id")
         .agg(F.sum("quantity").alias("units"))
     )
 

@@ -391,13 +391,20 @@ REPORTS = {
 def refresh_shop_reports(t: Tables, out: str) -> DataFrame:
     """Recompute the nine shop analytics and write each as a Parquet folder under ``out``.
 
-    Returns ``report, path, row_count`` read back from the written folders.
+    Order lines are joined to their orders once and checkpointed; the reports
+    that need that join (revenue by month and category, spend per customer,
+    order values) aggregate the checkpointed lines instead of each shuffling
+    both tables again.  Returns ``report, path, row_count`` read back from the
+    written folders.
     """
     spark = next(iter(t.values())).sparkSession
+    checkpoint_root(spark)
+    shared = {name: t[name] for name in TABLE_NAMES}
+    shared[sales.MATCHED_LINES] = sales.matched_lines(t).checkpoint(eager=True)
     rows = []
     for name, report in REPORTS.items():
         path = f"{out}/{name}"
-        report(t).write.mode("overwrite").parquet(path)
+        report(shared).write.mode("overwrite").parquet(path)
         rows.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"

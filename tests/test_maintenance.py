@@ -100,9 +100,13 @@ def test_populate_without_customers_fails_before_writing(spark, scratch):
 
 
 def test_refresh_writes_nine_reports(spark, root, scratch):
-    got = maintenance.refresh_shop_reports(Tables(ShopStore(spark, root)), scratch).collect()
+    t = Tables(ShopStore(spark, root))
+    got = maintenance.refresh_shop_reports(t, scratch).collect()
     assert len(got) == 9 and all(r.row_count > 0 for r in got)
     assert spark.read.parquet(f"{scratch}/monthly_revenue").where(F.col("month").isNull()).count() == 1
+    for name, report in maintenance.REPORTS.items():
+        written = spark.read.parquet(f"{scratch}/{name}").collect()
+        assert sorted(map(tuple, written), key=repr) == sorted(map(tuple, report(t).collect()), key=repr), name
 
 
 def test_append_rows_keys_defaults_and_gate(spark, scratch):

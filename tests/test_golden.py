@@ -74,3 +74,25 @@ def test_empty_input_gives_one_null_row_for_means(spark, t):
     assert rows(sales.avg_items_per_order(empty)) == [(None,)]
     assert rows(sales.avg_order_value(empty)) == [(None,)]
     assert rows(sales.monthly_revenue(empty)) == []
+
+
+def test_deciles_split_like_ntile(spark):
+    from tests.fixtures import d, frames
+
+    # 23 buying customers; customers 22 and 23 spend the same to exercise the tie-break.
+    buyers = [(c, "F", "L", f"c{c}@example.com", None) for c in range(1, 24)]
+    orders = [(100 + c, c, None, "pending") for c in range(1, 24)]
+    items = [(100 + c, 1, min(c, 22)) for c in range(1, 24)]
+    t = frames(spark, {
+        "customers": buyers, "products": [(1, "Unit", "Home", d("1.00"), None)],
+        "orders": orders, "order_items": items, "reviews": [], "shipments": [],
+    })
+    got = {r.customer_id: r.decile for r in customers.customer_value_deciles(t).collect()}
+    ranked = sorted(range(1, 24), key=lambda c: (-min(c, 22), c))
+    sizes = [3, 3, 3, 2, 2, 2, 2, 2, 2, 2]
+    expected, pos = {}, 0
+    for decile, size in enumerate(sizes, start=1):
+        for c in ranked[pos:pos + size]:
+            expected[c] = decile
+        pos += size
+    assert got == expected

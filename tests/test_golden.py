@@ -96,3 +96,15 @@ def test_deciles_split_like_ntile(spark):
             expected[c] = decile
         pos += size
     assert got == expected
+
+
+def test_growth_compares_with_the_calendar_month_before(t):
+    # The fixture has sales in January and March only: March has no previous month.
+    assert rows(sales.revenue_growth_mom(t)) == [
+        (JAN, Decimal("145.48"), None, None),
+        (MAR, Decimal("22.00"), None, None),
+    ]
+    assert rows(sales.cumulative_monthly_revenue(t)) == [
+        (JAN, Decimal("145.48"), Decimal("145.48")),
+        (MAR, Decimal("22.00"), Decimal("167.48")),
+    ]

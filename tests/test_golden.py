@@ -108,3 +108,17 @@ def test_growth_compares_with_the_calendar_month_before(t):
         (JAN, Decimal("145.48"), Decimal("145.48")),
         (MAR, Decimal("22.00"), Decimal("167.48")),
     ]
+
+
+def test_first_order_categories_ignore_undated_orders(t):
+    # Ada starts with order 101 (Home, Books); Ben's undated order 104 is ignored,
+    # so he starts with 103 (Books); Cy's first order has no lines.
+    got = sorted(rows(customers.first_order_category(t)), key=repr)
+    assert got == [("Books", 2), ("Home", 1)]
+
+
+def test_cohorts_by_month_of_first_order(t):
+    assert sorted(rows(customers.cohort_retention(t))) == [
+        (JAN, 0, 1, 1, 1.0),
+        (MAR, 0, 2, 2, 1.0),
+    ]

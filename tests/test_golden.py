@@ -122,3 +122,9 @@ def test_cohorts_by_month_of_first_order(t):
         (JAN, 0, 1, 1, 1.0),
         (MAR, 0, 2, 2, 1.0),
     ]
+
+
+def test_verified_reviews_need_a_purchase(t):
+    # Di never ordered; Ben bought Lamp in his undated order 104, which counts.
+    assert rows(products.reviews_without_purchase(t)) == [(4, 4, 20, None)]
+    assert rows(products.verified_product_ratings(t)) == [(10, "Lamp", 4.5, 3), (30, "Gizmo", 2.0, 1)]

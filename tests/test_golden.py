@@ -128,3 +128,14 @@ def test_verified_reviews_need_a_purchase(t):
     # Di never ordered; Ben bought Lamp in his undated order 104, which counts.
     assert rows(products.reviews_without_purchase(t)) == [(4, 4, 20, None)]
     assert rows(products.verified_product_ratings(t)) == [(10, "Lamp", 4.5, 3), (30, "Gizmo", 2.0, 1)]
+
+
+def test_revenue_by_status_merges_spellings_and_keeps_null(t):
+    got = sorted(rows(sales.revenue_by_status(t)), key=repr)
+    assert got == sorted([
+        ("delivered", 1, Decimal("45.48")),
+        ("cancelled", 1, Decimal("100.00")),
+        ("shipped", 1, Decimal("22.00")),
+        ("pending", 1, Decimal("59.97")),
+        (None, 1, None),
+    ], key=repr)

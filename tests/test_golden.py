@@ -139,3 +139,8 @@ def test_revenue_by_status_merges_spellings_and_keeps_null(t):
         ("pending", 1, Decimal("59.97")),
         (None, 1, None),
     ], key=repr)
+
+
+def test_unsold_products_and_price_bands(t):
+    assert rows(products.products_never_sold(t)) == [(40, "Kite", "Toys")]
+    assert rows(products.price_band_violations(t)) == []

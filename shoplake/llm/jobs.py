@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import language_id, packing, quality_classifier, token_counts
+from shoplake.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    license_scan,
+    nearest_neighbours,
+    packing,
+    quality_classifier,
+    secret_scan,
+    token_counts,
+)
 from shoplake.llm.text import learning_fold
 from shoplake.llm.tokenizer import default_tokenizer
 
@@ -54,3 +64,32 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items word for word."""
+    return decontamination.find_contamination(
+        _read(spark, root, "documents"), _read(spark, root, "benchmark")
+    )
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses named in every document, with the places of exact phrases."""
+    return license_scan.scan_licenses(_read(spark, root, "documents"))
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, with their places."""
+    return secret_scan.scan_secrets(_read(spark, root, "documents")).drop(
+        "text_hash", "loose_values"
+    )
+
+
+def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours.nearest_neighbours(_read(spark, root, "embeddings"))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract_text(_read(spark, root, "pages"))

@@ -1,0 +1,40 @@
+"""Connected components of large graphs, without a driver-side graph."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoplake.session import scratch_path
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of the edges (a, b); the root is its component's least node.
+
+    Repeatedly ties every node's neighbours to the least of them, first the
+    larger ones and then the rest, until only stars are left.  That takes few
+    steps even for long chains, and each step is written to the shared folder,
+    so a lost executor costs one step at most.
+    """
+    spark = edges.sparkSession
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = F.least("a", F.min("b").over(Window.partitionBy("a")))
+        stars = both.withColumn("m", least).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = F.min("b").over(Window.partitionBy("a"))
+        edges = (
+            stars.distinct().withColumn("m", least)
+            .select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e"))
+            .select("e.a", F.col("e.m").alias("b")).where("a != b").distinct()
+        )
+        path = scratch_path(spark, "components")
+        edges.write.parquet(path)
+        edges = spark.read.parquet(path)
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                edges.select("b", "b").distinct()
+            )
+        before = state

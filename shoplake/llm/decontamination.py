@@ -77,13 +77,6 @@ def prepare(items: list[tuple[object, str | None]], window: int) -> tuple[np.nda
     return vocabulary, searches
 
 
-def _ranges(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All integers of the ranges [lo, hi), and the range each belongs to."""
-    sizes = hi - lo
-    of = np.repeat(np.arange(len(lo)), sizes)
-    return np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + lo[of], of
-
-
 def search_shard(
     numbers: np.ndarray, bounds: np.ndarray, searches: list[Searches]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -98,11 +91,11 @@ def search_shard(
         suffixes = np.argsort(keys, kind="stable")
         keys, at = keys[suffixes], at[suffixes]
         lo, hi = np.searchsorted(keys, s.keys, "left"), np.searchsorted(keys, s.keys, "right")
-        rank, key = _ranges(lo, hi)
+        rank, key = text.ranges(lo, hi)
         hits = at[rank]
         np.add.at(marks, hits, 1)
         np.add.at(marks, hits + s.length, -1)
-        place, of = _ranges(s.first[key], s.first[key + 1])
+        place, of = text.ranges(s.first[key], s.first[key + 1])
         found.append(np.stack(
             [hits[of], s.places[place], s.items[place], np.full(len(of), s.length)], axis=1
         ))

@@ -16,6 +16,7 @@ from shoplake.llm import (
     language_id,
     license_scan,
     nearest_neighbours,
+    ngram_join,
     packing,
     quality_classifier,
     secret_scan,
@@ -93,3 +94,8 @@ def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_extraction.extract_text(_read(spark, root, "pages"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of which at least 80 % of the five-word sequences agree, in groups."""
+    return ngram_join.near_duplicates(_read(spark, root, "documents"))

@@ -148,6 +148,13 @@ def ngram_hashes(
         yield hasher(first[at], first[at + n]), np.concatenate([[0], np.cumsum(counts)])
 
 
+def ranges(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All integers of the ranges [lo, hi), and the range each belongs to."""
+    sizes = hi - lo
+    of = np.repeat(np.arange(len(lo)), sizes)
+    return np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + lo[of], of
+
+
 def learning_fold(key: Column, folds: int) -> Column:
     """A row's fold from 0 to ``folds`` - 1, by the CRC-32 of its key as text."""
     return F.crc32(key.cast("string")) % folds

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm import text
-from shoplake.llm.tokenizer import WordCache, WordTokenizer, read_definition
+from shoplake.llm.tokenizer import read_definition, word_ids
 from shoplake.session import scratch_path
 
 OPEN_SEQUENCES = 1024
@@ -93,10 +93,8 @@ def pack_documents(
     end = np.uint32(end_id).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, fit = WordTokenizer(definition), BestFit(size, _first_id())
-        cache = WordCache(
-            lambda words: [np.array(x, "<u4").tobytes() for x in tokenizer.encode(words)]
-        )
+        tokenizer, cache = word_ids(definition)
+        fit = BestFit(size, _first_id())
         for batch in batches:
             for row, data, offsets in text.blocks(batch.column(1)):
                 starts, ends, hashes, bounds = tokenizer.words(data, offsets)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shoplake.llm import text
-from shoplake.llm.tokenizer import WordCache, WordTokenizer, read_definition
+from shoplake.llm.tokenizer import WordTokenizer, read_definition, word_lengths
 
 #: Slots of the table of frequent words, and the longest word (in bytes) it holds.
 SLOTS = 1 << 15
@@ -107,8 +107,7 @@ def count_tokens(
     frequent = documents.sparkSession.sparkContext.broadcast((hashes, held, lengths))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
-        cache = WordCache(lambda words: [len(ids) for ids in tokenizer.encode(words)])
+        tokenizer, cache = word_lengths(definition)
         slot_hash, slot_held, slot_length = frequent.value
         for batch in batches:
             total = np.zeros(batch.num_rows, np.int64)

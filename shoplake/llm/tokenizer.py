@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from shoplake.llm import text
 
 #: Distinct words a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 _SPACE, _LETTER, _MARK, _OTHER = range(4)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -124,3 +125,19 @@ class WordCache:
             made = self._make(strings(data, starts[at], ends[at]))
             known.update(zip(missing, made, strict=True))
         return [known[k] for k in keys]
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> tuple[WordTokenizer, WordCache]:
+    """A tokenizer and a cache of token ids that a worker keeps from task to task."""
+    tokenizer = WordTokenizer(definition)
+    return tokenizer, WordCache(
+        lambda words: [np.array(ids, "<u4").tobytes() for ids in tokenizer.encode(words)]
+    )
+
+
+@lru_cache(maxsize=1)
+def word_lengths(definition: str) -> tuple[WordTokenizer, WordCache]:
+    """Like :func:`word_ids`, with the number of tokens instead of their ids."""
+    tokenizer = WordTokenizer(definition)
+    return tokenizer, WordCache(lambda words: [len(ids) for ids in tokenizer.encode(words)])

@@ -211,8 +211,9 @@ def _add(state: dict, hit: np.ndarray, found: np.ndarray, names: list) -> None:
     state["items"] = list({*state["items"], *(names[i] for i in np.unique(found[:, 2]))})
     starts, lengths = longest_matches(found)
     best = int(np.lexsort((starts, -lengths))[0])
-    if lengths[best] > (state["longest_match"] or 0):
-        state["longest_match"], state["longest_start"] = int(lengths[best]), int(starts[best])
+    found_now = (int(lengths[best]), -int(starts[best]))
+    if found_now > (state["longest_match"] or 0, -(state["longest_start"] or 0)):
+        state["longest_match"], state["longest_start"] = found_now[0], -found_now[1]
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -32,8 +32,8 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def quality_model(documents: DataFrame, labels: DataFrame):
     """The classifier learned from labelled documents outside the held-out third."""
-    labels = labels.select("doc_id", "quality").where(learning_fold(F.col("doc_id"), 3) != 1)
-    return quality_classifier.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.where(learning_fold(F.col("doc_id"), 3) != 1)
+    return quality_classifier.train(documents, labels)
 
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:

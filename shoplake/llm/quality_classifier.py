@@ -24,7 +24,7 @@ DIMENSIONS = 8
 SIZES = (3, 5)
 #: The bucket of a word that repeats the one before it, whichever word it is.
 REPEATED = 0
-#: Labelled documents used for training, at most; taken in the order of a hash.
+#: Labelled documents used for training, at most.
 TRAINING_DOCUMENTS = 3000
 
 
@@ -64,20 +64,23 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(
-    labelled: DataFrame, label: str = "quality", column: str = "text", key: str = "doc_id",
+    documents: DataFrame, labels: DataFrame, label: str = "quality", column: str = "text",
+    key: str = "doc_id", most: int = TRAINING_DOCUMENTS,
     epochs: int = 3, rate: float = 2.0, seed: int = 1,
 ) -> np.ndarray:
-    """Learn from rows with a label of 0 or 1; returns one score per bucket, then the bias.
+    """Learn from documents labelled 0 or 1; returns one score per bucket, then the bias.
 
     The output layer is linear in the mean vector, so the learned vectors fold
-    into a single number per bucket: a document's log-odds are their mean.
-    Without any labelled row all documents score 0.5.
+    into a single number per bucket: a document's log-odds are their mean.  Of
+    more than ``most`` labels, about so many are drawn by a hash of their key.
+    Without any labelled document all documents score 0.5.
     """
+    labels = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int"))
+    share = (most << 30) // max(most, labels.count())
+    drawn = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share)
     rows = (
-        labelled.where(F.col(label).isin(0, 1))
-        .orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS)
-        .select(F.col(label).cast("int").alias("label"), F.col(column).alias("text"))
-        .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+        documents.select(key, column).join(F.broadcast(drawn), key)  # bounded by ``most``
+        .select(label, column)
         .mapInArrow(_bags, "label int, buckets binary, shares binary")
         .collect()
     )
@@ -110,6 +113,8 @@ def descend(
         bias -= 0.05 * now * error
         # A bucket's share of a document is tiny; scaled up, rare features learn too.
         vectors[used] -= np.outer(now * np.sqrt(share), back)
+    if not bags:
+        return np.zeros(BUCKETS + 1, np.float32)
     difference = output[:, 1] - output[:, 0]
     return np.append(vectors @ difference, bias[1] - bias[0]).astype(np.float32)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86400.0
+MICROSECONDS_PER_DAY = 86400e6
 
 
 def col(c: str | Column) -> Column:
@@ -36,8 +36,8 @@ def customer_name(first: str = "first_name", last: str = "last_name") -> Column:
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in days as a double (seconds / 86400)."""
-    return F.timestamp_diff("SECOND", col(start), col(end)) / F.lit(SECONDS_PER_DAY)
+    """``end - start`` in days as a double, to the microsecond."""
+    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(MICROSECONDS_PER_DAY)
 
 
 def key_text(*cols: str) -> Column:

@@ -404,8 +404,11 @@ def refresh_shop_reports(spark: SparkSession, root: str, out: str | None = None)
     return maintenance.refresh_shop_reports(_tables(spark, root), out or scratch_path(spark, "reports"))
 
 
-def write_bucketed_orders(spark: SparkSession, root: str, buckets: int = 8, out: str | None = None) -> DataFrame:
+def write_bucketed_orders(spark: SparkSession, root: str, buckets: int | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Orders clustered by order_id, in as many buckets as the session has shuffle partitions."""
     t = _tables(spark, root)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders, _ = layout.write_bucketed_orders(
         t["orders"], t["order_items"], out or scratch_path(spark, "bucketed"), buckets
     )
@@ -436,6 +439,22 @@ def publish_tables_jdbc(spark: SparkSession, root: str, url: str | None = None,
     return jdbc.publish_tables({name: t[name] for name in t}, url, properties or {}, num_partitions)
 
 
+def append_rows(spark: SparkSession, root: str, table: str, rows: str, out: str | None = None,
+                as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Append the Parquet rows in the folder ``rows`` to ``table``; returns them with their keys."""
+    store = ShopStore(spark, root, out or scratch_path(spark, "append"))
+    return maintenance.append_rows(store, table, spark.read.parquet(rows), as_of)
+
+
+def customer_churn_by_cohort(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                             days: int = 90) -> DataFrame:
+    return customers.customer_churn_by_cohort(_tables(spark, root), as_of, days)
+
+
+def category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return products.category_affinity(_tables(spark, root))
+
+
 # -- streaming ---------------------------------------------------------------
 
 

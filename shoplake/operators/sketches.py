@@ -21,8 +21,9 @@ Tables = Mapping[str, DataFrame]
 QUANTILE_ACCURACY = 10_000
 # log2 of the number of HLL buckets: relative standard error about 1.04 / 2**(14/2) = 0.8%.
 HLL_LG_K = 14
-# Items tracked by the frequent-items sketch; count error about 3.5 / ITEMS_TRACKED of N.
-ITEMS_TRACKED = 16_384
+# Spark's frequent-items sketch errs by about 3.5 / counters of all rows, and holds
+# this many counters at most.
+MOST_COUNTERS = 1_000_000
 
 
 def approx_order_value_quantiles(t: Tables) -> DataFrame:
@@ -64,15 +65,18 @@ def approx_distinct_customers_by_month(t: Tables) -> DataFrame:
 def approx_heavy_hitter_products(t: Tables, min_share: float = 0.01) -> DataFrame:
     """Products on at least ``min_share`` of all order lines, from a frequent-items sketch.
 
-    One pass: the sketch keeps at most ``ITEMS_TRACKED`` counters whatever
-    the number of products.  At most ``1 / min_share`` products can reach the
+    One pass: the sketch's counters follow from ``min_share``, so that its error
+    stays below a quarter of it; a share too small for that fails.  At most ``1 / min_share`` products can reach the
     share, so the sketch is asked for twice that many; products are kept when
     the estimated share reaches the midpoint between ``min_share / 2`` and
     ``min_share``, which the sketch's error bound cannot cross.
     """
     k = int(2 / min_share)
+    counters = max(1024, int(16 / min_share))
+    if not 0 < min_share <= 1 or counters > MOST_COUNTERS:
+        raise ValueError(f"min_share must be from {16 / MOST_COUNTERS} to 1, got {min_share}")
     sketch = t["order_items"].agg(
-        F.expr(f"approx_top_k(product_id, {k}, {ITEMS_TRACKED})").alias("top"),
+        F.expr(f"approx_top_k(product_id, {k}, {counters})").alias("top"),
         F.count(F.lit(1)).alias("n"),
     )
     return (

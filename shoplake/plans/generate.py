@@ -96,9 +96,9 @@ def _draw_parent(
     return drawn.join(numbered, "_pos").drop("_pos")
 
 
-def _require_rows(df: DataFrame, message: str) -> None:
+def _require_rows(df: DataFrame, table: str, step: str) -> None:
     if df.isEmpty():
-        raise RuntimeError(message)
+        raise RuntimeError(f"table {table} has no rows, which {step} draws on")
 
 
 def generate_customers(
@@ -172,8 +172,8 @@ def generate_orders(
 ) -> DataFrame:
     """``n`` orders of existing customers, dated in the last year, any of six statuses."""
     _check_count(n, "n")
-    _require_rows(customers, "Cannot generate orders: no customers available.")
-    _require_rows(products, "Cannot generate orders: no products available.")
+    _require_rows(customers, "customers", "generating orders")
+    _require_rows(products, "products", "generating orders")
     as_of = as_of or datetime.now().replace(microsecond=0)
     rows = _new_keys(customers.sparkSession, stored, "order_id", n)
     with_customer = _draw_parent(rows, customers, "customer_id", seed, "order_customer", "order_id")
@@ -193,7 +193,7 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42)
     P-1 take a draw x in 0..j, or j if x was already taken.  No order is ever
     paired with the whole catalog.
     """
-    _require_rows(products, "Cannot generate order items: no products available.")
+    _require_rows(products, "products", "generating order items")
     numbered, count = _numbered_ids(products, "product_id")
     order_ids = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     sized = order_ids.withColumn("_n", count).withColumn(
@@ -231,7 +231,7 @@ def _sentence(seed: int, key: str, words: int = 8) -> Column:
         ),
     )
     text = F.array_join(picks, " ")
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 10_000), F.lit("."))
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)), F.lit("."))
 
 
 def generate_reviews(
@@ -244,8 +244,8 @@ def generate_reviews(
 ) -> DataFrame:
     """``n`` reviews by existing customers of existing products (not necessarily bought)."""
     _check_count(n, "n")
-    _require_rows(customers, "Cannot generate reviews: no customers available.")
-    _require_rows(products, "Cannot generate reviews: no products available.")
+    _require_rows(customers, "customers", "generating reviews")
+    _require_rows(products, "products", "generating reviews")
     as_of = as_of or datetime.now().replace(microsecond=0)
     rows = _new_keys(customers.sparkSession, stored, "review_id", n)
     rows = _draw_parent(rows, customers, "customer_id", seed, "review_customer", "review_id")
@@ -294,7 +294,7 @@ def generate_shipments(orders: DataFrame, n: int = 0, seed: int = 42) -> DataFra
     """
     if n < 0:
         raise ValueError(f"n must be >= 0, got {n}")
-    _require_rows(orders, "Cannot generate shipments: no orders available.")
+    _require_rows(orders, "orders", "generating shipments")
     eligible = orders.select("order_id", "order_date", "status").where(
         F.lower("status").isin(*SHIPPED_STATUSES)
     )

@@ -18,7 +18,7 @@ All writes of one run share one tag, and a tag rewritten replaces its parts,
 so a replayed micro-batch (same tag) rewrites rather than duplicates.  The
 ledger is written last and marks a run as complete: a batch run stopped before
 it is finished by the next run, under the same tag.  The
-streaming job (:mod:`shoplake.streaming.order_ingest`) runs the same steps per
+streaming job (:mod:`shoplake.streaming.jobs`) runs the same steps per
 micro-batch.
 """
 
@@ -98,17 +98,11 @@ def screen_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     ).drop("_n", "_bad_qty", "_unknown", "_distinct", "_with_product", "_customer")
 
 
-def ingest_inbox(
-    store: ShopStore,
-    inbox: DataFrame,
-    as_of: datetime,
-    tag: str,
-    base_max: int | None = None,
-) -> DataFrame:
+def ingest_inbox(store: ShopStore, inbox: DataFrame, as_of: datetime, tag: str) -> DataFrame:
     """Ingest ``inbox`` rows into ``store`` under ``tag``; returns the accepted orders.
 
-    ``base_max`` is the largest order_id to number after; by default the
-    largest stored now (ignoring any earlier attempt under the same tag).
+    Orders are numbered after the largest order_id stored now, whoever appended
+    it, ignoring any earlier attempt under the same tag.
     """
     checkpoint_root(store.spark)
     exclude = (tag,)
@@ -120,10 +114,7 @@ def ingest_inbox(
     screened = screened.checkpoint(eager=True)
 
     accepted = screened.where(F.size("reasons") == 0)
-    if base_max is None:
-        base = max_key(store.read("orders", exclude), "order_id").scalar()
-    else:
-        base = F.lit(base_max).cast("bigint")
+    base = max_key(store.read("orders", exclude), "order_id").scalar()
     previous = F.coalesce(ledger.agg(F.max("order_id")).scalar(), F.lit(0))
     numbered = with_position(accepted, [F.asc("batch_id"), F.asc("line_no")], name="_r")
     keyed = (

@@ -21,8 +21,9 @@ from shoplake.functions.ordering import with_position
 from shoplake.operators import customers, products, quality, sales
 from shoplake.plans import generate
 from shoplake.schema import REFERENCES, SHIPPED_STATUSES, TABLE_NAMES, TABLES
-from shoplake.session import checkpoint_root
+from shoplake.session import checkpoint_root, scratch_path
 from shoplake.sources.store import ShopStore, Tables
+from shoplake.sources.tables import session_of
 
 
 def _tag(prefix: str) -> str:
@@ -72,7 +73,7 @@ def ship_unshipped_orders(store: ShopStore, n: int = 0, seed: int = 42) -> DataF
         raise ValueError(f"n must be >= 0, got {n}")
     t = Tables(store)
     if t["orders"].isEmpty():
-        raise RuntimeError("Cannot generate shipments: no orders available.")
+        raise RuntimeError("table orders has no rows, so nothing can be shipped")
     eligible = unshipped_orders(t)
     if n > 0:
         eligible = with_position(eligible, [F.asc("order_id")], name="_r").where(F.col("_r") <= n).drop("_r")
@@ -171,7 +172,9 @@ def quarantine_bad_order_items(t: Tables, out: str) -> DataFrame:
     Returns the quarantine summary: one row per distinct (order_id,
     product_id, quantity, reason) with the number of stored lines behind it.
     """
-    classified = classify_order_items(t)
+    path = f"{out}/classified_order_items"
+    classify_order_items(t).write.mode("overwrite").parquet(path)
+    classified = session_of(t).read.parquet(path)
     clean_path = f"{out}/clean_order_items"
     bad_path = f"{out}/quarantined_order_items"
     classified.where(F.size("reasons") == 0).select(*TABLES["order_items"].columns).write.mode(
@@ -318,11 +321,11 @@ def populate_shop(
         current[name] = current[name].unionByName(batch)
 
     if (no > 0 or nr > 0) and before["customers"] + nc == 0:
-        raise RuntimeError("Cannot generate orders or reviews: no customers available.")
+        raise RuntimeError("table customers has no rows, which new orders and reviews need")
     if (no > 0 or nr > 0) and before["products"] + np == 0:
-        raise RuntimeError("Cannot generate orders or reviews: no products available.")
+        raise RuntimeError("table products has no rows, which new orders and reviews need")
     if ns is not None and before["orders"] + no == 0:
-        raise RuntimeError("Cannot generate shipments: no orders available.")
+        raise RuntimeError("table orders has no rows, so nothing can be shipped")
 
     if nc:
         add("customers", generate.generate_customers(t["customers"], nc, seed, as_of))
@@ -346,14 +349,15 @@ def populate_shop(
         _new_batch_violations(name, batch, current, t[name]) for name, batch in batches.items()
     ]
     if problems:
-        report = reduce(DataFrame.unionByName, problems)
-        if not report.isEmpty():
-            sample = [tuple(r) for r in report.limit(5).collect()]
-            raise quality_error(sample)
+        _refuse_violations(reduce(DataFrame.unionByName, problems))
 
     for name in TABLE_NAMES:
+        # A stopped run may have left a part of a table that this run doesn't fill.
+        left_over = any(p.rstrip("/").endswith(f"/{run}") for p in store.parts(name))
         if name in batches:
             store.append(name, batches[name], run)
+        elif left_over:
+            store.append(name, store.spark.createDataFrame([], TABLES[name].schema), run)
 
     spark = store.spark
     rows = [
@@ -367,8 +371,12 @@ def populate_shop(
     )
 
 
-def quality_error(sample: list[tuple]) -> ConstraintViolation:
-    return ConstraintViolation(f"new rows break declared rules, e.g. {sample}")
+def _refuse_violations(problems: DataFrame) -> None:
+    """Fail if new rows break a rule; every violation is in the report that the error names."""
+    path = scratch_path(problems.sparkSession, "refused_rows")
+    problems.write.parquet(path)
+    if not problems.sparkSession.read.parquet(path).isEmpty():
+        raise ConstraintViolation(f"new rows break declared rules; all violations are in {path}")
 
 
 # ---------------------------------------------------------------------------
@@ -423,7 +431,8 @@ def append_rows(
     """Append ``rows`` to ``table`` the way the declared schema requires.
 
     Omitted columns get their defaults, the serial key (when the rows carry
-    none) continues after the stored maximum, and the batch is checked against
+    none) continues after the stored maximum in the order of the rows' columns,
+    NULL last, and the batch is checked against
     every declared rule (keys also against the stored table, references
     against the stored parents) before it is written.  Returns the written
     rows with their keys; empty input writes nothing.
@@ -439,14 +448,13 @@ def append_rows(
     stored = store.read(table)
     prepared = quality.apply_defaults(rows, table, as_of)
     if spec.serial and spec.serial not in rows.columns:
-        order = [F.asc(c) for c in prepared.columns]
+        order = [F.asc_nulls_last(c) for c in rows.columns]
         prepared = quality.assign_ids(prepared, stored, spec.serial, order)
     batch = prepared.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
     ).checkpoint(eager=True)
     parents = {r.parent: store.read(r.parent) for r in REFERENCES if r.table == table}
     problems = _new_batch_violations(table, batch, parents, stored)
-    if not problems.isEmpty():
-        raise quality_error([tuple(r) for r in problems.limit(5).collect()])
+    _refuse_violations(problems)
     store.append(table, batch, tag or _tag(f"append-{table}"))
     return batch

@@ -11,8 +11,9 @@ a filter on category reads only that folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.schema import TABLES
 
@@ -39,7 +40,7 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str)
 
 
 def write_bucketed_orders(
-    orders: DataFrame, items: DataFrame, location: str, buckets: int = 8
+    orders: DataFrame, items: DataFrame, location: str, buckets: int
 ) -> tuple[DataFrame, DataFrame]:
     """Write orders and order items bucketed by order_id; returns both tables read back."""
     o = write_bucketed(orders, BUCKETED_ORDERS, "order_id", buckets, f"{location}/orders")
@@ -47,13 +48,22 @@ def write_bucketed_orders(
     return o, i
 
 
+CATEGORY_KEY = "category_key"
+
+
+def _category_key(category: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("is "), category), F.lit("null"))
+
+
 def write_partitioned_products(products: DataFrame, path: str) -> DataFrame:
     """Write products with one folder per stored category value; returns them read back.
 
-    NULL categories get their own folder.  The table is read back with the
-    declared column order and types.
+    Folders are named by a key made from the category, for Spark would put NULL
+    and empty text into one folder.  The category itself stays in the rows, and
+    the table is read back with the declared column order and types.
     """
-    products.write.mode("overwrite").partitionBy("category").parquet(path)
+    keyed = products.withColumn(CATEGORY_KEY, _category_key(F.col("category")))
+    keyed.write.mode("overwrite").partitionBy(CATEGORY_KEY).parquet(path)
     return read_partitioned_products(products.sparkSession, path)
 
 
@@ -63,9 +73,10 @@ def read_partitioned_products(spark: SparkSession, path: str, category: str | No
     A category filter prunes the folders that are read.
     """
     spec = TABLES["products"]
-    df = spark.read.schema(spec.schema).option("basePath", path).parquet(path)
+    schema = StructType([*spec.schema.fields, StructField(CATEGORY_KEY, StringType())])
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
     if category is not None:
-        df = df.where(F.col("category") == category)
+        df = df.where(F.col(CATEGORY_KEY) == _category_key(F.lit(category)))
     return df.select(*spec.columns)
 
 

@@ -17,11 +17,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from shoplake.functions.columns import clean_text, month_start
 from shoplake.plans import ingest
-from shoplake.operators.quality import max_key
+from shoplake.operators.sales import REVENUE, priced
 from shoplake.sources.store import ShopStore
 
 
@@ -71,23 +71,21 @@ def _latest(store: ShopStore, kind: str) -> DataFrame | None:
 def stream_monthly_revenue(store: ShopStore, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Monthly revenue kept up to date while order lines stream in.
 
-    Lines are joined to the stored orders and products in every micro-batch;
-    the per-month sums live in the query's state, and each micro-batch
-    publishes the complete, updated month totals as a new tagged version.
-    Returns the latest published version.
+    Lines are joined to the stored orders in every micro-batch.  The query's
+    state holds the units per month and product, so a bestseller meets the
+    prices as one row per month.  Each micro-batch publishes the complete,
+    updated month totals as a new tagged version.  Returns the latest one.
     """
     orders = store.read("orders").select("order_id", month_start("order_date").alias("month"))
-    products = store.read("products").select("product_id", "price")
-    lines = table_stream(store, "order_items", max_files)
-    amounts = lines.join(orders, "order_id").join(products, "product_id").select(
-        "month", (F.col("quantity") * F.col("price")).alias("amount")
-    )
-    totals = amounts.groupBy("month").agg(F.sum("amount").cast("decimal(31,2)").alias("total_revenue"))
+    lines = table_stream(store, "order_items", max_files).join(orders, "order_id")
+    units = lines.groupBy("month", "product_id").agg(F.sum("quantity").alias("units"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        store.write_side("monthly_revenue", batch, _epoch_tag(epoch_id))
+        amounts = priced(batch, {"products": store.read("products")})
+        totals = amounts.groupBy("month").agg(F.sum("amount").cast(REVENUE).alias("total_revenue"))
+        store.write_side("monthly_revenue", totals, _epoch_tag(epoch_id))
 
-    _run(totals, "complete", publish, checkpoint)
+    _run(units, "complete", publish, checkpoint)
     latest = _latest(store, "monthly_revenue")
     if latest is None:
         latest = store.spark.createDataFrame([], "month timestamp_ntz, total_revenue decimal(31,2)")
@@ -132,8 +130,8 @@ ARRIVAL_SCHEMA = StructType(
     [
         StructField("batch_id", LongType()),
         StructField("line_no", IntegerType()),
-        StructField("arrival_day", DateType()),
-        StructField("late", BooleanType()),
+        StructField("received_at", TimestampNTZType()),
+        StructField("order_date", TimestampNTZType()),
     ]
 )
 
@@ -141,33 +139,26 @@ ARRIVAL_SCHEMA = StructType(
 def stream_inbox_arrivals(store: ShopStore, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Per arrival day, new inbox orders and how many of them arrived late.
 
-    Every micro-batch keeps the earliest copy of each (batch_id, line_no),
-    drops keys recorded by earlier micro-batches and records the rest under its
-    own tag.  ``late`` means the order was placed more than 24 hours before it
+    Every micro-batch records its earliest copy of each (batch_id, line_no) under
+    its own tag, and the earliest of all recorded copies counts, in whichever
+    file it came.  Late means the order was placed more than 24 hours before it
     arrived.
     """
     inbox = table_stream(store, "order_inbox", max_files)
 
     def record(batch: DataFrame, epoch_id: int) -> None:
         tag = _epoch_tag(epoch_id)
-        seen = store.read_side(ARRIVALS, ARRIVAL_SCHEMA, exclude=(tag,)).select("batch_id", "line_no")
-        first = ingest.collapse_redeliveries(batch).join(seen, ["batch_id", "line_no"], "left_anti")
-        late = F.col("order_date").isNotNull() & (
-            F.col("order_date") < F.timestamp_add("HOUR", F.lit(-24), F.col("received_at"))
-        )
-        store.write_side(
-            ARRIVALS,
-            first.select(
-                "batch_id", "line_no", F.to_date("received_at").alias("arrival_day"), late.alias("late")
-            ),
-            tag,
-        )
+        first = ingest.collapse_redeliveries(batch).select(*ARRIVAL_SCHEMA.names)
+        store.write_side(ARRIVALS, first, tag)
 
     _run(inbox, "append", record, checkpoint)
+    first = F.min(F.struct("received_at", "order_date")).alias("first")
+    late = F.col("first.order_date") < F.timestamp_add("HOUR", F.lit(-24), F.col("first.received_at"))
     return (
         store.read_side(ARRIVALS, ARRIVAL_SCHEMA)
-        .groupBy("arrival_day")
-        .agg(F.count(F.lit(1)).alias("n_orders"), F.count(F.when(F.col("late"), 1)).alias("n_late"))
+        .groupBy("batch_id", "line_no").agg(first)
+        .groupBy(F.to_date("first.received_at").alias("arrival_day"))
+        .agg(F.count(F.lit(1)).alias("n_orders"), F.count(F.when(late, 1)).alias("n_late"))
     )
 
 
@@ -197,11 +188,10 @@ def stream_order_ingest(
     redelivered batch add nothing, and a replayed micro-batch rewrites its own
     parts.  Returns every order appended so far.
     """
-    base_max = int(max_key(store.read("orders"), "order_id").first()[0])
     inbox = table_stream(store, "order_inbox", max_files)
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        ingest.ingest_inbox(store, batch, as_of, _epoch_tag(epoch_id), base_max=base_max)
+        ingest.ingest_inbox(store, batch, as_of, _epoch_tag(epoch_id))
 
     _run(inbox, "append", append, checkpoint)
     log = store.read_side(

@@ -33,5 +33,5 @@ def test_partitioned_products_round_trip_and_prune(spark, odd_root, scratch):
     assert_same_rows(back.collect(), products.collect())
     one = layout.read_partitioned_products(spark, scratch, "Books")
     text = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(category" in text
+    assert "PartitionFilters: [isnotnull(category_key" in text
     assert one.count() == products.where(F.col("category") == "Books").count()

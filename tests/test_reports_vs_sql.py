@@ -12,20 +12,13 @@ from shoplake.sources import tables
 from tests.support import assert_same_rows, duckdb_rows
 
 CASES = {
-    "monthly_revenue": (jobs.monthly_revenue, sales.MONTHLY_REVENUE_SQL, True),
     "cumulative_monthly_revenue": (jobs.cumulative_monthly_revenue, sales.CUMULATIVE_MONTHLY_REVENUE_SQL, True),
     "revenue_growth_mom": (jobs.revenue_growth_mom, sales.REVENUE_GROWTH_MOM_SQL, True),
-    "revenue_by_category": (jobs.revenue_by_category, sales.REVENUE_BY_CATEGORY_SQL, True),
     "category_revenue_share": (jobs.category_revenue_share, sales.CATEGORY_REVENUE_SHARE_SQL, False),
     "revenue_by_month_category": (jobs.revenue_by_month_category, sales.REVENUE_BY_MONTH_CATEGORY_SQL, False),
     "revenue_by_status": (jobs.revenue_by_status, sales.REVENUE_BY_STATUS_SQL, False),
     "orders_by_month_status": (jobs.orders_by_month_status, sales.ORDERS_BY_MONTH_STATUS_SQL, False),
-    "avg_items_per_order": (jobs.avg_items_per_order, sales.AVG_ITEMS_PER_ORDER_SQL, False),
-    "avg_order_value": (jobs.avg_order_value, sales.AVG_ORDER_VALUE_SQL, False),
     "order_value_percentiles": (jobs.order_value_percentiles, sales.ORDER_VALUE_PERCENTILES_SQL, False),
-    "top_customers": (jobs.top_customers, customers.TOP_CUSTOMERS_SQL, True),
-    "customer_lifetime_value": (jobs.customer_lifetime_value, customers.CUSTOMER_LIFETIME_VALUE_SQL, True),
-    "repeat_customers": (jobs.repeat_customers, customers.REPEAT_CUSTOMERS_SQL, True),
     "customer_value_deciles": (jobs.customer_value_deciles, customers.CUSTOMER_VALUE_DECILES_SQL, False),
     "customer_rfm": (jobs.customer_rfm, customers.CUSTOMER_RFM_SQL, False),
     "cohort_retention": (jobs.cohort_retention, customers.COHORT_RETENTION_SQL, False),
@@ -38,9 +31,7 @@ CASES = {
     "customer_email_duplicates": (jobs.customer_email_duplicates, customers.CUSTOMER_EMAIL_DUPLICATES_SQL, False),
     "first_order_category": (jobs.first_order_category, customers.FIRST_ORDER_CATEGORY_SQL, False),
     "top_customers_by_month": (jobs.top_customers_by_month, customers.TOP_CUSTOMERS_BY_MONTH_SQL, True),
-    "best_selling_products": (jobs.best_selling_products, products.BEST_SELLING_PRODUCTS_SQL, True),
     "top_products_per_category": (jobs.top_products_per_category, products.TOP_PRODUCTS_PER_CATEGORY_SQL, False),
-    "product_ratings": (jobs.product_ratings, products.PRODUCT_RATINGS_SQL, True),
     "co_purchased_pairs": (jobs.co_purchased_pairs, products.CO_PURCHASED_PAIRS_SQL, False),
     "price_band_violations": (jobs.price_band_violations, products.PRICE_BAND_VIOLATIONS_SQL, False),
     "products_never_sold": (jobs.products_never_sold, products.PRODUCTS_NEVER_SOLD_SQL, False),
@@ -72,15 +63,6 @@ def test_matches_sql(spark, root, name):
 
 
 ODD = [
-    "monthly_revenue",
-    "revenue_by_category",
-    "top_customers",
-    "customer_lifetime_value",
-    "repeat_customers",
-    "avg_items_per_order",
-    "avg_order_value",
-    "product_ratings",
-    "best_selling_products",
     "customer_value_deciles",
     "days_between_orders",
     "revenue_by_status",

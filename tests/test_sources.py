@@ -52,9 +52,9 @@ def test_entity_ids_need_customers_then_products(spark, scratch):
     assert sorted((r.entity, r.id) for r in got if r.entity == "products") == [("products", p) for p in (10, 20, 30, 40)]
     no_orders = {**rows, "orders": []}
     assert tables.entity_ids(Tables(ShopStore(spark, write_shop(spark, f"{scratch}/b", no_orders)))).where("entity = 'orders'").count() == 0
-    with pytest.raises(RuntimeError, match="No customers"):
+    with pytest.raises(RuntimeError, match="table customers has no rows"):
         tables.entity_ids(Tables(ShopStore(spark, write_shop(spark, f"{scratch}/c", {**rows, "customers": []}))))
-    with pytest.raises(RuntimeError, match="No products"):
+    with pytest.raises(RuntimeError, match="table products has no rows"):
         tables.entity_ids(Tables(ShopStore(spark, write_shop(spark, f"{scratch}/d", {**rows, "products": []}))))
 
 

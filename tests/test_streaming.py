@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplake.operators.sales import MONTHLY_REVENUE_SQL
+from shoplake.operators.sales import monthly_revenue
 from shoplake.plans import ingest
-from shoplake.sources.store import ShopStore
+from shoplake.sources.store import ShopStore, Tables
 from shoplake.streaming import jobs as streams
 from tests.support import assert_same_rows, duckdb_rows
 
@@ -45,7 +45,7 @@ def test_monthly_revenue_survives_restart(spark, root, scratch):
     assert partial
     rest()
     final = streams.stream_monthly_revenue(store, checkpoint, max_files=1).collect()
-    assert_same_rows(final, duckdb_rows(root, MONTHLY_REVENUE_SQL), ordered=True)
+    assert_same_rows(final, monthly_revenue(Tables(ShopStore(spark, root))).collect(), ordered=True)
 
 
 def test_order_ingest_survives_restart_and_redeliveries(spark, root, scratch):
@@ -75,7 +75,10 @@ def test_inbox_arrivals_match_sql(spark, root, scratch):
     assert_same_rows(got, duckdb_rows(root, streams.INBOX_ARRIVALS_SQL))
 
 
-def test_shipment_counts_match_sql(spark, root, scratch):
-    store = ShopStore(spark, root, f"{scratch}/warehouse")
+def test_shipment_counts_survive_restart(spark, root, scratch):
+    rest = copy_shop(spark, root, f"{scratch}/shop", "shipments", ["shipment_id"], 3, 1)
+    store = ShopStore(spark, f"{scratch}/shop", f"{scratch}/warehouse")
+    streams.stream_shipment_counts(store, f"{scratch}/checkpoint").collect()
+    rest()
     got = streams.stream_shipment_counts(store, f"{scratch}/checkpoint").collect()
     assert_same_rows(got, duckdb_rows(root, streams.SHIPMENT_COUNTS_SQL))

@@ -26,7 +26,7 @@ from shoplake.session import scratch_path
 
 SAMPLE_VECTORS = 50_000
 #: Vectors in a leaf, about, as long as the sample can tell that many leaves apart.
-LEAF = 1024
+LEAF = 8192
 #: A task compares a leaf's vectors and queries in blocks of about these sizes.
 POINT_BLOCK, QUERY_BLOCK = 8192, 50_000
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import customers, products, quality, sales, shipping, sketches
-from shoplake.plans import generate, ingest, maintenance
+from shoplake.operators import customers, demand, products, quality, sales, segments, shipping, sketches
+from shoplake.plans import clean, generate, ingest, maintenance
 from shoplake.schema import REPORT_AS_OF
 from shoplake.session import scratch_path
 from shoplake.sources import jdbc, layout
@@ -455,6 +455,19 @@ def category_affinity(spark: SparkSession, root: str) -> DataFrame:
     return products.category_affinity(_tables(spark, root))
 
 
+def customer_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return segments.customer_segments(_tables(spark, root), k)
+
+
+def forecast_product_demand(spark: SparkSession, root: str, cutoff: date = date(2024, 12, 2)) -> DataFrame:
+    return demand.forecast_product_demand(_tables(spark, root), cutoff)
+
+
+def build_clean_shop(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write tables that keep every declared rule, and the rejected rows with their reasons."""
+    return clean.build_clean_shop(ShopStore(spark, root), out or scratch_path(spark, "clean_shop"))
+
+
 # -- streaming ---------------------------------------------------------------
 
 

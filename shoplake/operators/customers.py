@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import (
@@ -120,7 +120,7 @@ FROM v
 """
 
 
-def customer_rfm(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def customer_rfm(t: Tables, as_of: datetime | Column = REPORT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value of every customer with a dated order.
 
     Monetary value counts each distinct (order, product, quantity) line once.

@@ -12,7 +12,7 @@ so hot keys are collapsed by the partial aggregation before any join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -49,17 +49,53 @@ def _row_key(table: str) -> Column:
     return key_text(*TABLES[table].key)
 
 
-def _flagged(df: DataFrame, table: str, flags: list[tuple[str, Column]]) -> DataFrame:
-    """Count rows per (rule, key) over ``flags`` of (rule, failing predicate).
+Rules = list[tuple[str, Column]]
+
+
+def _not_null_rules(table: str) -> Rules:
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in TABLES[table].not_null]
+
+
+def _range_rules(table: str) -> Rules:
+    return {
+        "order_items": [("check:quantity", F.col("quantity") <= 0)],
+        "reviews": [("check:rating", ~F.col("rating").between(1, 5))],
+    }.get(table, [])
+
+
+def _type_rules(table: str) -> Rules:
+    rules = [
+        (f"length:{c}", F.char_length(F.rtrim(F.col(c))) > n)
+        for c, n in TABLES[table].max_length.items()
+    ]
+    if table == "products":
+        rules.append(("decimal:price", ~price_fits(F.col("price"))))
+    return rules
+
+
+def row_rules(table: str) -> Rules:
+    """(rule, failing predicate) of every rule that a row breaks by itself."""
+    return [*_not_null_rules(table), *_range_rules(table), *_type_rules(table)]
+
+
+def failed_rules(rules: Rules) -> Column:
+    """The names of the rules that a row breaks."""
+    return F.array_compact(F.array(*[F.when(fails, F.lit(rule)) for rule, fails in rules]))
+
+
+def _check_rows(t: Tables, rules_of: Callable[[str], Rules]) -> DataFrame:
+    """Violations of the given rules in all tables, with one scan per table."""
+    return _union([_flagged(t[n], n, rules_of(n)) for n in TABLES if n in t and rules_of(n)], t)
+
+
+def _flagged(df: DataFrame, table: str, rules: Rules) -> DataFrame:
+    """Count rows per (rule, key).
 
     All rules of a table are evaluated in one scan: each row carries the array
     of rules it fails, which is exploded and aggregated.
     """
-    failed = F.filter(
-        F.array(*[F.when(pred, F.lit(rule)) for rule, pred in flags]), lambda r: r.isNotNull()
-    )
     return (
-        df.select(_row_key(table).alias("key"), failed.alias("_rules"))
+        df.select(_row_key(table).alias("key"), failed_rules(rules).alias("_rules"))
         .where(F.size("_rules") > 0)
         .select("key", F.explode("_rules").alias("rule"))
         .groupBy("rule", "key")
@@ -70,12 +106,7 @@ def _flagged(df: DataFrame, table: str, flags: list[tuple[str, Column]]) -> Data
 
 def check_not_null(t: Tables) -> DataFrame:
     """Rows with NULL in a column declared NOT NULL (serial keys included)."""
-    frames = []
-    for name, table in TABLES.items():
-        if name in t:
-            flags = [(f"not_null:{c}", F.col(c).isNull()) for c in table.not_null]
-            frames.append(_flagged(t[name], name, flags))
-    return _union(frames, t)
+    return _check_rows(t, _not_null_rules)
 
 
 def check_primary_keys(t: Tables) -> DataFrame:
@@ -145,16 +176,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
 def check_ranges(t: Tables) -> DataFrame:
     """Quantities that are not positive and ratings outside 1..5 (NULL passes)."""
-    frames = []
-    if "order_items" in t:
-        frames.append(
-            _flagged(t["order_items"], "order_items", [("check:quantity", F.col("quantity") <= 0)])
-        )
-    if "reviews" in t:
-        frames.append(
-            _flagged(t["reviews"], "reviews", [("check:rating", ~F.col("rating").between(1, 5))])
-        )
-    return _union(frames, t)
+    return _check_rows(t, _range_rules)
 
 
 def price_fits(c: Column) -> Column:
@@ -166,19 +188,7 @@ def price_fits(c: Column) -> Column:
 
 def check_types(t: Tables) -> DataFrame:
     """Text over its declared length (trailing spaces ignored) and prices not fitting DECIMAL(10,2)."""
-    frames = []
-    for name, table in TABLES.items():
-        if name not in t:
-            continue
-        flags = [
-            (f"length:{c}", F.char_length(F.rtrim(F.col(c))) > n)
-            for c, n in table.max_length.items()
-        ]
-        if name == "products":
-            flags.append(("decimal:price", ~price_fits(F.col("price"))))
-        if flags:
-            frames.append(_flagged(t[name], name, flags))
-    return _union(frames, t)
+    return _check_rows(t, _type_rules)
 
 
 def all_violations(t: Tables) -> DataFrame:
@@ -186,12 +196,10 @@ def all_violations(t: Tables) -> DataFrame:
     return reduce(
         DataFrame.unionByName,
         [
-            check_not_null(t),
+            _check_rows(t, row_rules),
             check_primary_keys(t),
             check_unique_email(t),
             check_foreign_keys(t),
-            check_ranges(t),
-            check_types(t),
         ],
     )
 

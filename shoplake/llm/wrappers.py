@@ -14,6 +14,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
@@ -83,6 +84,7 @@ def parse(page: str) -> Element:
     """The page's block elements and text; markup inside a line of text vanishes."""
     root = Element("", "")
     stack, text, links, in_link = [root], [], 0, False
+    too_deep: Counter[str] = Counter()  # open elements that count as part of the deepest one
 
     def flush() -> None:
         nonlocal links
@@ -116,12 +118,17 @@ def parse(page: str) -> Element:
             if not ending or stack[-1].tag != tag:
                 continue
         flush()
-        if ending:
+        if ending and too_deep[tag]:
+            too_deep[tag] -= 1
+        elif ending:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
+                    too_deep.clear()
                     break
-        elif tag not in EMPTY and len(stack) < DEEPEST:
+        elif tag not in EMPTY and len(stack) >= DEEPEST:
+            too_deep[tag] += 1
+        elif tag not in EMPTY:
             if stack[-1].tag == "p" or stack[-1].tag in CLOSES.get(tag, ()):
                 stack.pop()
                 if tag == "tr" and stack[-1].tag == "tr":

@@ -22,6 +22,7 @@ from shoplake.llm import (
     secret_scan,
     text,
     token_counts,
+    wrappers,
 )
 from shoplake.llm.components import components
 from shoplake.llm.tokenizer import WordTokenizer, default_tokenizer, read_definition
@@ -257,6 +258,11 @@ def test_pages_without_marked_article(spark):
     assert (got[10], got[11], got[12], got[13]) == ("A bc d", "", "", "")
 
 
+def test_deeply_nested_pages_keep_what_follows():
+    page = f"<div><main>{'<div>' * 200}a{'</div>' * 200}<p>b</p></main></div><p>c</p>"
+    assert wrappers.Extractor(wrappers.describe(wrappers.parse(page)))(page) == "a b"
+
+
 def test_long_texts_come_in_blocks():
     texts = pa.array(["é" * 3000, None, "ab cd", ""])
     whole = list(text.blocks(texts, 1000))

@@ -123,8 +123,8 @@ def find_contamination(
     case.  A document word is hit inside any occurrence of ``window``
     consecutive words of an item, or of a whole item that has fewer.  Returns
     the key, n_words, n_hit, n_items and items_sha256 (the items found),
-    contaminated (at least a twentieth of the words is hit), and longest_match
-    with longest_start (in words; null without a match).
+    contaminated (at least a twentieth of the words is hit), longest_match with
+    longest_start (in words; null without a match), and text_hash.
 
     Null texts have no words.  Items that share an id count as one, items
     without an id count as ``null``.  An empty benchmark marks nothing.
@@ -135,7 +135,7 @@ def find_contamination(
     passes = 1 + size // PASS_BYTES
     part = F.pmod(F.xxhash64(*items.columns), F.lit(passes))
     found = documents.select(
-        F.col(key).alias("k"), F.col(column).alias("t"),
+        F.col(key).alias("k"), F.col(column).alias("t"), F.xxhash64(column).alias("h"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in _STATE.items()),
     )
     for i in range(passes):
@@ -151,7 +151,7 @@ def find_contamination(
         F.size("items").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
-        "longest_match", "longest_start",
+        "longest_match", "longest_start", F.col("h").alias("text_hash"),
     )
 
 
@@ -163,7 +163,7 @@ _STATE = {
 
 
 def _search(documents: DataFrame, items: list, window: int, last: bool) -> DataFrame:
-    """Add one part's hits to the state of (k, t, state...); the ``last`` drops the texts."""
+    """Add one part's hits to the state of (k, t, h, state...); the ``last`` drops the texts."""
     vocabulary, searches = prepare([tuple(r) for r in items], window)
     names = [r[0] for r in items]
     held = documents.sparkSession.sparkContext.broadcast((vocabulary, searches, names))
@@ -193,7 +193,7 @@ def _search(documents: DataFrame, items: list, window: int, last: bool) -> DataF
                     matches = found[ranges[i] : ranges[i + 1]] - [bounds[i], 0, 0, 0]
                     _add(before[row + i], hit[bounds[i] : bounds[i + 1]], matches, names)
             states = pa.RecordBatch.from_pylist(before, batch.select([*_STATE]).schema)
-            kept = ["k"] if last else ["k", "t"]
+            kept = ["k", "h"] if last else ["k", "t", "h"]
             yield pa.record_batch(
                 [*map(batch.column, kept), *states.columns], names=[*kept, *_STATE]
             )
@@ -216,11 +216,15 @@ def _add(state: dict, hit: np.ndarray, found: np.ndarray, names: list) -> None:
         state["longest_match"], state["longest_start"] = found_now[0], -found_now[1]
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
+def remove_contaminated(
+    documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", column: str = "text"
+) -> DataFrame:
     """``documents`` without those that hold too much benchmark text, all columns kept.
 
-    Rows without a key are kept only if no contaminated row lacks one.
+    Each row is judged by its own text, also where keys repeat or are missing.
     """
-    found = find_contamination(documents, benchmark, key=key)
-    bad = found.where("contaminated").select(F.col(key).alias("_k")).distinct()
-    return documents.join(bad, F.col(key).eqNullSafe(F.col("_k")), "left_anti")
+    found = find_contamination(documents, benchmark, key=key, column=column)
+    bad = found.where("contaminated").select(
+        F.col(key).alias("_k"), F.col("text_hash").alias("_h")).distinct()
+    same_row = documents[key].eqNullSafe(bad["_k"]) & (F.xxhash64(documents[column]) == bad["_h"])
+    return documents.join(bad, same_row, "left_anti")

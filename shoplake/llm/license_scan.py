@@ -1,10 +1,11 @@
 """License notices in documents, with DataFrame functions only.
 
 Two ways complement each other.  Exact phrases are found with their places.
-Known notices are found in any line that holds enough of their words, by a set
-join: words are ordered from the corpus's rarest to its most frequent, and a
-line is compared with a notice only if they share one of the notice's first,
-rarest words and the line has enough words left to reach the threshold.
+Known notices are found in any two neighbouring lines that hold enough of their
+words, so that a wrapped notice is found too.  This is a set join: words are
+ordered from the corpus's rarest to its most frequent, and lines are compared
+with a notice only if they share one of the notice's first, rarest words and
+have enough words left to reach the threshold.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def word_order(texts: DataFrame, notices: dict[str, str]) -> list[str]:
 def match_notices(
     documents: DataFrame, notices: dict[str, str], threshold: float, order: list[str]
 ) -> DataFrame:
-    """(k, h, label, share): notices of which a line of text ``t`` holds enough words."""
+    """(k, h, label, share): notices of which two lines of text ``t`` hold enough words."""
     spark = documents.sparkSession
     rank = {w: i for i, w in enumerate(order)}
     index, first_words = [], set()
@@ -79,7 +80,10 @@ def match_notices(
     ranks = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     lines = (
         documents.where(F.col("t").rlike(rare))
-        .select("k", "h", F.explode(F.split("t", "\n")).alias("line"))
+        .select("k", "h", F.split("t", "\n").alias("lines"))
+        .select("k", "h", F.explode(F.zip_with(
+            "lines", F.slice("lines", 2, F.size("lines")), lambda a, b: F.concat_ws("\n", a, b)
+        )).alias("line"))
         .where(F.col("line").rlike(rare))
         .select("k", "h", _lower(F.regexp_extract_all("line", F.lit(f"{_WORD}+"), 0)).alias("w"))
         .select("k", "h", F.array_distinct(F.transform("w", lambda w: ranks[w])).alias("w"))
@@ -106,8 +110,8 @@ def scan_licenses(
     Returns the key, ``n_words``, ``n_base`` (places where a phrase stands),
     ``first_word`` and ``last_word`` (smallest and largest word number at which
     one starts, or null), ``base_labels`` (licenses of the phrases), ``labels``
-    (those and the licenses of notices of which one line holds at least
-    ``threshold`` of the distinct words) and ``score``: the largest such share,
+    (those and the licenses of notices of which two neighbouring lines hold at
+    least ``threshold`` of the distinct words) and ``score``: the largest such share,
     1 for a phrase, else 0.
 
     Null texts count as empty: no words and labels.  Repeated rows get equal

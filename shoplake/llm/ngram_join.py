@@ -178,13 +178,26 @@ def near_duplicates(
     linked; a group in which no row has a key has none either.  Other columns
     are ignored.
     """
+    found = _groups(documents, size, percent, key, column)
+    least = found.where("n > 0").groupBy("g").agg(F.min("k").alias("c"), F.count("*").alias("rows"))
+    least = least.where("rows > 1").select(F.col("g").alias("_g"), "c")
+    return found.join(least, (F.col("g") == F.col("_g")) & (F.col("n") > 0), "left").select(
+        F.col("k").alias(key), F.col("n").alias("n_shingles"),
+        F.when(F.col("_g").isNull(), F.col("k")).otherwise(F.col("c")).alias("component_id"),
+    )
+
+
+def _groups(documents: DataFrame, size: int, percent: int, key: str, column: str) -> DataFrame:
+    """One row per document: key k, hash of the text h, n-grams n and group g."""
     spark = documents.sparkSession
     kind = documents.schema[key].dataType.simpleString()
-    rows = documents.select(F.col(key).alias("k"), F.col(column).alias("t"))
+    rows = documents.select(
+        F.col(key).alias("k"), F.col(column).alias("t"), F.xxhash64(column).alias("h")
+    )
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        schema = pa.schema([("n", pa.int64()), ("f", pa.int64()), ("counts", pa.binary())])
+        names = ["k", "h", "n", "f", "counts"]
         keys = None
         for batch in batches:
             keys = batch.schema.field(0).type
@@ -193,19 +206,20 @@ def near_duplicates(
                 counts += np.bincount((values % _U(COUNTERS)).astype(np.int64), minlength=COUNTERS)
                 n = len(offsets) - 1
                 yield pa.record_batch(
-                    [batch.column(0).slice(row, n), pa.array(np.diff(bounds)),
-                     pa.array(fingerprints(values, bounds)), pa.nulls(n, pa.binary())],
-                    names=["k", *schema.names],
+                    [batch.column(0).slice(row, n), batch.column(2).slice(row, n),
+                     pa.array(np.diff(bounds)), pa.array(fingerprints(values, bounds)),
+                     pa.nulls(n, pa.binary())],
+                    names=names,
                 )
         if keys is not None:
             yield pa.record_batch(
-                [pa.nulls(1, keys), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                [pa.nulls(1, keys), *(pa.nulls(1, pa.int64()) for _ in range(3)),
                  pa.array([counts.astype(np.uint32).tobytes()])],
-                names=["k", *schema.names],
+                names=names,
             )
 
     path = scratch_path(spark, "ngram_rows")
-    rows.mapInArrow(summarise, f"k {kind}, n long, f long, counts binary").write.parquet(path)
+    rows.mapInArrow(summarise, f"k {kind}, h long, n long, f long, counts binary").write.parquet(path)
     summary = spark.read.parquet(path)
     counts = summary.where("counts IS NOT NULL").select("counts").rdd.treeAggregate(
         np.zeros(COUNTERS), lambda a, r: a + np.frombuffer(bytes(r[0]), np.uint32), np.add
@@ -233,14 +247,8 @@ def near_duplicates(
     similar.write.parquet(path)
     groups = components(spark.read.parquet(path))
 
-    found = summary.join(groups, F.col("f") == F.col("node"), "left").select(
-        "k", "n", F.coalesce("root", "f").alias("g"))
-    least = found.where("n > 0").groupBy("g").agg(F.min("k").alias("c"), F.count("*").alias("rows"))
-    least = least.where("rows > 1").select(F.col("g").alias("_g"), "c")
-    return found.join(least, (F.col("g") == F.col("_g")) & (F.col("n") > 0), "left").select(
-        F.col("k").alias(key), F.col("n").alias("n_shingles"),
-        F.when(F.col("_g").isNull(), F.col("k")).otherwise(F.col("c")).alias("component_id"),
-    )
+    return summary.join(groups, F.col("f") == F.col("node"), "left").select(
+        "k", "h", "n", F.coalesce("root", "f").alias("g"))
 
 
 def _similar_sets(
@@ -302,12 +310,31 @@ def _similar_sets(
     )
 
 
-def keep_one(documents: DataFrame, key: str = "doc_id", column: str = "text", **how) -> DataFrame:
+def keep_one(
+    documents: DataFrame, size: int = 5, percent: int = 80,
+    key: str = "doc_id", column: str = "text",
+) -> DataFrame:
     """``documents`` with one row of every near-duplicate group: the one with the least key.
 
-    All columns stay.  Repeated rows with that key become one; rows without a
-    key are kept as they are.
+    All columns stay.  Rows that repeat both key and text become one; a key on
+    different texts is judged by each text.  Rows without a key or without
+    words are kept as they are.
     """
-    groups = near_duplicates(documents, key=key, column=column, **how)
-    extra = groups.where(f"{key} != component_id").select(F.col(key).alias("_k")).distinct()
-    return documents.join(extra, F.col(key) == F.col("_k"), "left_anti")
+    found = _groups(documents, size, percent, key, column).where("n > 0 AND k IS NOT NULL")
+    rows = found.groupBy("g", "k", "h").agg(F.count("*").alias("copies"))
+    first = rows.groupBy("g").agg(
+        F.min(F.struct("k", "h")).alias("first"), F.sum("copies").alias("rows"))
+    first = first.where("rows > 1").select(F.col("g").alias("_g"), "first")
+    path = scratch_path(documents.sparkSession, "ngram_groups")
+    rows.join(first, F.col("g") == F.col("_g")).select(
+        F.col("k").alias("_k"), F.col("h").alias("_h"),
+        (F.struct("k", "h") == F.col("first")).alias("stays"), "copies",
+    ).where("NOT stays OR copies > 1").write.parquet(path)
+    marked = documents.sparkSession.read.parquet(path)
+
+    def same_row(other: DataFrame):
+        return (documents[key] == other["_k"]) & (F.xxhash64(documents[column]) == other["_h"])
+
+    repeated = marked.where("stays")
+    once = documents.join(repeated, same_row(repeated), "left_semi").dropDuplicates([key, column])
+    return documents.join(marked, same_row(marked), "left_anti").unionByName(once)

@@ -120,7 +120,20 @@ def test_near_duplicates_match_all_pairs(spark):
     for r in got:
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), root[r.doc_id])
     kept = ngram_join.keep_one(frame(spark, rows)).select("doc_id").collect()
-    assert {r.doc_id for r in kept} == {k for k in root if root[k] == k}
+    assert sorted(str(r.doc_id) for r in kept) == sorted(str(k) for k in root if root[k] == k)
+
+
+def test_repeated_keys_are_judged_by_each_text(spark):
+    a, b, passage = (" ".join(words_of(60, i)) for i in range(3))
+    rows = [(1, a, "s"), (2, a, "s"), (2, b, "s"), (2, b, "s"), (3, b, "s"), (4, None, "s"), (4, None, "s"),
+            (3, passage, "s"), (None, passage, "s"), (None, a, "s")]
+    kept = ngram_join.keep_one(frame(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in kept) == sorted([
+        ("1", a), ("2", b), ("4", ""), ("4", ""), ("3", passage), ("None", passage), ("None", a)])
+    benchmark = spark.createDataFrame([(1, passage)], "item_id int, text string")
+    left = decontamination.remove_contaminated(frame(spark, rows), benchmark).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in left) == sorted(
+        (str(k), t or "") for k, t, _ in rows if t != passage)
 
 
 def test_chains_and_stars_are_single_components(spark):
@@ -173,6 +186,7 @@ def test_licenses(spark):
         *ODD, (20, "x\nReleased under the MIT-License, under  the mit license", "s"),
         (21, "This work is licensed under the GNU General Public License, version 3.", "s"),
         (22, "apache\nlicense the version of 2", "s"), (23, "CC BY-NC 4.0", "s"),
+        (24, "# Redistribution and use in source\n# and binary forms, with or without\n# more", "s"),
     ]
     got = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, rows)).collect()}
     r = got[20]
@@ -180,6 +194,7 @@ def test_licenses(spark):
     assert (got[21].base_labels, got[21].labels) == ("", "gpl-3") and got[21].score >= 0.9
     assert (got[22].labels, got[22].score, got[22].first_word) == ("", 0.0, None)
     assert (got[23].labels, got[1].n_words, got[6].n_words) == ("cc-by-nc", 0, 1)
+    assert (got[24].labels, got[24].n_base) == ("bsd", 0)
 
 
 def test_secrets(spark):

@@ -81,7 +81,8 @@ def blocks(
     """Yield ``(first row, bytes, offsets)`` for runs of rows of about ``limit`` bytes.
 
     A null is an empty text.  A longer row comes alone and whole, or, with
-    ``split``, in several blocks that start at a character each.
+    ``split``, in several blocks that start at a character each.  Afterwards
+    memory that Arrow no longer uses goes back to the system, for workers live on.
     """
     if not len(texts):
         return
@@ -103,6 +104,8 @@ def blocks(
         else:
             yield lo, data[start:end], bounds[lo : hi + 1] - start
         lo = hi
+    del texts, offsets, data, bounds
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(

@@ -2,9 +2,9 @@
 
 Assigned passwords, cloud access keys and long hexadecimal strings are always
 reported.  Looser shapes, such as service tokens, are reported only when they
-look live: each candidate's hash is counted over the whole corpus by the
-repositories and owners that hold it.  A value that many owners carry is an
-example copied from documentation; one that stays with its owner is a secret.
+look live: the owners that hold each candidate's hash are counted over the whole
+corpus.  A value that many owners carry is an example copied from documentation;
+one that stays with its owner is a secret, however many documents repeat it.
 """
 
 from __future__ import annotations
@@ -106,8 +106,7 @@ def _joined(spans: Column) -> Column:
 
 def scan_secrets(
     documents: DataFrame, key: str = "doc_id", column: str = "text",
-    repository: str = "doc_id", owner: str = "source", most_owners: int = 2,
-    most_repositories: int = 20,
+    owner: str = "source", most_owners: int = 2,
 ) -> DataFrame:
     """One row per row of ``documents`` with the secrets in its text.
 
@@ -117,36 +116,28 @@ def scan_secrets(
     ``loose_values``, the tokens beyond the base kinds.  A span is
     ``kind:start:end`` in characters, by start and then kind, comma-joined.
 
-    A candidate looks live if at most ``most_owners`` owners and
-    ``most_repositories`` repositories hold it.  Null owners and repositories
-    aren't counted.  A null text counts as empty.  Repeated rows get equal
-    results, and other columns are ignored.
+    A candidate looks live if at most ``most_owners`` owners hold it.  Null owners
+    aren't counted.  A null text counts as empty.  Repeated rows get equal results,
+    and other columns are ignored.
     """
     texts = documents.select(
         F.col(key).alias("k"), F.coalesce(column, F.lit("")).alias("t"),
-        F.col(repository).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
     ).withColumn("h", F.xxhash64("t"))
     # Few texts are suspect.  What they hold is found once and read several times.
     path = scratch_path(documents.sparkSession, "secret_candidates")
     texts.where(_suspect(F.col("t"))).select(
-        "k", "h", "repository", "owner",
+        "k", "h", "owner",
         _find(F.col("t"), BASE, 0).alias("base"), _find(F.col("t"), LOOSE, len(BASE)).alias("loose"),
     ).write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
 
-    held = found.select(
-        "k", "h", "repository", "owner", F.explode(F.concat("base", "loose")).alias("s")
-    )
+    held = found.select("k", "h", "owner", F.explode(F.concat("base", "loose")).alias("s"))
     # Distinct pairs first: a value on a third of all rows is a few rows per task.
-    owners = held.select("s.hash", "owner").distinct().groupBy("hash").agg(
-        F.count("owner").alias("owners"))
-    repositories = held.select("s.hash", "repository").distinct().groupBy("hash").agg(
-        F.count("repository").alias("repositories"))
     live = (
-        owners.join(repositories, "hash")
-        .where((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
-        .select("hash")
+        held.select("s.hash", "owner").distinct()
+        .groupBy("hash").agg(F.count("owner").alias("owners"))
+        .where(F.col("owners") <= most_owners).select("hash")
     )
     live_spans = (
         held.select("k", "h", "s", "s.hash").join(live, "hash", "left_semi")

@@ -215,6 +215,15 @@ def test_secrets(spark):
     assert masked[1] is None and masked[30] == rows[12][1]
 
 
+def test_a_token_that_one_owner_repeats_stays_secret(spark):
+    # The token is made up for this test.
+    token = "ghp_" + "xY7" * 12
+    rows = [(i, f"copy {i} {token}", "one owner") for i in range(30)]
+    assert {r.spans.split(":")[0] for r in secret_scan.scan_secrets(frame(spark, rows)).collect()} == {"service"}
+    masked = secret_scan.mask_secrets(frame(spark, rows)).collect()
+    assert sorted(r.text for r in masked) == sorted(f"copy {i} [SECRET]" for i in range(30))
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     good, poor = ["der", "und", "haus", "baum", "grün"], ["###", "$$$", "buy!!", "win!!", "%%%"]
     rows, labels = [], []

@@ -25,6 +25,7 @@ BASE = {
     # Longest runs only, so the shorter ones that would be dropped are never built.
     "hex": ("[0-9a-f]{24,}+", 0, 24),
 }
+_KEY_LABEL = "(?:[A-Z0-9]+ ){0,4}PRIVATE KEY(?: BLOCK)?"
 #: Shapes of service tokens, signed web tokens and private keys.
 LOOSE = {
     "service": (
@@ -32,12 +33,16 @@ LOOSE = {
         0, 20,
     ),
     "signed": (r"eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 30),
+    # The body ends at the next five dashes, so an unfinished block isn't searched to the text's end.
+    "private": (
+        rf"-----BEGIN {_KEY_LABEL}-----[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}-----", 0, 60,
+    ),
 }
 #: Texts without any of these strings can't hold what the patterns above look for.
 _NAME_PARTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _LOOSE_PARTS = (
     "gho_", "ghp_", "ghr_", "ghs_", "ghu_", "github_pat_", "xox", "sk_live_", "sk-", "AIza",
-    "glpat-", "npm_", "eyJ",
+    "glpat-", "npm_", "eyJ", "PRIVATE KEY",
 )
 MASK = "[SECRET]"
 _ASSIGN_LONG = rf"""((?i:{_NAMES})["']?\x20*[:=]\x20*["']?){_VALUE}{{6,}}+"""
@@ -112,7 +117,7 @@ def scan_secrets(
 
     Returns the key; ``n_assign``, ``n_access`` and ``n_hex``; ``base_sha256``
     over the spans of these kinds; ``spans``, which adds live-looking service
-    and signed tokens; ``n_live``, how many of all spans look live; and
+    and signed tokens and private key blocks; ``n_live``, how many of all spans look live; and
     ``loose_values``, the tokens beyond the base kinds.  A span is
     ``kind:start:end`` in characters, by start and then kind, comma-joined.
 
@@ -146,8 +151,9 @@ def scan_secrets(
     )
     same_text = F.col("k").eqNullSafe(F.col("_k")) & (F.col("h") == F.col("_h"))
     none = F.array().cast(_SPANS)
-    apart = F.filter("loose", lambda s: F.array_contains("live", s) & ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    # An assignment may end in a key block's first line; the block is still reported whole.
+    apart = F.filter("loose", lambda s: F.array_contains("live", s) & (_is("private")(s) | ~F.exists(
+        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
     secrets = (
         found.dropDuplicates(["k", "h"]).join(live_spans, same_text, "left")
         .withColumn("more", F.when(F.col("live").isNull(), none).otherwise(apart))
@@ -187,7 +193,10 @@ def mask_secrets(documents: DataFrame, key: str = "doc_id", column: str = "text"
         .dropDuplicates(["_key", "_hash"])
     )
     text = F.col(column)
-    masked = F.regexp_replace(text, F.lit(_ASSIGN_LONG), F.lit(f"$1{MASK}"))
+    # Key blocks go first, while no other pattern has changed a part of them.
+    keys = F.filter("_values", lambda value: F.startswith(value, F.lit("-----BEGIN")))
+    masked = F.aggregate(keys, text, lambda t, value: F.replace(t, value, F.lit(MASK)))
+    masked = F.regexp_replace(masked, F.lit(_ASSIGN_LONG), F.lit(f"$1{MASK}"))
     masked = F.regexp_replace(masked, "AKIA[A-Z0-9]{16,}+|[0-9a-f]{24,}+", MASK)
     masked = F.aggregate("_values", masked, lambda t, value: F.replace(t, value, F.lit(MASK)))
     same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))

@@ -224,6 +224,17 @@ def test_a_token_that_one_owner_repeats_stays_secret(spark):
     assert sorted(r.text for r in masked) == sorted(f"copy {i} [SECRET]" for i in range(30))
 
 
+def test_private_key_blocks_are_masked_whole(spark):
+    # The keys are made up for this test.
+    block = "-----BEGIN {0}-----\nProc-Type: 4,ENCRYPTED\n\n" + "MIIfake+/Q\n" * 9 + "-----END {0}-----"
+    rsa, plain = block.format("RSA PRIVATE KEY"), block.format("PRIVATE KEY")
+    rows = [(1, f"a {rsa} b", "s"), (2, f'secret: "{plain}" c', "s"), (3, "-----BEGIN PRIVATE KEY----- d", "s")]
+    got = {r.doc_id: r.spans for r in secret_scan.scan_secrets(frame(spark, rows)).collect()}
+    assert got == {1: f"private:2:{2 + len(rsa)}", 2: f"assign:0:19,private:9:{9 + len(plain)}", 3: ""}
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(frame(spark, rows)).collect()}
+    assert masked == {1: "a [SECRET] b", 2: 'secret: "[SECRET]" c', 3: rows[2][1]}
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     good, poor = ["der", "und", "haus", "baum", "grün"], ["###", "$$$", "buy!!", "win!!", "%%%"]
     rows, labels = [], []

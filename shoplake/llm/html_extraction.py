@@ -63,8 +63,10 @@ def extract_text(
     The text is the article without menus, headers, footers, sidebars, notices,
     adverts, forms, comments, scripts and markup.  Character references are
     decoded, white space becomes single spaces, and blocks are joined in page
-    order by one space.  Where a site marks no article, the text is what
-    remains once links and texts that all its pages share are left out.
+    order by one space.  Texts and lists of links that a site repeats inside its
+    articles are left out too, unless an article holds nothing else.  Where a site
+    marks no article, the text is what remains once links and texts that all its
+    pages share are left out.
 
     A null page gives an empty text.  Pages without a readable url share one
     wrapper.  Repeated rows give repeated rows, and other columns are ignored.

@@ -15,6 +15,7 @@ import json
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
@@ -23,6 +24,8 @@ DEEPEST = 80
 #: Different children that a wrapper keeps per element; rarer ones are judged alone.
 MOST_CHILDREN = 200
 LONGEST_GROUP = 3
+#: A text belongs to the site's template if pages with so many different contents have its slot.
+ENOUGH = 3
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -40,6 +43,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt"
     " ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends an open element of these.
 CLOSES = {
@@ -152,19 +156,36 @@ class Slot:
     chars: int = 0
     links: int = 0
     constant: int | None = None  # hash of a text that has always been the same
+    contents: tuple[int, ...] = ()  # up to ENOUGH different contents of pages that have this text
     children: list[Slot] = field(default_factory=list)
 
 
-def describe(element: Element) -> Slot:
+def _texts(element: Element) -> Iterator[str]:
+    for child in element.children:
+        if isinstance(child, Element):
+            yield from _texts(child)
+        else:
+            yield child[0]
+
+
+def _content(page: Element) -> int:
+    """A number that copies of a page share, even if a date or a menu differs."""
+    longest = sorted(set(_texts(page)), key=lambda t: (-len(t), t))[:3]
+    return zlib.crc32("\n".join(longest).encode("utf-8", "replace"))
+
+
+def describe(element: Element, content: int | None = None) -> Slot:
     """The wrapper of a single page."""
+    content = _content(element) if content is None else content
     slots = []
     for child in element.children:
         if isinstance(child, Element):
-            slots.append(describe(child))
+            slots.append(describe(child, content))
         else:
             text, links = child
             slots.append(Slot(TEXT, chars=len(text), links=min(links, len(text)),
-                              constant=zlib.crc32(text.encode("utf-8", "replace"))))
+                              constant=zlib.crc32(text.encode("utf-8", "replace")),
+                              contents=(content,)))
     return Slot(element.key, children=fold(slots)[:MOST_CHILDREN])
 
 
@@ -187,7 +208,8 @@ def join(a: Slot, b: Slot, same_page: bool = False) -> Slot:
     return Slot(
         a.key, max(a.pages, b.pages) if same_page else a.pages + b.pages,
         a.optional or b.optional, max(a.group, b.group), a.chars + b.chars, a.links + b.links,
-        a.constant if a.constant == b.constant else None, align(a.children, b.children),
+        a.constant if a.constant == b.constant else None,
+        tuple(sorted({*a.contents, *b.contents})[:ENOUGH]), align(a.children, b.children),
     )
 
 
@@ -223,14 +245,14 @@ def expression(slot: Slot) -> str:
 def dump(slot: Slot) -> str:
     def plain(s: Slot) -> list:
         return [s.key, s.pages, int(s.optional), s.group, s.chars, s.links, s.constant,
-                [plain(c) for c in s.children]]
+                s.contents, [plain(c) for c in s.children]]
 
     return json.dumps(plain(slot), separators=(",", ":"))
 
 
 def load(text: str) -> Slot:
     def build(x: list) -> Slot:
-        return Slot(x[0], x[1], bool(x[2]), *x[3:7], [build(c) for c in x[7]])
+        return Slot(x[0], x[1], bool(x[2]), *x[3:7], tuple(x[7]), [build(c) for c in x[8]])
 
     return build(json.loads(text))
 
@@ -243,6 +265,15 @@ def _is_aside(key: str, in_main: bool) -> bool:
     return bool(ASIDE.search(key)) or (not in_main and bool(_SITE_HEADER.search(key)))
 
 
+@dataclass(slots=True)
+class Found:
+    """A page's texts: the marked article's own, what the site repeats in it, and those outside."""
+
+    main: list[str] = field(default_factory=list)
+    template: list[str] = field(default_factory=list)
+    other: list[str] = field(default_factory=list)
+
+
 class Extractor:
     """Reads the main text of a site's pages through its wrapper."""
 
@@ -250,12 +281,11 @@ class Extractor:
         self._wrapper = wrapper
 
     def __call__(self, page: str) -> str:
-        main: list[str] = []
-        other: list[str] = []
-        self._read(parse(page), self._wrapper, False, main, other)
-        return " ".join(main or other)
+        found = Found()
+        self._read(parse(page), self._wrapper, False, found)
+        return " ".join(found.main or found.template or found.other)
 
-    def _read(self, element: Element, slot: Slot | None, in_main: bool, main, other) -> None:
+    def _read(self, element: Element, slot: Slot | None, in_main: bool, found: Found) -> None:
         slots, at = slot.children if slot else [], 0
         for child in element.children:
             is_text = not isinstance(child, Element)
@@ -265,13 +295,24 @@ class Extractor:
             own = slots[at] if at < len(slots) and slots[at].key == key else None
             if is_text:
                 if in_main:
-                    main.append(child[0])
+                    repeated = own is not None and self._is_repeated(own, element.tag)
+                    (found.template if repeated else found.main).append(child[0])
                 elif own is None or not self._is_template(own):
-                    other.append(child[0])
+                    found.other.append(child[0])
             elif not _is_aside(key, in_main):
-                self._read(child, own, in_main or _is_main(key), main, other)
+                self._read(child, own, in_main or _is_main(key), found)
 
     @staticmethod
     def _is_template(slot: Slot) -> bool:
         """Whether a slot outside a marked article holds links or the site's own words."""
         return 2 * slot.links > slot.chars or (slot.pages >= 3 and slot.constant is not None)
+
+    @staticmethod
+    def _is_repeated(slot: Slot, tag: str) -> bool:
+        """Whether a slot in a marked article holds the site's own words or links.
+
+        Titles are often links to their own page, so links alone don't make a
+        heading part of the template.
+        """
+        linked = 2 * slot.links > slot.chars and tag not in HEADINGS
+        return len(slot.contents) >= ENOUGH and (slot.constant is not None or linked)

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -293,6 +294,21 @@ def test_pages_without_marked_article(spark):
     assert (got[10], got[11], got[12], got[13]) == ("A bc d", "", "", "")
 
 
+def read_site(pages):
+    """The pages' texts through the wrapper learned from all of them."""
+    learned = reduce(wrappers.join, (wrappers.describe(wrappers.parse(p)) for p in pages))
+    extract = wrappers.Extractor(wrappers.load(wrappers.dump(learned)))
+    return [extract(p) for p in pages]
+
+
+def test_what_a_site_repeats_in_its_articles_is_left_out():
+    page = "<article><h1><a href=/{0}>Title {0}</a></h1><p>Text {0}</p><p>more {0}</p>" \
+           "<div class=x>Join our club today</div><ul><li><a>Next {0}</a></li></ul></article>"
+    assert read_site([page.format(i) for i in range(4)]) == [f"Title {i} Text {i} more {i}" for i in range(4)]
+    copies = read_site([page.format(1)] * 4)  # copies of one page don't tell what is repeated
+    assert copies == ["Title 1 Text 1 more 1 Join our club today Next 1"] * 4
+
+
 def test_deeply_nested_pages_keep_what_follows():
     page = f"<div><main>{'<div>' * 200}a{'</div>' * 200}<p>b</p></main></div><p>c</p>"
     assert wrappers.Extractor(wrappers.describe(wrappers.parse(page)))(page) == "a b"

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 TEXT = "#"
 DEEPEST = 80
@@ -51,15 +52,27 @@ CLOSES = {
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
 MAIN = re.compile(r"^(article|main)\b|\.(.* )?(main-content|article-body|post-content|entry-content|role=main)\b")
-#: Elements that never hold the article, by tag or by a word of their class, id or role.
-ASIDE = re.compile(
-    r"^(head|nav|footer|aside|form|button|fieldset|dialog|menu|object|audio|video|canvas)\b"
-    r"|[. _-](ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
+_ASIDE_NAME = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
     r"|cookies?|disqus|footer|gdpr|hidden|menu|modal|nav|navbar|navigation|newsletter|notices?"
     r"|popup|promo|recommended|related|replies|respond|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?=$|[ _-])"
+    r"|subscribe|toolbar|widget)"
+)
+#: Words that leave the meaning of such a name as it is, unlike those of no-sidebar or comments-open.
+_PLAIN = (
+    r"(?:area|article|articles|bar|block|body|bottom|box|button|buttons|col|column|container|content"
+    r"|entry|form|global|group|header|icons?|inner|items?|left|links?|list|main|message|outer|overlay"
+    r"|page|panel|post|posts|primary|right|row|secondary|section|site|text|title|top|unit|visually"
+    r"|widgets|wp|wrap|wrapper)"
+)
+_ANY = rf"(?:{_ASIDE_NAME}|{_PLAIN})"
+_ASIDE_TAG = re.compile(
+    r"^(head|nav|footer|aside|form|button|fieldset|dialog|menu|object|audio|video|canvas)\b"
 )
+#: Whole names of elements beside the article, as class, id or role.
+_ASIDE_CLASS = re.compile(rf"[. ](?:{_ANY}[_-]+)*{_ASIDE_NAME}(?:[_-]+{_ANY})*(?=$| )")
 _SITE_HEADER = re.compile(r"^header\b|[. _-](masthead|site-header|role=banner)(?=$|[ _-])")
+_UNSEEN = re.compile(r"[. ]hidden(?=$| )")
 
 
 @dataclass(slots=True)
@@ -69,6 +82,7 @@ class Element:
     tag: str
     key: str
     children: list = field(default_factory=list)
+    marked: str = ""  # "article" or "main" if it holds one
 
 
 def _key(tag: str, attributes: str) -> str:
@@ -118,7 +132,7 @@ def parse(page: str) -> Element:
         key = tag if ending else _key(tag, m["more"] or m["more2"] or "")
         if tag == "a":
             in_link = not ending
-        if tag in INLINE and (tag == "a" or not ASIDE.search(key)):
+        if tag in INLINE and (tag == "a" or not _is_aside(key)):
             if not ending or stack[-1].tag != tag:
                 continue
         flush()
@@ -139,6 +153,10 @@ def parse(page: str) -> Element:
                     stack.pop()
             element = Element(tag, key)
             stack[-1].children.append(element)
+            if _is_main(key):
+                mark = "main" if tag == "main" or "role=main" in key else "article"
+                for outer in stack:
+                    outer.marked = max(outer.marked, mark)
             stack.append(element)
     add(page[at:])
     flush()
@@ -257,12 +275,28 @@ def load(text: str) -> Slot:
     return build(json.loads(text))
 
 
+@lru_cache(10_000)
 def _is_main(key: str) -> bool:
     return bool(MAIN.search(key))
 
 
-def _is_aside(key: str, in_main: bool) -> bool:
-    return bool(ASIDE.search(key)) or (not in_main and bool(_SITE_HEADER.search(key)))
+@lru_cache(10_000)
+def _is_aside(key: str) -> bool:
+    return bool(_ASIDE_TAG.search(key) or _ASIDE_CLASS.search(key))
+
+
+def _is_skipped(element: Element, in_main: bool, in_article: bool, open_asides: bool) -> bool:
+    """Whether an element stands beside the article, with all it holds."""
+    key = element.key
+    if _ASIDE_TAG.search(key):
+        return True
+    if element.tag in ("html", "body", "main") or element.marked == "main":
+        return False  # class names of these tell the page's layout
+    if element.tag == "article" and not in_article:
+        return bool(_UNSEEN.search(key))
+    if element.marked and open_asides:
+        return False
+    return _is_aside(key) or (not in_main and bool(_SITE_HEADER.search(key)))
 
 
 @dataclass(slots=True)
@@ -272,6 +306,7 @@ class Found:
     main: list[str] = field(default_factory=list)
     template: list[str] = field(default_factory=list)
     other: list[str] = field(default_factory=list)
+    open_asides: bool = False  # whether to look for the article in elements named like asides
 
 
 class Extractor:
@@ -281,11 +316,20 @@ class Extractor:
         self._wrapper = wrapper
 
     def __call__(self, page: str) -> str:
+        root = parse(page)
         found = Found()
-        self._read(parse(page), self._wrapper, False, found)
-        return " ".join(found.main or found.template or found.other)
-
-    def _read(self, element: Element, slot: Slot | None, in_main: bool, found: Found) -> None:
+        self._read(root, self._wrapper, False, False, found)
+        text = " ".join(found.main or found.template or found.other)
+        if root.marked and not (found.main or found.template):
+            # The marked article is inside an element named like a sidebar, or it is only a teaser there.
+            found = Found(open_asides=True)
+            self._read(root, self._wrapper, False, False, found)
+            text = max(text, " ".join(found.main or found.template), key=len)
+        return text
+
+    def _read(
+        self, element: Element, slot: Slot | None, in_main: bool, in_article: bool, found: Found
+    ) -> None:
         slots, at = slot.children if slot else [], 0
         for child in element.children:
             is_text = not isinstance(child, Element)
@@ -299,8 +343,10 @@ class Extractor:
                     (found.template if repeated else found.main).append(child[0])
                 elif own is None or not self._is_template(own):
                     found.other.append(child[0])
-            elif not _is_aside(key, in_main):
-                self._read(child, own, in_main or _is_main(key), found)
+            elif not _is_skipped(child, in_main, in_article, found.open_asides):
+                self._read(
+                    child, own, in_main or _is_main(key), in_article or child.tag == "article", found
+                )
 
     @staticmethod
     def _is_template(slot: Slot) -> bool:

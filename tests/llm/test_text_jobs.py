@@ -309,6 +309,18 @@ def test_what_a_site_repeats_in_its_articles_is_left_out():
     assert copies == ["Title 1 Text 1 more 1 Join our club today Next 1"] * 4
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body class=no-sidebar><article class='post comments-open'><p>a</p></article></body>", "a"),
+    ("<body class='sidebar menu'><div id=c><p>a</p></div></body>", "a"),
+    ("<div class=menu><main class=banner>a<div class=comments-area>b</div></main></div>", "a"),
+    ("<div class=widget><article>a long one</article></div><p>c</p>", "a long one"),
+    ("<article>a<div class=overflow-hidden>b</div><div class=share-buttons>c</div>"
+     "<article class=comment>d</article></article><div class=related-posts><article>e</article></div>", "a b"),
+])
+def test_layout_names_drop_no_article(page, text):
+    assert read_site([page]) == [text]
+
+
 def test_deeply_nested_pages_keep_what_follows():
     page = f"<div><main>{'<div>' * 200}a{'</div>' * 200}<p>b</p></main></div><p>c</p>"
     assert wrappers.Extractor(wrappers.describe(wrappers.parse(page)))(page) == "a b"

@@ -14,16 +14,20 @@ import html
 import json
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import groupby
 
 TEXT = "#"
 DEEPEST = 80
-#: Different children that a wrapper keeps per element; rarer ones are judged alone.
-MOST_CHILDREN = 200
+#: With more children than this, an element's rare neighbouring ones share an optional group.
+MANY_CHILDREN = 200
+#: The key of such a group.  Its children have no order, and one slot for each key.
+RARE = "*"
 LONGEST_GROUP = 3
 #: A text belongs to the site's template if pages with so many different contents have its slot.
 ENOUGH = 3
@@ -204,7 +208,7 @@ def describe(element: Element, content: int | None = None) -> Slot:
             slots.append(Slot(TEXT, chars=len(text), links=min(links, len(text)),
                               constant=zlib.crc32(text.encode("utf-8", "replace")),
                               contents=(content,)))
-    return Slot(element.key, children=fold(slots)[:MOST_CHILDREN])
+    return Slot(element.key, children=fold(slots))
 
 
 def fold(slots: list[Slot]) -> list[Slot]:
@@ -223,27 +227,80 @@ def fold(slots: list[Slot]) -> list[Slot]:
 
 def join(a: Slot, b: Slot, same_page: bool = False) -> Slot:
     """One slot that matches whatever either of two slots with one key matches."""
+    pages = max(a.pages, b.pages) if same_page else a.pages + b.pages
+    children = (
+        by_key([*a.children, *b.children]) if a.key == RARE
+        else group_rare(align(a.children, b.children), pages)
+    )
     return Slot(
-        a.key, max(a.pages, b.pages) if same_page else a.pages + b.pages,
+        a.key, pages,
         a.optional or b.optional, max(a.group, b.group), a.chars + b.chars, a.links + b.links,
         a.constant if a.constant == b.constant else None,
-        tuple(sorted({*a.contents, *b.contents})[:ENOUGH]), align(a.children, b.children),
+        tuple(sorted({*a.contents, *b.contents})[:ENOUGH]), children,
     )
 
 
+def by_key(slots: list[Slot]) -> list[Slot]:
+    """One slot for each key."""
+    found: dict[str, Slot] = {}
+    for slot in slots:
+        found[slot.key] = join(found[slot.key], slot) if slot.key in found else slot
+    return [*found.values()]
+
+
+def group_rare(slots: list[Slot], pages: int) -> list[Slot]:
+    """Where there are many slots, join neighbours that few of the pages have."""
+    if len(slots) <= MANY_CHILDREN or pages < 2:
+        return slots
+    out: list[Slot] = []
+    for rare, run in groupby(slots, lambda s: s.key == RARE or s.pages < max(2, pages / 100)):
+        run = list(run)
+        if rare and len(run) > 1:
+            inside = [c for s in run for c in (s.children if s.key == RARE else [s])]
+            run = [Slot(RARE, max(s.pages for s in run), optional=True, children=by_key(inside))]
+        out += run
+    return out
+
+
+def matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Places of equal keys in two lists, in order."""
+    if max(len(a), len(b)) <= MANY_CHILDREN:
+        blocks = SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks()
+        return [(i + n, k + n) for i, k, size in blocks for n in range(size)]
+    # Long lists are matched from both ends, and between these each key with the next equal one
+    # nearby, so that the time grows with their length only.
+    shorter = min(len(a), len(b))
+    start = next((i for i in range(shorter) if a[i] != b[i]), shorter)
+    end = next((i for i in range(shorter - start) if a[-1 - i] != b[-1 - i]), shorter - start)
+    out = [(i, i) for i in range(start)]
+    i, k = start, start
+    while i < len(a) - end and k < len(b) - end:
+        # The nearest pair of equal keys, counted in slots passed over on both sides.
+        step = next((
+            (x, n - x) for n in range(2 * LONGEST_GROUP + 10) for x in range(n + 1)
+            if i + x < len(a) - end and k + n - x < len(b) - end and a[i + x] == b[k + n - x]
+        ), None)
+        if step:
+            i, k = i + step[0], k + step[1]
+            out.append((i, k))
+        i, k = i + 1, k + 1
+    return out + [(len(a) - n, len(b) - n) for n in range(end, 0, -1)]
+
+
 def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
     keys_a, keys_b = [s.key for s in a], [s.key for s in b]
     if keys_a == keys_b:
         return [join(x, y) for x, y in zip(a, b, strict=True)]
     out: list[Slot] = []
-    for kind, i, j, k, m in SequenceMatcher(None, keys_a, keys_b, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [join(x, y) for x, y in zip(a[i:j], b[k:m], strict=True)]
-        else:
-            for slot in [*a[i:j], *b[k:m]]:
-                slot.optional = True
-                out.append(slot)
-    return fold(out)[:MOST_CHILDREN]
+    i = k = 0
+    for next_i, next_k in [*matches(keys_a, keys_b), (len(a), len(b))]:
+        for slot in [*a[i:next_i], *b[k:next_k]]:
+            slot.optional = True
+            out.append(slot)
+        if next_i < len(a):
+            out.append(join(a[next_i], b[next_k]))
+        i, k = next_i + 1, next_k + 1
+    return fold(out)
 
 
 def expression(slot: Slot) -> str:
@@ -314,6 +371,7 @@ class Extractor:
 
     def __init__(self, wrapper: Slot):
         self._wrapper = wrapper
+        self._known: dict[int, dict[str, tuple[list[int], list[Slot]]]] = {}
 
     def __call__(self, page: str) -> str:
         root = parse(page)
@@ -330,13 +388,15 @@ class Extractor:
     def _read(
         self, element: Element, slot: Slot | None, in_main: bool, in_article: bool, found: Found
     ) -> None:
-        slots, at = slot.children if slot else [], 0
+        places, at = self._places(slot), 0
         for child in element.children:
             is_text = not isinstance(child, Element)
             key = TEXT if is_text else child.key
-            order = (*range(at, len(slots)), *range(at))
-            at = next((i for i in order if slots[i].key == key), at)
-            own = slots[at] if at < len(slots) and slots[at].key == key else None
+            own = None
+            if key in places:
+                numbers, slots = places[key]
+                n = bisect_left(numbers, at) % len(numbers)
+                at, own = numbers[n], slots[n]
             if is_text:
                 if in_main:
                     repeated = own is not None and self._is_repeated(own, element.tag)
@@ -348,6 +408,19 @@ class Extractor:
                     child, own, in_main or _is_main(key), in_article or child.tag == "article", found
                 )
 
+    def _places(self, slot: Slot | None) -> dict[str, tuple[list[int], list[Slot]]]:
+        """For each key, where the slot has children of it, also in groups, and these."""
+        if slot is None:
+            return {}
+        if id(slot) not in self._known:
+            places = self._known[id(slot)] = {}
+            for i, child in enumerate(slot.children):
+                for own in child.children if child.key == RARE else [child]:
+                    numbers, slots = places.setdefault(own.key, ([], []))
+                    numbers.append(i)
+                    slots.append(own)
+        return self._known[id(slot)]
+
     @staticmethod
     def _is_template(slot: Slot) -> bool:
         """Whether a slot outside a marked article holds links or the site's own words."""

@@ -321,6 +321,17 @@ def test_layout_names_drop_no_article(page, text):
     assert read_site([page]) == [text]
 
 
+def test_long_flat_pages_keep_the_slots_at_their_end():
+    def page(i):
+        draw = random.Random(i)
+        parts = [f"<{t} class={draw.choice('abcdefgh')}>{i} {n}</{t}>" for n in range(400)
+                 for t in [draw.choice(["p", "div", "h2", "section"])]]
+        return f"<body>{''.join(parts)}<div class=z>All rights kept</div><div class=y><a>Next {i}</a></div>"
+
+    texts = read_site([page(i) for i in range(6)])
+    assert texts == [" ".join(f"{i} {n}" for n in range(400)) for i in range(6)]
+
+
 def test_deeply_nested_pages_keep_what_follows():
     page = f"<div><main>{'<div>' * 200}a{'</div>' * 200}<p>b</p></main></div><p>c</p>"
     assert wrappers.Extractor(wrappers.describe(wrappers.parse(page)))(page) == "a b"

@@ -1,11 +1,11 @@
 """License notices in documents, with DataFrame functions only.
 
 Two ways complement each other.  Exact phrases are found with their places.
-Known notices are found in any two neighbouring lines that hold enough of their
-words, so that a wrapped notice is found too.  This is a set join: words are
-ordered from the corpus's rarest to its most frequent, and lines are compared
-with a notice only if they share one of the notice's first, rarest words and
-have enough words left to reach the threshold.
+Known notices are found in any run of words, up to twice as long as the notice,
+that holds enough of its words, however the text is broken into lines.  This is a
+set join: words are ordered from the corpus's rarest to its most frequent, and
+only runs around one of a notice's first, rarest words are compared with it, since
+a run without any of these can't reach the threshold.
 """
 
 from __future__ import annotations
@@ -63,38 +63,54 @@ def word_order(texts: DataFrame, notices: dict[str, str]) -> list[str]:
 def match_notices(
     documents: DataFrame, notices: dict[str, str], threshold: float, order: list[str]
 ) -> DataFrame:
-    """(k, h, label, share): notices of which two lines of text ``t`` hold enough words."""
+    """(k, h, label, share): notices of which a run of words in text ``t`` holds enough."""
     spark = documents.sparkSession
     rank = {w: i for i, w in enumerate(order)}
     index, first_words = [], set()
     for notice, label in notices.items():
         words = sorted({rank[w] for w in notice.split()})
         needed = math.ceil(threshold * len(words) - 1e-9)
-        for position, word in enumerate(words[: len(words) - needed + 1]):
+        for word in words[: len(words) - needed + 1]:
             first_words.add(order[word])
-            index.append((word, label, words, needed, len(words) - position))
+            index.append((word, label, words, needed, 2 * len(notice.split())))
     prefixes = spark.createDataFrame(
-        index, "word int, label string, notice array<int>, needed int, rest int"
+        index, "word int, label string, notice array<int>, needed int, length int"
     )
+    longest = max(length for *_, length in index)
     rare = _any_of(sorted(first_words))
     ranks = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
-    lines = (
+
+    def around(words: Column) -> Column:
+        """The words around each first word, and how many of them stand before it."""
+        places = F.filter(
+            F.sequence(F.lit(0), F.size(words) - 1),
+            lambda i: F.get(words, i).isin([rank[w] for w in first_words]),
+        )
+        return F.transform(places, lambda i: F.struct(
+            F.get(words, i).alias("word"), F.least(i, F.lit(longest - 1)).alias("before"),
+            F.slice(words, F.greatest(i - longest + 2, F.lit(1)),
+                    F.least(i, F.lit(longest - 1)) + longest).alias("words"),
+        ))
+
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = F.transform(
+        F.regexp_extract_all(F.translate("t", upper, upper.lower()), F.lit(f"{_WORD}+"), 0),
+        lambda w: F.coalesce(ranks[w], F.lit(-1)),
+    )
+    # As the only element of an array, a text's words are found once, not once for each place.
+    runs = (
         documents.where(F.col("t").rlike(rare))
-        .select("k", "h", F.split("t", "\n").alias("lines"))
-        .select("k", "h", F.explode(F.zip_with(
-            "lines", F.slice("lines", 2, F.size("lines")), lambda a, b: F.concat_ws("\n", a, b)
-        )).alias("line"))
-        .where(F.col("line").rlike(rare))
-        .select("k", "h", _lower(F.regexp_extract_all("line", F.lit(f"{_WORD}+"), 0)).alias("w"))
-        .select("k", "h", F.array_distinct(F.transform("w", lambda w: ranks[w])).alias("w"))
-        .select("k", "h", F.array_sort(F.array_compact("w")).alias("words"))
+        .select("k", "h", F.explode(F.flatten(F.transform(F.array(words), around))).alias("run"))
+        .select("k", "h", "run.*")
     )
+    starts = F.sequence(F.greatest(F.col("before") - F.col("length") + 1, F.lit(0)), F.col("before"))
+    common = F.array_max(F.transform(starts, lambda start: F.size(
+        F.array_intersect(F.slice("words", start + 1, F.col("length")), "notice"))))
     # The notices are a short fixed list, so their side is small whatever the corpus.
     return (
-        lines.select("k", "h", "words", F.posexplode("words").alias("position", "word"))
-        .join(F.broadcast(prefixes), "word")
-        .where(F.least(F.size("words") - F.col("position"), "rest") >= F.col("needed"))
-        .withColumn("common", F.size(F.array_intersect("words", "notice")))
+        runs.join(F.broadcast(prefixes), "word")
+        .where(F.size(F.array_intersect("words", "notice")) >= F.col("needed"))
+        .withColumn("common", common)
         .where(F.col("common") >= F.col("needed"))
         .select("k", "h", "label", (F.col("common") / F.size("notice")).alias("share"))
     )
@@ -110,8 +126,8 @@ def scan_licenses(
     Returns the key, ``n_words``, ``n_base`` (places where a phrase stands),
     ``first_word`` and ``last_word`` (smallest and largest word number at which
     one starts, or null), ``base_labels`` (licenses of the phrases), ``labels``
-    (those and the licenses of notices of which two neighbouring lines hold at
-    least ``threshold`` of the distinct words) and ``score``: the largest such share,
+    (those and the licenses of notices of which a run of at most twice as many
+    words holds at least ``threshold`` of the distinct words) and ``score``: the largest such share,
     1 for a phrase, else 0.
 
     Null texts count as empty: no words and labels.  Repeated rows get equal

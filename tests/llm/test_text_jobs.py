@@ -198,6 +198,15 @@ def test_licenses(spark):
     assert (got[24].labels, got[24].n_base) == ("bsd", 0)
 
 
+def test_notices_are_found_however_lines_break(spark):
+    notice = "Permission is hereby granted,\nfree of charge, to any\n\nperson obtaining a copy"
+    apart = " and so on it went for many more days ".join(notice.split())
+    rows = [(1, notice, "s"), (2, f"{'x ' * 99}{notice.replace(chr(10), ' ')}{' y' * 99}", "s"), (3, apart, "s"),
+            (4, "redistribution and\n\nuse in source and binary\nforms, with or\nwithout", "s")]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, rows)).collect()}
+    assert got == {1: "mit", 2: "mit", 3: "", 4: "bsd"}
+
+
 def test_secrets(spark):
     # The credentials are made up for this test.
     service = "ghp_" + "aB3" * 12

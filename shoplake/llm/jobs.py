@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import (
     decontamination,
+    exact_search,
     html_extraction,
     language_id,
     license_scan,
@@ -91,6 +92,11 @@ def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return nearest_neighbours.nearest_neighbours(_read(spark, root, "embeddings"))
 
 
+def find_highest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 others with the highest inner product for every twentieth embedding, exact."""
+    return exact_search.highest_scores(_read(spark, root, "embeddings"))
+
+
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_extraction.extract_text(_read(spark, root, "pages"))

@@ -355,9 +355,12 @@ def _warehouse(spark: SparkSession, root: str, out: str | None, purpose: str) ->
 
 
 def populate_shop(spark: SparkSession, root: str, nc: int | None = None, np: int | None = None,
-                  no: int | None = None, nr: int | None = None, ns: int | None = 0, seed: int = 42,
+                  no: int | None = None, nr: int | None = None, ns: int | None = None, seed: int = 42,
                   as_of: datetime = REPORT_AS_OF, out: str | None = None) -> DataFrame:
-    """Append synthetic rows to every table; counts default to a tenth of the stored rows."""
+    """Append synthetic rows to every table; counts default to a tenth of the stored rows.
+
+    ``ns`` caps the shipments; by default every eligible order is shipped.
+    """
     store = _warehouse(spark, root, out, "populate")
     pending = maintenance.unfinished_populate(store)
     t = Tables(store, exclude=(pending,) if pending else ())

@@ -288,20 +288,20 @@ def populate_shop(
     np: int = 0,
     no: int = 0,
     nr: int = 0,
-    ns: int | None = 0,
+    ns: int | None = None,
     seed: int = 42,
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Append synthetic customers, products, orders with items, reviews and shipments.
 
     Steps run in that order; a count of 0 skips its step and later steps draw
-    on stored and new rows alike.  ``ns`` caps the shipments (0 = every
-    eligible order without one, ``None`` = skip the step).  Every batch is
-    generated, checkpointed and validated before anything is written; parents
-    are written before children, all under one run tag, and the run's summary
-    is recorded last.  A run stopped before its summary is finished by the next
-    run: it reads the tables without that run's parts, so the same parameters
-    give the same rows, and rewrites them under the same tag.  Returns
+    on stored and new rows alike. ``ns`` caps the shipments; left out, every
+    eligible order without one is shipped. Every batch is generated,
+    checkpointed and validated before anything is written; parents are written
+    before children, all under one run tag, and the run's summary is recorded
+    last. A run stopped before its summary is finished by the next run: it
+    reads the tables without that run's parts, so the same parameters give the
+    same rows, and rewrites them under the same tag. Returns
     ``table_name, rows_before, rows_added, row_count``.
     """
     for label, value in (("nc", nc), ("np", np), ("no", no), ("nr", nr), ("ns", ns or 0)):
@@ -324,7 +324,7 @@ def populate_shop(
         raise RuntimeError("table customers has no rows, which new orders and reviews need")
     if (no > 0 or nr > 0) and before["products"] + np == 0:
         raise RuntimeError("table products has no rows, which new orders and reviews need")
-    if ns is not None and before["orders"] + no == 0:
+    if ns != 0 and before["orders"] + no == 0:
         raise RuntimeError("table orders has no rows, so nothing can be shipped")
 
     if nc:
@@ -337,10 +337,10 @@ def populate_shop(
         add("order_items", generate.generate_order_items(batches["orders"], current["products"], seed))
     if nr:
         add("reviews", generate.generate_reviews(current["customers"], current["products"], t["reviews"], nr, seed, as_of))
-    if ns is not None:
+    if ns != 0:
         view = {"orders": current["orders"], "shipments": t["shipments"]}
         eligible = unshipped_orders(view)
-        if ns > 0:
+        if ns is not None:
             eligible = with_position(eligible, [F.asc("order_id")], name="_r").where(F.col("_r") <= ns).drop("_r")
         ships = quality.assign_ids(generate.shipment_rows(eligible, seed), t["shipments"], "shipment_id", [F.asc("order_id")])
         add("shipments", ships)

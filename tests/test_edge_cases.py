@@ -56,7 +56,7 @@ def test_run_after_a_stopped_one_reports_the_rows_stored(spark, scratch):
     store = ShopStore(spark, write_shop(spark, f"{scratch}/shop", golden_rows()), f"{scratch}/warehouse")
     left = spark.createDataFrame([(41, "Left Over", "Toys", d("7.00"), None)], TABLES["products"].schema)
     store.append("products", left, "populate-stopped")
-    counts = maintenance.populate_shop(store, nc=2, np=0, ns=None, as_of=AS_OF).collect()
+    counts = maintenance.populate_shop(store, nc=2, np=0, ns=0, as_of=AS_OF).collect()
     assert {r.table_name: r.row_count for r in counts} == {n: Tables(store)[n].count() for n in TABLES}
 
 

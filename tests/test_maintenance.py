@@ -77,7 +77,7 @@ def test_validation_of_clean_tables_passes(spark, scratch):
 def test_populate_appends_valid_rows_and_continues_keys(spark, scratch):
     root = write_shop(spark, f"{scratch}/shop", golden_rows())
     store = ShopStore(spark, root, f"{scratch}/warehouse")
-    counts = {r.table_name: r for r in maintenance.populate_shop(store, 5, 3, 10, 4, 0, seed=1, as_of=AS_OF).collect()}
+    counts = {r.table_name: r for r in maintenance.populate_shop(store, 5, 3, 10, 4, seed=1, as_of=AS_OF).collect()}
     assert [counts[n].rows_added for n in ("customers", "products", "orders", "reviews")] == [5, 3, 10, 4]
     assert 10 <= counts["order_items"].rows_added <= 40
     t = Tables(store)
@@ -85,17 +85,26 @@ def test_populate_appends_valid_rows_and_continues_keys(spark, scratch):
     assert quality.check_primary_keys(t).count() == 0
     assert quality.check_foreign_keys(t).count() == 0
     assert t["shipments"].count() == counts["shipments"].row_count
-    second = maintenance.populate_shop(store, 2, 0, 0, 0, None, seed=2, as_of=AS_OF)
+    second = maintenance.populate_shop(store, 2, 0, 0, 0, 0, seed=2, as_of=AS_OF)
     assert {r.table_name: r.rows_added for r in second.collect()}["customers"] == 2
     assert sorted(r.customer_id for r in Tables(store)["customers"].where("customer_id > 9").collect()) == [10, 11]
 
 
+def test_populate_ships_all_some_or_no_orders(spark, scratch):
+    root = write_shop(spark, f"{scratch}/shop", golden_rows())  # two orders can be shipped
+    for ns, shipped in ((None, 2), (1, 1), (0, 0), (5, 2)):
+        store = ShopStore(spark, root, f"{scratch}/{ns}")
+        how = {} if ns is None else {"ns": ns}
+        rows = {r.table_name: r for r in maintenance.populate_shop(store, as_of=AS_OF, **how).collect()}
+        assert rows["shipments"].rows_added == Tables(store)["shipments"].count() == shipped
+
+
 def test_populate_without_customers_fails_before_writing(spark, scratch):
     rows = golden_rows()
     rows["customers"] = []
     store = ShopStore(spark, write_shop(spark, f"{scratch}/shop", rows), f"{scratch}/warehouse")
     with pytest.raises(RuntimeError):
-        maintenance.populate_shop(store, 0, 1, 5, 0, None, as_of=AS_OF)
+        maintenance.populate_shop(store, 0, 1, 5, 0, 0, as_of=AS_OF)
     assert store.parts("products") == []
 
 
@@ -131,13 +140,13 @@ def test_append_rows_keys_defaults_and_gate(spark, scratch):
 def test_interrupted_populate_is_finished_with_the_same_rows(spark, scratch):
     root = write_shop(spark, f"{scratch}/shop", golden_rows())
     complete = ShopStore(spark, root, f"{scratch}/complete")
-    maintenance.populate_shop(complete, 6, 2, 8, 3, 0, seed=5, as_of=AS_OF).collect()
+    maintenance.populate_shop(complete, 6, 2, 8, 3, seed=5, as_of=AS_OF).collect()
     store = ShopStore(spark, root, f"{scratch}/stopped")
     # A run that stopped after writing part of its customers and nothing else.
     partial = Tables(complete)["customers"].where("customer_id > 4").limit(3)
     store.append("customers", partial, "populate-stopped")
     assert maintenance.unfinished_populate(store) == "populate-stopped"
-    maintenance.populate_shop(store, 6, 2, 8, 3, 0, seed=5, as_of=AS_OF).collect()
+    maintenance.populate_shop(store, 6, 2, 8, 3, seed=5, as_of=AS_OF).collect()
     assert maintenance.unfinished_populate(store) is None
     for name in ("customers", "products", "orders", "order_items", "reviews", "shipments"):
         assert sorted(map(tuple, Tables(store)[name].collect()), key=repr) == \

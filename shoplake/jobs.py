@@ -10,14 +10,29 @@ folder, so running a job never modifies ``root``.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import customers, demand, products, quality, sales, segments, shipping, sketches
-from shoplake.plans import clean, generate, ingest, maintenance
+from shoplake.operators import (
+    accounts,
+    customers,
+    demand,
+    journeys,
+    pricing,
+    products,
+    quality,
+    recommend,
+    sales,
+    segments,
+    shipping,
+    sketches,
+    trends,
+)
+from shoplake.plans import clean, generate, ingest, maintenance, privacy
 from shoplake.schema import REPORT_AS_OF
 from shoplake.session import scratch_path
 from shoplake.sources import jdbc, layout
@@ -96,9 +111,34 @@ def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return sales.order_value_percentiles(_tables(spark, root))
 
 
+def revenue_as_charged(spark: SparkSession, root: str) -> DataFrame:
+    store = ShopStore(spark, root)
+    return pricing.revenue_as_charged({**Tables(store), "price_history": store.read("price_history")})
+
+
+def revenue_level_shifts(spark: SparkSession, root: str, penalty: float = 5) -> DataFrame:
+    return trends.revenue_level_shifts(_tables(spark, root), penalty)
+
+
 # -- customers ---------------------------------------------------------------
 
 
+def unify_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.unify_customer_accounts(_tables(spark, root))
+
+
+def time_to_second_order(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.time_to_second_order(_tables(spark, root))
+
+
+def purchase_sequences(spark: SparkSession, root: str, min_share: float = 0.1) -> DataFrame:
+    return journeys.purchase_sequences(_tables(spark, root), min_share)
+
+
+def expected_customer_orders(spark: SparkSession, root: str, cutoff: datetime = datetime(2024, 10, 1)) -> DataFrame:
+    return journeys.expected_customer_orders(_tables(spark, root), cutoff)
+
+
 def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return customers.top_customers(_tables(spark, root), k)
 
@@ -218,6 +258,10 @@ def review_rating_trend(spark: SparkSession, root: str) -> DataFrame:
     return products.review_rating_trend(_tables(spark, root))
 
 
+def recommend_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return recommend.recommend_products(_tables(spark, root), k)
+
+
 # -- shipping ----------------------------------------------------------------
 
 
@@ -471,6 +515,12 @@ def build_clean_shop(spark: SparkSession, root: str, out: str | None = None) ->
     return clean.build_clean_shop(ShopStore(spark, root), out or scratch_path(spark, "clean_shop"))
 
 
+def pseudonymise_shop(spark: SparkSession, root: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Copy the shop without personal data; without ``secret``, one that nobody keeps is used."""
+    path = out or scratch_path(spark, "pseudonymised")
+    return privacy.pseudonymise_shop(ShopStore(spark, root), secret or secrets.token_hex(32), path)
+
+
 # -- streaming ---------------------------------------------------------------
 
 
@@ -498,3 +548,8 @@ def stream_order_ingest(spark: SparkSession, root: str, as_of: datetime = REPORT
                         out: str | None = None) -> DataFrame:
     store, checkpoint = _stream_dirs(spark, root, out, "stream_order_ingest")
     return streams.stream_order_ingest(store, checkpoint, as_of)
+
+
+def stream_overdue_orders(spark: SparkSession, root: str, days: int = 3, out: str | None = None) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, root, out, "stream_overdue_orders")
+    return streams.stream_overdue_orders(store, checkpoint, days)

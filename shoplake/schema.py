@@ -83,6 +83,15 @@ SHIPMENTS = StructType(
     ]
 )
 
+PRICE_HISTORY = StructType(
+    [
+        StructField("price_id", LongType()),
+        StructField("product_id", LongType()),
+        StructField("price", MONEY),
+        StructField("valid_from", TimestampNTZType()),
+    ]
+)
+
 INBOX_LINE = StructType(
     [StructField("product_id", LongType()), StructField("quantity", IntegerType())]
 )
@@ -198,6 +207,11 @@ TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
 INBOX = Table("order_inbox", ORDER_INBOX, key=("batch_id", "line_no", "received_at"))
 
+PRICES = Table("price_history", PRICE_HISTORY, key=("price_id",), serial="price_id")
+
+# Tables beside the six, read by the jobs that need them.
+SIDE_TABLES: dict[str, Table] = {t.name: t for t in (INBOX, PRICES)}
+
 REFERENCES: tuple[Reference, ...] = (
     Reference("orders", "customer_id", "customers", "customer_id"),
     Reference("order_items", "order_id", "orders", "order_id"),

@@ -15,7 +15,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.schema import INBOX, TABLES, Table
+from shoplake.schema import SIDE_TABLES, TABLES, Table
 
 
 class FileSystem:
@@ -52,7 +52,7 @@ class FileSystem:
 
 
 class ShopStore:
-    """The six shop tables (and the order inbox) of one shop folder.
+    """The six shop tables, the order inbox and the price history of one shop folder.
 
     ``source`` is the folder the tables are read from; ``warehouse``, if given,
     is where appends go and is read together with the source.
@@ -67,8 +67,8 @@ class ShopStore:
     # -- locations ---------------------------------------------------------
     @staticmethod
     def table(name: str) -> Table:
-        if name == INBOX.name:
-            return INBOX
+        if name in SIDE_TABLES:
+            return SIDE_TABLES[name]
         if name not in TABLES:
             raise KeyError(f"unknown shop table {name!r}")
         return TABLES[name]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
@@ -209,3 +209,66 @@ SELECT CAST(shipped_date AS DATE) AS ship_day,
        COUNT(*) FILTER (WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'delivered') AS n_delivered
 FROM shop_shipments GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------
+# Overdue orders
+
+OVERDUE = "overdue_orders"
+OVERDUE_SCHEMA = "order_id bigint, customer_id bigint, order_date timestamp_ntz, due_at timestamp_ntz"
+#: Statuses of orders that nobody waits for.
+CALLED_OFF = ("cancelled", "returned")
+
+
+def _event_time(c: str) -> Column:
+    """A zoneless time as an instant in UTC, which watermarks need."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)))
+
+
+def stream_overdue_orders(store: ShopStore, checkpoint: str, days: int = 3, max_files: int | None = None) -> DataFrame:
+    """Orders that weren't shipped within ``days`` days, reported once each.
+
+    Orders and shipments stream in by time, and an outer join holds every order
+    until the streams have passed its due time or it is shipped.  New orders also
+    move the shipments' clock, so that a shop which ships nothing at all is
+    reported too; both streams must therefore be read up to about the same time.
+    The join's state keeps the orders still waiting, and the times of all shipments,
+    since a stored shipment may be dated long before its order.  Returns every
+    order reported so far.
+    """
+    def arrivals() -> DataFrame:
+        return table_stream(store, "orders", max_files).where(F.col("order_date").isNotNull())
+
+    due = F.col("order_date") + F.make_dt_interval(days=F.lit(days))
+    orders = arrivals().select(
+        *(F.col(c) for c in ("order_id", "customer_id", "order_date", "status")),
+        due.alias("due_at"), _event_time("order_date").alias("ordered_at"),
+    ).withWatermark("ordered_at", "1 second")
+    ticks = arrivals().select((-1 - F.col("order_id")).alias("shipped_id"), _event_time("order_date").alias("shipped_at"))
+    shipments = (
+        table_stream(store, "shipments", max_files).where(F.col("shipped_date").isNotNull())
+        .select(F.col("order_id").alias("shipped_id"), _event_time("shipped_date").alias("shipped_at"))
+        .unionByName(ticks).withWatermark("shipped_at", "1 second")
+    )
+    in_time = F.col("shipped_at") <= F.col("ordered_at") + F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    waiting = orders.join(shipments, (F.col("order_id") == F.col("shipped_id")) & in_time, "left_outer")
+
+    def report(batch: DataFrame, epoch_id: int) -> None:
+        # Statuses are judged here: dropped before the join, orders wouldn't move the clock.
+        overdue = batch.where(
+            F.col("shipped_id").isNull() & ~F.coalesce(clean_text("status").isin(*CALLED_OFF), F.lit(False)))
+        overdue = overdue.select("order_id", "customer_id", "order_date", "due_at").dropDuplicates(["order_id"])
+        store.write_side(OVERDUE, overdue, _epoch_tag(epoch_id))
+
+    _run(waiting, "append", report, checkpoint)
+    return store.read_side(OVERDUE, OVERDUE_SCHEMA)
+
+
+OVERDUE_ORDERS_SQL = r"""
+SELECT DISTINCT order_id, customer_id, order_date, order_date + INTERVAL 72 HOUR AS due_at
+FROM shop_orders o
+WHERE order_date + INTERVAL 72 HOUR < (SELECT MAX(order_date) FROM shop_orders)
+  AND COALESCE(lower(regexp_replace(status, '^\s+|\s+$', '', 'g')), '') NOT IN ('cancelled', 'returned')
+  AND NOT EXISTS (SELECT 1 FROM shop_shipments s
+                  WHERE s.order_id = o.order_id AND s.shipped_date <= o.order_date + INTERVAL 72 HOUR)
+"""

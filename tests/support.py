@@ -17,6 +17,7 @@ SHOP_FILES = (
     "shop_reviews",
     "shop_shipments",
     "shop_order_inbox",
+    "shop_price_history",
 )
 
 

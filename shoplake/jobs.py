@@ -32,7 +32,7 @@ from shoplake.operators import (
     sketches,
     trends,
 )
-from shoplake.plans import clean, generate, ingest, maintenance, privacy
+from shoplake.plans import clean, generate, ingest, maintenance, nightly, privacy
 from shoplake.schema import REPORT_AS_OF
 from shoplake.session import scratch_path
 from shoplake.sources import jdbc, layout
@@ -427,6 +427,11 @@ def ingest_order_batches(spark: SparkSession, root: str, as_of: datetime = REPOR
     return ingest.ingest_order_batches(_warehouse(spark, root, out, "ingest"), as_of)
 
 
+def nightly_shop_update(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
+                        out: str | None = None) -> DataFrame:
+    return nightly.nightly_shop_update(_warehouse(spark, root, out, "nightly"), as_of)
+
+
 def dedupe_shop_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return maintenance.dedupe_shop_rows(ShopStore(spark, root), out or scratch_path(spark, "dedupe"))
 

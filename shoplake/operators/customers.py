@@ -41,7 +41,11 @@ def customer_copies(t: Tables) -> DataFrame:
 
 def customer_spend(t: Tables) -> DataFrame:
     """``customer_id, customer_name, spend`` for customers with matched lines."""
-    spend = revenue_by(t, customer_id=F.col("customer_id"))
+    return named_spend(revenue_by(t, customer_id=F.col("customer_id")), t)
+
+
+def named_spend(spend: DataFrame, t: Tables) -> DataFrame:
+    """Customers' names and stored copies put to their ``revenue``."""
     return spend.join(customer_copies(t), "customer_id").select(
         "customer_id",
         customer_name().alias("customer_name"),

@@ -98,11 +98,15 @@ def screen_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     ).drop("_n", "_bad_qty", "_unknown", "_distinct", "_with_product", "_customer")
 
 
-def ingest_inbox(store: ShopStore, inbox: DataFrame, as_of: datetime, tag: str) -> DataFrame:
+def ingest_inbox(
+    store: ShopStore, inbox: DataFrame, as_of: datetime, tag: str, past_stray_lines: bool = False
+) -> DataFrame:
     """Ingest ``inbox`` rows into ``store`` under ``tag``; returns the accepted orders.
 
     Orders are numbered after the largest order_id stored now, whoever appended
-    it, ignoring any earlier attempt under the same tag.
+    it, ignoring any earlier attempt under the same tag.  With ``past_stray_lines``
+    the order ids on stored lines count too, so that no line left behind by an
+    unknown order joins a new one.
     """
     checkpoint_root(store.spark)
     exclude = (tag,)
@@ -115,6 +119,8 @@ def ingest_inbox(store: ShopStore, inbox: DataFrame, as_of: datetime, tag: str)
 
     accepted = screened.where(F.size("reasons") == 0)
     base = max_key(store.read("orders", exclude), "order_id").scalar()
+    if past_stray_lines:
+        base = F.greatest(base, max_key(store.read("order_items", exclude), "order_id").scalar())
     previous = F.coalesce(ledger.agg(F.max("order_id")).scalar(), F.lit(0))
     numbered = with_position(accepted, [F.asc("batch_id"), F.asc("line_no")], name="_r")
     keyed = (
@@ -153,7 +159,7 @@ def _tags(paths: list[str]) -> set[str]:
     return {p.rstrip("/").rsplit("/", 1)[-1] for p in paths}
 
 
-def unfinished_run(store: ShopStore) -> str | None:
+def unfinished_run(store: ShopStore, prefix: str = RUN_PREFIX) -> str | None:
     """The tag of an ingest run that wrote parts but never recorded its ledger.
 
     The ledger is written last, so it marks a run as complete.  A run that
@@ -165,7 +171,7 @@ def unfinished_run(store: ShopStore) -> str | None:
     written = _tags(store.parts("orders")) | _tags(store.parts("order_items"))
     written |= _tags(store.fs.children(store.side_root(LOG)))
     done = _tags(store.fs.children(store.side_root(LEDGER)))
-    pending = sorted(t for t in written - done if t.startswith(RUN_PREFIX))
+    pending = sorted(t for t in written - done if t.startswith(prefix))
     if len(pending) > 1:
         raise RuntimeError(f"several unfinished ingest runs: {pending}")
     return pending[0] if pending else None

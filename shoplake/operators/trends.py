@@ -70,7 +70,8 @@ def revenue_level_shifts(t: Tables, penalty: float = 5) -> DataFrame:
         starts = level_shifts(values, penalty)
         means = [part.mean() for part in np.split(values, starts)]
         return pd.DataFrame({
-            "category": category["category"].iloc[0], "shift_date": [days[i].date() for i in starts],
+            "category": category["category"].iloc[0],
+            "shift_date": pd.Series([days[i].date() for i in starts], dtype=object),
             "mean_before": means[:-1], "mean_after": means[1:],
         })
 

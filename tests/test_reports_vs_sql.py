@@ -7,7 +7,7 @@ DuckDB over the same Parquet files the Spark job reads.
 import pytest
 
 from shoplake import jobs
-from shoplake.operators import customers, products, sales, shipping
+from shoplake.operators import customers, journeys, pricing, products, sales, shipping
 from shoplake.sources import tables
 from tests.support import assert_same_rows, duckdb_rows
 
@@ -52,6 +52,8 @@ CASES = {
     "table_counts": (jobs.table_counts, tables.TABLE_COUNTS_SQL, True),
     "load_shop_tables": (jobs.load_shop_tables, tables.LOAD_SHOP_TABLES_SQL, False),
     "entity_ids": (jobs.entity_ids, tables.ENTITY_IDS_SQL, False),
+    "revenue_as_charged": (jobs.revenue_as_charged, pricing.REVENUE_AS_CHARGED_SQL, False),
+    "time_to_second_order": (jobs.time_to_second_order, journeys.TIME_TO_SECOND_ORDER_SQL, False),
     "order_info": (jobs.order_info, tables.ORDER_INFO_SQL, False),
 }
 

@@ -9,6 +9,7 @@ from shoplake.operators.sales import monthly_revenue
 from shoplake.plans import ingest
 from shoplake.sources.store import ShopStore, Tables
 from shoplake.streaming import jobs as streams
+from tests.fixtures import golden_rows, write_shop
 from tests.support import assert_same_rows, duckdb_rows
 
 AS_OF = datetime(2025, 1, 1)
@@ -82,3 +83,31 @@ def test_shipment_counts_survive_restart(spark, root, scratch):
     rest()
     got = streams.stream_shipment_counts(store, f"{scratch}/checkpoint").collect()
     assert_same_rows(got, duckdb_rows(root, streams.SHIPMENT_COUNTS_SQL))
+
+
+def test_overdue_orders_survive_restart(spark, root, scratch):
+    """Orders and shipments arrive by time, in three files each; the job stops after two."""
+    src = ShopStore(spark, root)
+    third = lambda c: F.when(F.col(c) < "2023-09-01", 1).when(F.col(c) < "2024-05-01", 2).otherwise(3)
+    times = {"orders": "order_date", "shipments": "shipped_date"}
+
+    def write(chunk):
+        for name, time in times.items():
+            rows = src.read(name).where(third(time) == chunk).coalesce(1)
+            rows.write.mode("append").parquet(f"{scratch}/shop/shop_{name}.parquet")
+
+    store = ShopStore(spark, f"{scratch}/shop", f"{scratch}/warehouse")
+    write(1)
+    write(2)
+    early = streams.stream_overdue_orders(store, f"{scratch}/checkpoint", max_files=1).collect()
+    write(3)
+    final = streams.stream_overdue_orders(store, f"{scratch}/checkpoint", max_files=1).collect()
+    assert 0 < len(early) < len(final)
+    assert_same_rows(final, duckdb_rows(root, streams.OVERDUE_ORDERS_SQL))
+
+
+def test_a_shop_that_ships_nothing_has_overdue_orders(spark, scratch):
+    root = write_shop(spark, f"{scratch}/shop", golden_rows())
+    store = ShopStore(spark, root, f"{scratch}/warehouse")
+    got = streams.stream_overdue_orders(store, f"{scratch}/checkpoint").collect()
+    assert sorted(r.order_id for r in got) == [101, 103]  # 102 was cancelled, 105 is the latest

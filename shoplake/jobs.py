@@ -258,6 +258,14 @@ def review_rating_trend(spark: SparkSession, root: str) -> DataFrame:
     return products.review_rating_trend(_tables(spark, root))
 
 
+def frequent_baskets(spark: SparkSession, root: str, min_share: float = 0.001) -> DataFrame:
+    return products.frequent_baskets(_tables(spark, root), min_share)
+
+
+def review_after_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return products.review_after_purchase(_tables(spark, root))
+
+
 def recommend_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return recommend.recommend_products(_tables(spark, root), k)
 

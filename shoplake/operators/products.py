@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import clean_text, month_start, share
+from shoplake.functions.columns import clean_text, days_between, month_start, share
 from shoplake.functions.ordering import top_k_per_group
+from shoplake.operators.sales import matched_lines
 from shoplake.schema import CATEGORY_BANDS, MONEY
+from shoplake.session import scratch_path
 
 Tables = Mapping[str, DataFrame]
 
@@ -430,3 +433,67 @@ def category_affinity(t: Tables) -> DataFrame:
         .select("category_a", "category_b", "n_a", "n_b", "n_both", "n_expected",
                 share("n_both", "n_expected").alias("lift"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Baskets and reviews
+
+
+def frequent_baskets(t: Tables, min_share: float = 0.001) -> DataFrame:
+    """Sets of two or more products that at least ``min_share`` of all baskets hold.
+
+    A basket is the different products on an order's lines.  Frequent sets of any
+    size are grown from trees of shared basket beginnings, one per product and
+    spread over the cluster, so no pairs of products are ever listed in full.
+    """
+    baskets = t["order_items"].groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    path = scratch_path(baskets.sparkSession, "baskets")
+    baskets.select("items").write.parquet(path)
+    baskets = baskets.sparkSession.read.parquet(path)
+    n = baskets.count()
+    if not n:
+        return baskets.sparkSession.createDataFrame([], "products array<bigint>, n_orders bigint, share double")
+    found = FPGrowth(itemsCol="items", minSupport=min_share).fit(baskets).freqItemsets
+    return found.where(F.size("items") > 1).select(
+        F.array_sort("items").alias("products"), F.col("freq").alias("n_orders"),
+        (F.col("freq") / F.lit(n)).alias("share"),
+    )
+
+
+def review_after_purchase(t: Tables) -> DataFrame:
+    """Dated reviews with the reviewer's latest order of the product up to that time.
+
+    Reviews and purchases of a customer and product are sorted into one history and
+    the last order is carried along, so a reseller's thousands of orders are passed
+    once and never paired with reviews.  ``order_id`` and ``days_since_order`` are
+    NULL where the product hadn't been bought yet.
+    """
+    who = ["customer_id", "product_id"]
+    bought = matched_lines(t).where(F.col("order_date").isNotNull()).select(
+        *who, F.col("order_date").alias("at"), F.struct("order_date", "order_id").alias("order")).distinct()
+    reviews = t["reviews"].where(F.col("review_date").isNotNull()).select(
+        *who, F.col("review_date").alias("at"), F.struct("review_id", "rating").alias("review"))
+    history = bought.unionByName(reviews, allowMissingColumns=True)
+    # At the same time an order comes before a review, and the higher order id last.
+    until = Window.partitionBy(*who).orderBy("at", F.col("review").isNotNull(), "order.order_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (
+        history.withColumn("order", F.last("order", ignorenulls=True).over(until))
+        .where(F.col("review").isNotNull())
+        .select(
+            "review.review_id", *who, "review.rating", "order.order_id",
+            days_between("order.order_date", "at").alias("days_since_order"),
+        )
+    )
+
+
+REVIEW_AFTER_PURCHASE_SQL = """
+SELECT r.review_id, r.customer_id, r.product_id, any_value(r.rating) AS rating,
+       MAX(struct_pack(d := o.order_date, i := o.order_id)).i AS order_id,
+       epoch_us(any_value(r.review_date) - MAX(o.order_date)) / 86400e6 AS days_since_order
+FROM shop_reviews r LEFT JOIN (
+  SELECT o.order_id, o.order_date, o.customer_id, oi.product_id
+  FROM shop_orders o JOIN shop_order_items oi ON oi.order_id = o.order_id
+) o ON o.customer_id = r.customer_id AND o.product_id = r.product_id AND o.order_date <= r.review_date
+WHERE r.review_date IS NOT NULL GROUP BY 1, 2, 3
+"""

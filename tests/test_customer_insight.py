@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake import jobs
-from shoplake.operators import accounts, journeys, pricing, recommend, trends
+from shoplake.operators import accounts, journeys, pricing, products, recommend, trends
 from shoplake.schema import PRICE_HISTORY
 from shoplake.sources.store import ShopStore, shop_tables
 from tests.fixtures import d, frames, golden_rows, ts, write_shop
@@ -136,6 +136,20 @@ def test_expected_orders_without_history(spark):
     assert [tuple(r) for r in got] == [(7, 2, 0.5)]
 
 
+def test_frequent_baskets_match_all_product_sets(spark):
+    draw = random.Random(9)
+    items = [(order, draw.choice([1, 1, 2, 3, 4, 5, 6]), 1) for order in range(200) for _ in range(5)]
+    baskets = {}
+    for order, product, _ in items:
+        baskets.setdefault(order, set()).add(product)
+    sets = [c for size in range(2, 7) for c in combinations(range(1, 7), size)]
+    n = {c: sum(set(c) <= own for own in baskets.values()) for c in sets}
+    t = frames(spark, {"order_items": items})
+    got = {tuple(r.products): r.n_orders for r in products.frequent_baskets(t, 0.05).collect()}
+    assert got == {c: k for c, k in n.items() if k >= 10} and max(map(len, got)) > 2
+    assert products.frequent_baskets({"order_items": t["order_items"].limit(0)}).collect() == []
+
+
 # -- accounts -----------------------------------------------------------------
 
 

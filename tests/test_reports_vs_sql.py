@@ -49,6 +49,7 @@ CASES = {
     "carrier_on_time_rate": (jobs.carrier_on_time_rate, shipping.CARRIER_ON_TIME_RATE_SQL, False),
     "basket_size_distribution": (jobs.basket_size_distribution, products.BASKET_SIZE_DISTRIBUTION_SQL, True),
     "review_rating_trend": (jobs.review_rating_trend, products.REVIEW_RATING_TREND_SQL, False),
+    "review_after_purchase": (jobs.review_after_purchase, products.REVIEW_AFTER_PURCHASE_SQL, False),
     "table_counts": (jobs.table_counts, tables.TABLE_COUNTS_SQL, True),
     "load_shop_tables": (jobs.load_shop_tables, tables.LOAD_SHOP_TABLES_SQL, False),
     "entity_ids": (jobs.entity_ids, tables.ENTITY_IDS_SQL, False),

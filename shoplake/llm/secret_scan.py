@@ -26,13 +26,15 @@ BASE = {
     "hex": ("[0-9a-f]{24,}+", 0, 24),
 }
 _KEY_LABEL = "(?:[A-Z0-9]+ ){0,4}PRIVATE KEY(?: BLOCK)?"
-#: Shapes of service tokens, signed web tokens and private keys.
+#: Shapes of service tokens, signed web tokens and private keys.  Tokens start a word
+#: and hold a digit or capital after their prefix, unlike "task-specific-fine-tuning".
 LOOSE = {
     "service": (
-        r"(?:gh[oprsu]_|github_pat_|xox[abprs]-|sk_live_|sk-|AIza|glpat-|npm_)[A-Za-z0-9_-]{16,}+",
+        r"(?<![A-Za-z0-9])(?:gh[oprsu]_|github_pat_|xox[abprs]-|sk_live_|sk-|AIza|glpat-|npm_)"
+        r"(?=[a-z_-]*+[A-Z0-9])[A-Za-z0-9_-]{16,}+",
         0, 20,
     ),
-    "signed": (r"eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 30),
+    "signed": (r"(?<![A-Za-z0-9])eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 30),
     # The body ends at the next five dashes, so an unfinished block isn't searched to the text's end.
     "private": (
         rf"-----BEGIN {_KEY_LABEL}-----[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}-----", 0, 60,
@@ -111,42 +113,45 @@ def _joined(spans: Column) -> Column:
 
 def scan_secrets(
     documents: DataFrame, key: str = "doc_id", column: str = "text",
-    owner: str = "source", most_owners: int = 2,
+    owner: str = "source", repository: str | None = None, most_owners: int = 2,
 ) -> DataFrame:
     """One row per row of ``documents`` with the secrets in its text.
 
     Returns the key; ``n_assign``, ``n_access`` and ``n_hex``; ``base_sha256``
     over the spans of these kinds; ``spans``, which adds live-looking service
-    and signed tokens and private key blocks; ``n_live``, how many of all spans look live; and
-    ``loose_values``, the tokens beyond the base kinds.  A span is
+    and signed tokens and private key blocks; ``n_live``, how many of all spans look live;
+    ``n_repositories`` and ``n_owners`` that hold the most widely copied of its values;
+    and ``loose_values``, the tokens beyond the base kinds.  A span is
     ``kind:start:end`` in characters, by start and then kind, comma-joined.
 
-    A candidate looks live if at most ``most_owners`` owners hold it.  Null owners
-    aren't counted.  A null text counts as empty.  Repeated rows get equal results,
+    A candidate looks live if at most ``most_owners`` owners hold it, in however many
+    repositories.  Without a ``repository`` column each row is one.  Null owners and
+    repositories aren't counted.  A null text counts as empty.  Repeated rows get equal results,
     and other columns are ignored.
     """
     texts = documents.select(
         F.col(key).alias("k"), F.coalesce(column, F.lit("")).alias("t"),
         F.col(owner).cast("string").alias("owner"),
+        F.col(repository or key).cast("string").alias("repository"),
     ).withColumn("h", F.xxhash64("t"))
     # Few texts are suspect.  What they hold is found once and read several times.
     path = scratch_path(documents.sparkSession, "secret_candidates")
     texts.where(_suspect(F.col("t"))).select(
-        "k", "h", "owner",
+        "k", "h", "owner", "repository",
         _find(F.col("t"), BASE, 0).alias("base"), _find(F.col("t"), LOOSE, len(BASE)).alias("loose"),
     ).write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
 
-    held = found.select("k", "h", "owner", F.explode(F.concat("base", "loose")).alias("s"))
-    # Distinct pairs first: a value on a third of all rows is a few rows per task.
-    live = (
-        held.select("s.hash", "owner").distinct()
-        .groupBy("hash").agg(F.count("owner").alias("owners"))
-        .where(F.col("owners") <= most_owners).select("hash")
-    )
+    held = found.select("k", "h", "owner", "repository", F.explode(F.concat("base", "loose")).alias("s"))
+    # Partly counted before the shuffle: a value on a third of all rows is a few rows per task.
+    holders = held.groupBy("s.hash").agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     live_spans = (
-        held.select("k", "h", "s", "s.hash").join(live, "hash", "left_semi")
-        .groupBy("k", "h").agg(F.collect_set("s").alias("live"))
+        held.select("k", "h", "s", "s.hash").join(holders, "hash")
+        .groupBy("k", "h").agg(
+            F.collect_set(F.when(F.col("owners") <= most_owners, F.col("s"))).alias("live"),
+            F.max("owners").alias("n_owners"), F.max("repositories").alias("n_repositories"),
+        )
         .withColumnsRenamed({"k": "_k", "h": "_h"})
     )
     same_text = F.col("k").eqNullSafe(F.col("_k")) & (F.col("h") == F.col("_h"))
@@ -160,7 +165,7 @@ def scan_secrets(
         .select(
             F.col("k").alias("_k"), F.col("h").alias("_h"), "base",
             F.array_sort(F.concat("base", "more")).alias("all"),
-            F.size(F.coalesce("live", none)).alias("n_live"),
+            F.size(F.coalesce("live", none)).alias("n_live"), "n_repositories", "n_owners",
             F.transform("more", lambda s: s["value"]).alias("values"),
         )
     )
@@ -170,7 +175,7 @@ def scan_secrets(
         *(F.size(F.filter(base, _is(kind))).cast("long").alias(f"n_{kind}") for kind in BASE),
         F.sha2(_joined(base), 256).alias("base_sha256"),
         _joined(F.coalesce("all", none)).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_live", "n_repositories", "n_owners")),
         F.coalesce("values", F.array().cast("array<string>")).alias("loose_values"),
         F.col("h").alias("text_hash"),
     )
@@ -186,20 +191,25 @@ def mask_secrets(documents: DataFrame, key: str = "doc_id", column: str = "text"
     All rows and columns stay; texts without secrets are unchanged.  ``how`` is
     passed to :func:`scan_secrets`.
     """
+    taken = {c.lower() for c in documents.columns}
+    own_key, own_hash, values = (
+        next(n for n in (f"_{name}{i or ''}" for i in range(len(taken) + 1)) if n not in taken)
+        for name in ("key", "hash", "values")
+    )
     found = (
         scan_secrets(documents, key, column, **how).where("spans != ''")
-        .select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash"),
-                F.col("loose_values").alias("_values"))
-        .dropDuplicates(["_key", "_hash"])
+        .select(F.col(key).alias(own_key), F.col("text_hash").alias(own_hash),
+                F.col("loose_values").alias(values))
+        .dropDuplicates([own_key, own_hash])
     )
     text = F.col(column)
     # Key blocks go first, while no other pattern has changed a part of them.
-    keys = F.filter("_values", lambda value: F.startswith(value, F.lit("-----BEGIN")))
+    keys = F.filter(values, lambda value: F.startswith(value, F.lit("-----BEGIN")))
     masked = F.aggregate(keys, text, lambda t, value: F.replace(t, value, F.lit(MASK)))
     masked = F.regexp_replace(masked, F.lit(_ASSIGN_LONG), F.lit(f"$1{MASK}"))
     masked = F.regexp_replace(masked, "AKIA[A-Z0-9]{16,}+|[0-9a-f]{24,}+", MASK)
-    masked = F.aggregate("_values", masked, lambda t, value: F.replace(t, value, F.lit(MASK)))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))
+    masked = F.aggregate(values, masked, lambda t, value: F.replace(t, value, F.lit(MASK)))
+    same = F.col(key).eqNullSafe(F.col(own_key)) & (F.xxhash64(text) == F.col(own_hash))
     return documents.join(found, same, "left").withColumn(
-        column, F.when(F.col("_hash").isNull(), text).otherwise(masked)
+        column, F.when(F.col(own_hash).isNull(), text).otherwise(masked)
     ).select(*documents.columns)

@@ -98,10 +98,11 @@ def pack_documents(
         for batch in batches:
             for row, data, offsets in text.blocks(batch.column(1)):
                 starts, ends, hashes, bounds = tokenizer.words(data, offsets)
-                words = cache(data, starts, ends, hashes)
+                found, ranges = cache(data, starts, ends, hashes)
+                found, ranges = found.astype("<u4").tobytes(), (4 * ranges[bounds]).tolist()
                 out: list[tuple] = []
                 for i in range(len(offsets) - 1):
-                    document = b"".join(words[bounds[i] : bounds[i + 1]]) + end
+                    document = found[ranges[i] : ranges[i + 1]] + end
                     for n, at in enumerate(range(0, len(document), 4 * size)):
                         piece = document[at : at + 4 * size]
                         length = len(piece) // 4

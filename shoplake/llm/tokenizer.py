@@ -127,17 +127,67 @@ class WordCache:
         return [known[k] for k in keys]
 
 
+class TokenCache:
+    """Token ids of words, by the word's hash, in one flat array.
+
+    Each distinct word of a block is looked up once, and the ids of all its words
+    are then gathered together.
+    """
+
+    def __init__(self, encode):
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self._index: dict[int, int] = {}
+        self._ids = np.zeros(1 << 16, np.uint32)
+        self._ends = np.zeros(1 << 14, np.int64)  # word i has the ids from ends[i] to ends[i + 1]
+
+    def __call__(self, data, starts, ends, hashes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and where each word's begin and end."""
+        if len(self._index) > CACHED_WORDS:
+            self._forget()
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = ordered[1:] != ordered[:-1]
+        keys = ordered[new].tolist()
+        known = self._index
+        at = np.fromiter((known.get(k, -1) for k in keys), np.int64, len(keys))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            some = order[new][missing]
+            at[missing] = len(known) + np.arange(len(missing))
+            self._add(self._encode(strings(data, starts[some], ends[some])))
+            known.update(zip((keys[i] for i in missing.tolist()), at[missing].tolist(), strict=True))
+        word = np.empty(len(hashes), np.int64)
+        word[order] = at[np.cumsum(new) - 1]
+        lo, hi = self._ends[word], self._ends[word + 1]
+        return self._ids[text.ranges(lo, hi)[0]], np.concatenate([[0], np.cumsum(hi - lo)])
+
+    def _add(self, found: list[list[int]]) -> None:
+        n = len(self._index)
+        ends = self._ends[n] + np.cumsum([len(ids) for ids in found])
+        self._ends = _room(self._ends, n + len(found) + 1)
+        self._ids = _room(self._ids, int(ends[-1]))
+        self._ids[self._ends[n] : ends[-1]] = [i for ids in found for i in ids]
+        self._ends[n + 1 : n + len(found) + 1] = ends
+
+
+def _room(values: np.ndarray, n: int) -> np.ndarray:
+    """``values`` with room for ``n`` of them at least."""
+    return values if len(values) >= n else np.resize(values, max(n, 3 * len(values) // 2))
+
+
 @lru_cache(maxsize=1)
-def word_ids(definition: str) -> tuple[WordTokenizer, WordCache]:
+def word_ids(definition: str) -> tuple[WordTokenizer, TokenCache]:
     """A tokenizer and a cache of token ids that a worker keeps from task to task."""
     tokenizer = WordTokenizer(definition)
-    return tokenizer, WordCache(
-        lambda words: [np.array(ids, "<u4").tobytes() for ids in tokenizer.encode(words)]
-    )
+    return tokenizer, TokenCache(tokenizer.encode)
 
 
 @lru_cache(maxsize=1)
 def word_lengths(definition: str) -> tuple[WordTokenizer, WordCache]:
-    """Like :func:`word_ids`, with the number of tokens instead of their ids."""
+    """Like :func:`word_ids`, with the number of tokens of each word instead of their ids."""
     tokenizer = WordTokenizer(definition)
     return tokenizer, WordCache(lambda words: [len(ids) for ids in tokenizer.encode(words)])

@@ -18,7 +18,6 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
 from functools import lru_cache
 from itertools import groupby
 
@@ -41,8 +40,8 @@ _TOKEN = re.compile(
     |<[!?/][^>]*+(?:>|\Z)""",
     re.S | re.I | re.X,
 )
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s"'>]++)))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt"
@@ -55,7 +54,7 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
-MAIN = re.compile(r"^(article|main)\b|\.(.* )?(main-content|article-body|post-content|entry-content|role=main)\b")
+MAIN = re.compile(r"^(article|main)\b|\.(.* )?(?:id=)?(main-content|article-body|post-content|entry-content|role=main)\b")
 _ASIDE_NAME = (
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
     r"|cookies?|disqus|footer|gdpr|hidden|menu|modal|nav|navbar|navigation|newsletter|notices?"
@@ -75,6 +74,11 @@ _ASIDE_TAG = re.compile(
 )
 #: Whole names of elements beside the article, as class, id or role.
 _ASIDE_CLASS = re.compile(rf"[. ](?:{_ANY}[_-]+)*{_ASIDE_NAME}(?:[_-]+{_ANY})*(?=$| )")
+#: The same as ids.  Inside an article ids name its parts, so there only readers' comments count.
+_ASIDE_ID = re.compile(rf"[. ]id=(?:{_ANY}[_-]+)*{_ASIDE_NAME}(?:[_-]+{_ANY})*(?=$| )")
+_READERS = r"(?:comments?|disqus|replies|respond)"
+_COMMENTS = re.compile(rf"[. ](?:{_PLAIN}[_-]+)*{_READERS}(?:[_-]+(?:{_PLAIN}|{_READERS}|thread))*(?=$| )")
+_COMMENTS_ID = re.compile(rf"^(?!h[1-6]\b|p\b).*[. ]id={_READERS}(?:[_-]+(?:{_PLAIN}|thread))*(?=$| )")
 _SITE_HEADER = re.compile(r"^header\b|[. _-](masthead|site-header|role=banner)(?=$|[ _-])")
 _UNSEEN = re.compile(r"[. ]hidden(?=$| )")
 
@@ -93,12 +97,14 @@ def _key(tag: str, attributes: str) -> str:
     """The tag with its telling names; names with digits differ from page to page."""
     words = set()
     if "=" in attributes or "hidden" in attributes:
-        for name, *values in _NAMES.findall(attributes):
-            for word in "".join(values).lower().split():
-                if not any(c.isdigit() for c in word):
-                    words.add(f"role={word}" if name.lower() == "role" and word == "main" else word)
-        if _HIDDEN.search(attributes):
-            words.add("hidden")
+        for name, *values in _ATTRIBUTE.findall(attributes):
+            name = name.lower()
+            if name == "hidden" or (name == "style" and _NO_DISPLAY.search("".join(values))):
+                words.add("hidden")
+            elif name in ("class", "id", "role"):
+                for word in "".join(values).lower().split():
+                    if not any(c.isdigit() for c in word):
+                        words.add(f"{name}={word}" if name == "id" or word == "main" else word)
     return f"{tag}.{' '.join(sorted(words))}" if words else tag
 
 
@@ -107,6 +113,8 @@ def parse(page: str) -> Element:
     root = Element("", "")
     stack, text, links, in_link = [root], [], 0, False
     too_deep: Counter[str] = Counter()  # open elements that count as part of the deepest one
+    left_out: Counter[str] = Counter()  # open elements in one so deep that stands beside the article
+    beside = ""  # the tag of that one
 
     def flush() -> None:
         nonlocal links
@@ -119,7 +127,7 @@ def parse(page: str) -> Element:
 
     def add(piece: str) -> None:
         nonlocal links
-        if piece:
+        if piece and not left_out:
             text.append(piece)
             links += len(piece) if in_link else 0
 
@@ -133,6 +141,18 @@ def parse(page: str) -> Element:
                 flush()
             continue
         ending = bool(m["end"] or m["end2"])
+        if left_out:
+            if not ending:
+                left_out[tag] += tag not in EMPTY
+                continue
+            if left_out[tag]:
+                left_out[tag] -= 1
+                if not left_out[beside]:
+                    left_out.clear()
+                continue
+            if not too_deep[tag] and all(e.tag != tag for e in stack):
+                continue
+            left_out.clear()  # an outer element ends, and so does this one
         key = tag if ending else _key(tag, m["more"] or m["more2"] or "")
         if tag == "a":
             in_link = not ending
@@ -149,7 +169,8 @@ def parse(page: str) -> Element:
                     too_deep.clear()
                     break
         elif tag not in EMPTY and len(stack) >= DEEPEST:
-            too_deep[tag] += 1
+            beside = tag
+            (left_out if _is_aside(key) else too_deep)[tag] += 1
         elif tag not in EMPTY:
             if stack[-1].tag == "p" or stack[-1].tag in CLOSES.get(tag, ()):
                 stack.pop()
@@ -175,8 +196,8 @@ class Slot:
     pages: int = 1
     optional: bool = False
     group: int = 0  # so many slots from here on repeat together
-    chars: int = 0
-    links: int = 0
+    texts: int = 0
+    linked: int = 0  # texts that are links for the most part
     constant: int | None = None  # hash of a text that has always been the same
     contents: tuple[int, ...] = ()  # up to ENOUGH different contents of pages that have this text
     children: list[Slot] = field(default_factory=list)
@@ -205,7 +226,7 @@ def describe(element: Element, content: int | None = None) -> Slot:
             slots.append(describe(child, content))
         else:
             text, links = child
-            slots.append(Slot(TEXT, chars=len(text), links=min(links, len(text)),
+            slots.append(Slot(TEXT, texts=1, linked=int(2 * links > len(text)),
                               constant=zlib.crc32(text.encode("utf-8", "replace")),
                               contents=(content,)))
     return Slot(element.key, children=fold(slots))
@@ -234,7 +255,7 @@ def join(a: Slot, b: Slot, same_page: bool = False) -> Slot:
     )
     return Slot(
         a.key, pages,
-        a.optional or b.optional, max(a.group, b.group), a.chars + b.chars, a.links + b.links,
+        a.optional or b.optional, max(a.group, b.group), a.texts + b.texts, a.linked + b.linked,
         a.constant if a.constant == b.constant else None,
         tuple(sorted({*a.contents, *b.contents})[:ENOUGH]), children,
     )
@@ -263,28 +284,37 @@ def group_rare(slots: list[Slot], pages: int) -> list[Slot]:
 
 
 def matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
-    """Places of equal keys in two lists, in order."""
-    if max(len(a), len(b)) <= MANY_CHILDREN:
-        blocks = SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks()
-        return [(i + n, k + n) for i, k, size in blocks for n in range(size)]
-    # Long lists are matched from both ends, and between these each key with the next equal one
-    # nearby, so that the time grows with their length only.
+    """Places of equal keys in two lists, as many as can be matched in order.
+
+    A row of the table of common lengths is one whole number: bit k is 0 where the
+    length grows at b's key k.  So a row takes a few operations, however long b is.
+    """
     shorter = min(len(a), len(b))
     start = next((i for i in range(shorter) if a[i] != b[i]), shorter)
     end = next((i for i in range(shorter - start) if a[-1 - i] != b[-1 - i]), shorter - start)
-    out = [(i, i) for i in range(start)]
-    i, k = start, start
-    while i < len(a) - end and k < len(b) - end:
-        # The nearest pair of equal keys, counted in slots passed over on both sides.
-        step = next((
-            (x, n - x) for n in range(2 * LONGEST_GROUP + 10) for x in range(n + 1)
-            if i + x < len(a) - end and k + n - x < len(b) - end and a[i + x] == b[k + n - x]
-        ), None)
-        if step:
-            i, k = i + step[0], k + step[1]
-            out.append((i, k))
-        i, k = i + 1, k + 1
-    return out + [(len(a) - n, len(b) - n) for n in range(end, 0, -1)]
+    own_a, own_b = a[start : len(a) - end], b[start : len(b) - end]
+    places: dict[str, int] = {}
+    for k, key in enumerate(own_b):
+        places[key] = places.get(key, 0) | 1 << k
+    full = (1 << len(own_b)) - 1
+    rows = [full]
+    for key in own_a:
+        same = rows[-1] & places.get(key, 0)
+        rows.append(((rows[-1] + same) | (rows[-1] - same)) & full)
+    found = []
+    i, k = len(own_a), len(own_b)
+    while i and k:
+        if rows[i] >> (k - 1) & 1:
+            k -= 1
+        elif own_a[i - 1] == own_b[k - 1]:
+            i, k = i - 1, k - 1
+            found.append((start + i, start + k))
+        else:
+            i -= 1
+    return [
+        *((n, n) for n in range(start)), *reversed(found),
+        *((len(a) - n, len(b) - n) for n in range(end, 0, -1)),
+    ]
 
 
 def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
@@ -319,7 +349,7 @@ def expression(slot: Slot) -> str:
 
 def dump(slot: Slot) -> str:
     def plain(s: Slot) -> list:
-        return [s.key, s.pages, int(s.optional), s.group, s.chars, s.links, s.constant,
+        return [s.key, s.pages, int(s.optional), s.group, s.texts, s.linked, s.constant,
                 s.contents, [plain(c) for c in s.children]]
 
     return json.dumps(plain(slot), separators=(",", ":"))
@@ -342,6 +372,11 @@ def _is_aside(key: str) -> bool:
     return bool(_ASIDE_TAG.search(key) or _ASIDE_CLASS.search(key))
 
 
+@lru_cache(10_000)
+def _is_comments(key: str) -> bool:
+    return bool(_COMMENTS.search(key) or _COMMENTS_ID.search(key))
+
+
 def _is_skipped(element: Element, in_main: bool, in_article: bool, open_asides: bool) -> bool:
     """Whether an element stands beside the article, with all it holds."""
     key = element.key
@@ -350,10 +385,14 @@ def _is_skipped(element: Element, in_main: bool, in_article: bool, open_asides:
     if element.tag in ("html", "body", "main") or element.marked == "main":
         return False  # class names of these tell the page's layout
     if element.tag == "article" and not in_article:
-        return bool(_UNSEEN.search(key))
+        return bool(_UNSEEN.search(key)) or _is_comments(key)
+    if _is_comments(key):
+        return True
     if element.marked and open_asides:
         return False
-    return _is_aside(key) or (not in_main and bool(_SITE_HEADER.search(key)))
+    if in_main:
+        return _is_aside(key)
+    return _is_aside(key) or bool(_ASIDE_ID.search(key) or _SITE_HEADER.search(key))
 
 
 @dataclass(slots=True)
@@ -363,8 +402,26 @@ class Found:
     main: list[str] = field(default_factory=list)
     template: list[str] = field(default_factory=list)
     other: list[str] = field(default_factory=list)
+    headings: list[str] = field(default_factory=list)  # repeated ones, until it is known what follows
     open_asides: bool = False  # whether to look for the article in elements named like asides
 
+    def add(self, text: str, repeated: bool, heading: bool) -> None:
+        """Take a text of the marked article.
+
+        A heading that the site repeats belongs to what follows it: "Ingredients"
+        stays with the recipe's own list, "Read more" goes with the links below.
+        """
+        if repeated and heading:
+            self.headings.append(text)
+            return
+        to = self.template if repeated else self.main
+        to += [*self.headings, text]
+        self.headings.clear()
+
+    def end_article(self) -> None:
+        self.template += self.headings
+        self.headings.clear()
+
 
 class Extractor:
     """Reads the main text of a site's pages through its wrapper."""
@@ -400,13 +457,14 @@ class Extractor:
             if is_text:
                 if in_main:
                     repeated = own is not None and self._is_repeated(own, element.tag)
-                    (found.template if repeated else found.main).append(child[0])
+                    found.add(child[0], repeated, element.tag in HEADINGS)
                 elif own is None or not self._is_template(own):
                     found.other.append(child[0])
             elif not _is_skipped(child, in_main, in_article, found.open_asides):
-                self._read(
-                    child, own, in_main or _is_main(key), in_article or child.tag == "article", found
-                )
+                inside = in_main or _is_main(key)
+                self._read(child, own, inside, in_article or child.tag == "article", found)
+                if inside and not in_main:
+                    found.end_article()
 
     def _places(self, slot: Slot | None) -> dict[str, tuple[list[int], list[Slot]]]:
         """For each key, where the slot has children of it, also in groups, and these."""
@@ -424,7 +482,7 @@ class Extractor:
     @staticmethod
     def _is_template(slot: Slot) -> bool:
         """Whether a slot outside a marked article holds links or the site's own words."""
-        return 2 * slot.links > slot.chars or (slot.pages >= 3 and slot.constant is not None)
+        return 2 * slot.linked > slot.texts or (slot.pages >= 3 and slot.constant is not None)
 
     @staticmethod
     def _is_repeated(slot: Slot, tag: str) -> bool:
@@ -433,5 +491,5 @@ class Extractor:
         Titles are often links to their own page, so links alone don't make a
         heading part of the template.
         """
-        linked = 2 * slot.links > slot.chars and tag not in HEADINGS
+        linked = 2 * slot.linked > slot.texts and tag not in HEADINGS
         return len(slot.contents) >= ENOUGH and (slot.constant is not None or linked)

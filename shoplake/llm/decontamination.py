@@ -77,10 +77,30 @@ def prepare(items: list[tuple[object, str | None]], window: int) -> tuple[np.nda
     return vocabulary, searches
 
 
+def _new_runs(hits: np.ndarray, keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which of the hits, in text order, belong to the first of their document's equal runs.
+
+    A run is a stretch of hits at every word.  Where a document repeats one, it
+    meets the same items at the same length again.
+    """
+    if not len(hits):
+        return np.zeros(0, bool)
+    document = np.searchsorted(bounds, hits, "right")
+    new = np.ones(len(hits), bool)
+    new[1:] = (np.diff(hits) != 1) | (np.diff(document) != 0)
+    first, run = np.flatnonzero(new), np.cumsum(new) - 1
+    place = (np.arange(len(hits)) - first[run]).astype(np.uint64)
+    content = np.add.reduceat(text.mix(text.mix(keys.astype(np.uint64)) + place), first)
+    about = np.stack([document[first].astype(np.uint64), content], axis=1)
+    chosen = np.zeros(len(first), bool)
+    chosen[np.unique(about, axis=0, return_index=True)[1]] = True
+    return chosen[run]
+
+
 def search_shard(
     numbers: np.ndarray, bounds: np.ndarray, searches: list[Searches]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which words are hit, and all (position, benchmark place, item, length) matches."""
+    """Which words are hit, and the (position, benchmark place, item, length) of different matches."""
     marks = np.zeros(len(numbers) + 1, np.int64)
     unknown = np.concatenate([[0], np.cumsum(numbers == 0)])
     found = [np.zeros((0, 4), np.int64)]
@@ -95,6 +115,9 @@ def search_shard(
         hits = at[rank]
         np.add.at(marks, hits, 1)
         np.add.at(marks, hits + s.length, -1)
+        order = np.argsort(hits)
+        order = order[_new_runs(hits[order], key[order], bounds)]
+        hits, key = hits[order], key[order]
         place, of = text.ranges(s.first[key], s.first[key + 1])
         found.append(np.stack(
             [hits[of], s.places[place], s.items[place], np.full(len(of), s.length)], axis=1

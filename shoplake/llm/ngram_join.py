@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.groups import linked_groups
 from shoplake.llm import text
-from shoplake.llm.components import components
 from shoplake.session import scratch_path
 
 #: Counters for how many documents hold an n-gram, shared by n-grams of one hash.
@@ -228,12 +228,19 @@ def _groups(documents: DataFrame, size: int, percent: int, key: str, column: str
     summary = summary.where("counts IS NULL").drop("counts")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies are the same set, so a task signs them once
         for batch in batches:
             for _, data, offsets in text.blocks(batch.column(0)):
                 values, bounds = ngram_sets(data, offsets, size)
-                keys, owner = signatures(values, bounds, common, percent)
-                own = fingerprints(values, bounds)[owner]
-                yield pa.record_batch([pa.array(keys), pa.array(own)], names=["s", "f"])
+                own, first = np.unique(fingerprints(values, bounds), return_index=True)
+                new = np.array([f not in seen for f in own.tolist()], bool)
+                own, first = own[new], first[new]
+                seen.update(own.tolist())
+                at, _ = text.ranges(bounds[first], bounds[first + 1])
+                values, sizes = values[at], bounds[first + 1] - bounds[first]
+                keys, owner = signatures(
+                    values, np.concatenate([[0], np.cumsum(sizes)]), common, percent)
+                yield pa.record_batch([pa.array(keys), pa.array(own[owner])], names=["s", "f"])
 
     # A key's rows are never paired: each is tied to the least set that has the key.
     signed = rows.select("t").mapInArrow(sign, "s long, f long")
@@ -241,11 +248,11 @@ def _groups(documents: DataFrame, size: int, percent: int, key: str, column: str
     path = scratch_path(spark, "ngram_candidates")
     tied.where("f != least").select(F.col("f").alias("a"), F.col("least").alias("b")).distinct() \
         .write.parquet(path)
-    families = components(spark.read.parquet(path))
+    families = linked_groups(spark.read.parquet(path)).withColumnRenamed("group", "root")
     similar = _similar_sets(rows, families, summary, size, percent)
     path = scratch_path(spark, "ngram_links")
     similar.write.parquet(path)
-    groups = components(spark.read.parquet(path))
+    groups = linked_groups(spark.read.parquet(path)).withColumnRenamed("group", "root")
 
     return summary.join(groups, F.col("f") == F.col("node"), "left").select(
         "k", "h", "n", F.coalesce("root", "f").alias("g"))
@@ -265,7 +272,8 @@ def _similar_sets(
         yield pa.record_batch([pa.array([bits.tobytes()])], names=["bits"])
 
     # A filter of fixed size tells tasks which texts can matter.
-    wanted = families.select("node").coalesce(16).mapInArrow(mark, "bits binary").rdd.treeAggregate(
+    parallel = spark.sparkContext.defaultParallelism
+    wanted = families.select("node").coalesce(parallel).mapInArrow(mark, "bits binary").rdd.treeAggregate(
         np.zeros(FILTER_BITS // 8, np.uint8),
         lambda a, r: a | np.frombuffer(bytes(r[0]), np.uint8), np.bitwise_or,
     )

@@ -25,7 +25,6 @@ from shoplake.llm import (
     token_counts,
     wrappers,
 )
-from shoplake.llm.components import components
 from shoplake.llm.tokenizer import WordTokenizer, default_tokenizer, read_definition
 
 DOCUMENTS = "doc_id long, text string, source string, n int, k string"
@@ -137,11 +136,18 @@ def test_repeated_keys_are_judged_by_each_text(spark):
         (str(k), t or "") for k, t, _ in rows if t != passage)
 
 
-def test_chains_and_stars_are_single_components(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
-    got = components(spark.createDataFrame(edges, "a long, b long")).collect()
-    assert {(r.node, r.root) for r in got} == {
-        *((i, 0) for i in range(41)), *((i, 100) for i in range(100, 130))}
+def test_blocks_of_a_family_find_what_all_pairs_find(spark, monkeypatch):
+    base = words_of(60, 7)
+    rows = []
+    for i in range(60):  # a long chain of texts, each a few words from the one before
+        base = [*base]
+        base[i] = f"new{i}"
+        rows.append((i, " ".join(base), "s"))
+    rows += [(100 + i, " ".join(words_of(60, i)), "s") for i in range(5)] + rows[:3]
+    want = sorted(map(tuple, ngram_join.near_duplicates(frame(spark, rows)).collect()))
+    assert len({r[2] for r in want if r[0] < 100}) == 1
+    monkeypatch.setattr(ngram_join, "FAMILY_BLOCK", 400)
+    assert sorted(map(tuple, ngram_join.near_duplicates(frame(spark, rows)).collect())) == want
 
 
 def test_benchmark_passages_match_brute_force(spark):
@@ -173,6 +179,20 @@ def test_benchmark_passages_match_brute_force(spark):
     assert left.columns == ["doc_id", "text", "source", "n", "k"]
 
 
+def test_repeated_passages_make_rows_in_proportion_to_them():
+    sentence = words_of(15, 3)
+    items = [(str(i), " ".join([f"a{i}", *sentence, f"b{i}"])) for i in range(400)]
+    vocabulary, searches = decontamination.prepare(items, 13)
+    data = np.frombuffer(" x ".join([" ".join(sentence)] * 400).encode(), np.uint8)
+    starts, ends, bounds = text.word_spans(data, np.array([0, len(data)]), text.ALPHANUMERIC)
+    words = text.span_hashes(data, starts, ends)
+    numbers = np.searchsorted(vocabulary, words) + 1
+    numbers[vocabulary[np.minimum(numbers, len(vocabulary)) - 1] != words] = 0
+    hit, found = decontamination.search_shard(numbers, bounds, searches)
+    assert hit.sum() == 6000 and len(found) == 3 * 400  # 3 windows in 400 items, once
+    assert max(decontamination.longest_matches(found)[1]) == 15
+
+
 def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
     items = spark.createDataFrame([(i, " ".join(words_of(20, i))) for i in range(8)], "item_id int, text string")
     rows = [(i, " ".join(words_of(20, i) + words_of(20, i + 1)), "s") for i in range(7)]

@@ -128,10 +128,10 @@ class WordCache:
 
 
 class TokenCache:
-    """Token ids of words, by the word's hash, in one flat array.
+    """Token ids of words, by the word's hash, in flat sorted arrays.
 
     Each distinct word of a block is looked up once, and the ids of all its words
-    are then gathered together.
+    are then gathered together.  A remembered word takes about 30 bytes.
     """
 
     def __init__(self, encode):
@@ -139,34 +139,39 @@ class TokenCache:
         self._forget()
 
     def _forget(self) -> None:
-        self._index: dict[int, int] = {}
+        self._hashes = np.zeros(0, np.uint64)
+        self._words = np.zeros(0, np.int32)  # each hash's word
         self._ids = np.zeros(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 14, np.int64)  # word i has the ids from ends[i] to ends[i + 1]
 
     def __call__(self, data, starts, ends, hashes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after another, and where each word's begin and end."""
-        if len(self._index) > CACHED_WORDS:
+        if len(self._hashes) > CACHED_WORDS:
             self._forget()
         order = np.argsort(hashes)
         ordered = hashes[order]
         new = np.ones(len(hashes), bool)
         new[1:] = ordered[1:] != ordered[:-1]
-        keys = ordered[new].tolist()
-        known = self._index
-        at = np.fromiter((known.get(k, -1) for k in keys), np.int64, len(keys))
-        missing = np.flatnonzero(at < 0)
+        distinct = ordered[new]
+        place = np.searchsorted(self._hashes, distinct)
+        words = np.full(len(distinct), -1, np.int32)
+        inside = place < len(self._hashes)
+        found = np.flatnonzero(inside)[self._hashes[place[inside]] == distinct[inside]]
+        words[found] = self._words[place[found]]
+        missing = np.flatnonzero(words < 0)
         if len(missing):
             some = order[new][missing]
-            at[missing] = len(known) + np.arange(len(missing))
             self._add(self._encode(strings(data, starts[some], ends[some])))
-            known.update(zip((keys[i] for i in missing.tolist()), at[missing].tolist(), strict=True))
-        word = np.empty(len(hashes), np.int64)
-        word[order] = at[np.cumsum(new) - 1]
+            words[missing] = len(self._hashes) + np.arange(len(missing))
+            self._words = np.insert(self._words, place[missing], words[missing])
+            self._hashes = np.insert(self._hashes, place[missing], distinct[missing])
+        word = np.empty(len(hashes), np.int32)
+        word[order] = words[np.cumsum(new) - 1]
         lo, hi = self._ends[word], self._ends[word + 1]
         return self._ids[text.ranges(lo, hi)[0]], np.concatenate([[0], np.cumsum(hi - lo)])
 
     def _add(self, found: list[list[int]]) -> None:
-        n = len(self._index)
+        n = len(self._hashes)
         ends = self._ends[n] + np.cumsum([len(ids) for ids in found])
         self._ends = _room(self._ends, n + len(found) + 1)
         self._ids = _room(self._ids, int(ends[-1]))

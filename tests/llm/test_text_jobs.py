@@ -310,6 +310,19 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert nearest_neighbours.nearest_neighbours(df.limit(0)).count() == 0
 
 
+def test_trees_with_small_leaves_reach_nine_tenths_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "LEAF", 100)
+    vectors = np.random.default_rng(5).normal(size=(2000, 12)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = nearest_neighbours.nearest_neighbours(df, every=50, k=10).collect()
+    hits = 0
+    for q in range(0, 2000, 50):
+        scores = vectors.astype(float) @ vectors[q].astype(float)
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & {r.vec_id for r in got if r.query_id == q})
+    assert len(got) == 400 and hits >= 360
+
+
 def test_pages_without_marked_article(spark):
     page = "<body><div class=top>My site</div><ul><li><a href=/>Home</a><li><a>News</a></ul>" \
            "<div id=c{0}><h2>T{0}</h2><p>Text <b>{0}</b>x &amp; more<br>line</p></div>" \

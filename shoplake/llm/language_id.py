@@ -32,7 +32,7 @@ def _buckets(languages: int) -> int:
 
 
 def _ngrams(data, offsets, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for n, (hashes, bounds) in zip(SIZES, text.ngram_hashes(data, offsets, SIZES), strict=True):
+    for n, hashes, bounds in text.ngram_hashes(data, offsets, SIZES):
         yield ((hashes >> np.uint64(8 * n)) & np.uint64(buckets - 1)).astype(np.int64), bounds
 
 
@@ -53,7 +53,7 @@ def train(labelled: DataFrame, label: str = "lang", column: str = "text") -> Mod
         counts: dict[int, np.ndarray] = {}
         for batch in batches:
             of_row = pc.index_in(batch.column(0), index).to_numpy()
-            for row, data, offsets in text.blocks(batch.column(1), split=True):
+            for row, data, offsets in text.blocks(batch.column(1)):
                 here = of_row[row : row + len(offsets) - 1]
                 for used, bounds in _ngrams(data, offsets, buckets):
                     of_gram = np.repeat(here, np.diff(bounds))
@@ -101,7 +101,8 @@ def identify(
 
     ``score`` is the probability of the predicted language, from 0 to 1.  A null
     text, one without any letter, or a model without languages gives ``und``
-    with score 0.  Equally likely languages resolve to the first by name.
+    with score 0.  Equally likely languages resolve to the first by name.  Repeated
+    rows get equal results, other columns are ignored, and no rows give no rows.
     """
     spark = documents.sparkSession
     languages, ngrams, prior = model
@@ -111,7 +112,7 @@ def identify(
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             odds = np.tile(prior, (batch.num_rows, 1))
-            for row, data, offsets in text.blocks(batch.column(1), split=True):
+            for row, data, offsets in text.blocks(batch.column(1)):
                 at = slice(row, row + len(offsets) - 1)
                 for used, bounds in _ngrams(data, offsets, buckets):
                     for k in range(len(languages)):

@@ -36,7 +36,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
     again[1:] = words[1:] == words[:-1]
     again[bounds[:-1][bounds[:-1] < len(words)]] = False
     yield np.where(again, REPEATED, _bucket(words, 1)), bounds
-    for n, (hashes, ranges) in zip(SIZES, text.ngram_hashes(data, offsets, SIZES), strict=True):
+    for n, hashes, ranges in text.ngram_hashes(data, offsets, SIZES):
         yield _bucket(hashes, n), ranges
 
 
@@ -50,7 +50,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, buckets, shares = [], [], []
         for i in range(batch.num_rows):
             bag = np.zeros(BUCKETS, np.int64)
-            for _, data, offsets in text.blocks(batch.column(1).slice(i, 1), split=True):
+            for _, data, offsets in text.blocks(batch.column(1).slice(i, 1)):
                 for used, _ in features(data, offsets):
                     bag += np.bincount(used, minlength=BUCKETS)
             used = np.flatnonzero(bag)
@@ -126,7 +126,8 @@ def score(
     """The rows of ``documents`` with their probability of good quality as ``name``.
 
     Returns the columns in ``keep`` (all, if not given); one already called
-    ``name`` is replaced.  A null or empty text scores by the model's bias alone.
+    ``name`` is replaced.  A null or empty text scores by the model's bias alone,
+    repeated rows score alike, and no rows give no rows.
     """
     weights, bias = model[:-1], float(model[-1])
     keep = [c for c in (documents.columns if keep is None else keep) if c != name]
@@ -134,7 +135,7 @@ def score(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, n = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
-            for row, data, offsets in text.blocks(batch.column(column), split=True):
+            for row, data, offsets in text.blocks(batch.column(column)):
                 at = slice(row, row + len(offsets) - 1)
                 for buckets, bounds in features(data, offsets):
                     total[at] += text.row_sums(weights[buckets], bounds)

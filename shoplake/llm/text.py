@@ -76,12 +76,11 @@ class SpanHasher:
 
 
 def blocks(
-    texts: pa.Array, limit: int = BLOCK_BYTES, split: bool = False
+    texts: pa.Array, limit: int = BLOCK_BYTES
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, bytes, offsets)`` for runs of rows of about ``limit`` bytes.
 
-    A null is an empty text.  A longer row comes alone and whole, or, with
-    ``split``, in several blocks that start at a character each.  Afterwards
+    A null is an empty text, and a longer row comes alone and whole.  Afterwards
     memory that Arrow no longer uses goes back to the system, for workers live on.
     """
     if not len(texts):
@@ -94,15 +93,7 @@ def blocks(
     while lo < len(texts):
         hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + limit, "right")) - 1)
         start, end = int(bounds[lo]), int(bounds[hi])
-        if split and end - start > limit:
-            while start < end:
-                cut = min(start + limit, end)
-                while cut < end and data[cut] & 0xC0 == 0x80:
-                    cut += 1
-                yield lo, data[start:cut], np.array([0, cut - start])
-                start = cut
-        else:
-            yield lo, data[start:end], bounds[lo : hi + 1] - start
+        yield lo, data[start:end], bounds[lo : hi + 1] - start
         lo = hi
     del texts, offsets, data, bounds
     pa.default_memory_pool().release_unused()
@@ -137,18 +128,24 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def ngram_hashes(
-    data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, hashes of all character n-grams and each document's range in them."""
-    hasher = SpanHasher(data)
-    first = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    bounds = np.searchsorted(first, offsets)
-    chars = np.diff(bounds)
-    room = np.repeat(bounds[1:], chars) - np.arange(len(first) - 1)
-    for n in sizes:
-        at = np.flatnonzero(room >= n)
-        counts = np.maximum(chars - n + 1, 0)
-        yield hasher(first[at], first[at + n]), np.concatenate([[0], np.cumsum(counts)])
+    data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...], limit: int = BLOCK_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(size, hashes of character n-grams, each document's range in them).
+
+    More than ``limit`` bytes come in pieces.  An n-gram belongs to the piece it
+    begins in, so that together they hold each one once.
+    """
+    longest = 4 * max(sizes)
+    for lo in range(0, len(data), limit):
+        piece = data[lo : lo + limit + longest]
+        hasher = SpanHasher(piece)
+        first = np.append(np.flatnonzero((piece & 0xC0) != 0x80), len(piece))
+        bounds = np.searchsorted(first, np.clip(offsets - lo, 0, len(piece)))
+        room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(first) - 1)
+        room[np.searchsorted(first, limit) :] = 0
+        for n in sizes:
+            at = np.flatnonzero(room >= n)
+            yield n, hasher(first[at], first[at + n]), np.searchsorted(at, bounds)
 
 
 def ranges(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +156,8 @@ def ranges(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learning_fold(key: Column, folds: int) -> Column:
-    """A row's fold from 0 to ``folds`` - 1, by the CRC-32 of its key as text."""
-    return F.crc32(key.cast("string")) % folds
+    """A row's fold from 0 to ``folds`` - 1, by the CRC-32 of its key as text (null: empty)."""
+    return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

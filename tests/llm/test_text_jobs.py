@@ -379,12 +379,41 @@ def test_deeply_nested_pages_keep_what_follows():
     assert wrappers.Extractor(wrappers.describe(wrappers.parse(page)))(page) == "a b"
 
 
-def test_long_texts_come_in_blocks():
+def test_long_texts_come_whole():
     texts = pa.array(["é" * 3000, None, "ab cd", ""])
-    whole = list(text.blocks(texts, 1000))
-    assert [row for row, _, _ in whole] == [0, 1]
-    parts = [bytes(d).decode() for row, d, _ in text.blocks(texts, 1001, split=True) if row == 0]
-    assert "".join(parts) == "é" * 3000 and len(parts) == 6
+    assert [(row, len(data)) for row, data, _ in text.blocks(texts, 1000)] == [(0, 6000), (1, 5)]
+
+
+@pytest.mark.parametrize("limit", [21, 64, 1000])
+def test_pieces_of_a_text_hold_each_ngram_once(limit):
+    draw = random.Random(limit)
+    texts = ["".join(draw.choices("aé日😀 b", k=n)) for n in (300, 0, 2, 1500, 5)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    got = {}
+    for n, hashes, bounds in text.ngram_hashes(data, offsets, (2, 5), limit):
+        for i in range(len(texts)):
+            got.setdefault((n, i), []).extend(hashes[bounds[i] : bounds[i + 1]].tolist())
+    for (n, i), hashes in got.items():
+        grams = [t.encode() for t in (texts[i][at : at + n] for at in range(len(texts[i]) - n + 1))]
+        own = [text.SpanHasher(np.frombuffer(g, np.uint8))(np.array([0]), np.array([len(g)]))[0] for g in grams]
+        assert hashes == own
+
+
+def test_very_long_and_repeated_texts_score_like_short_ones(spark):
+    # Made-up labels: texts of one word list are good, those of the other are poor.
+    kinds = {1: "haus baum und der ", 0: "buy!! win!! $$$ ### "}
+    rows = [(i, kinds[i % 2] * 10, "de" if i % 2 else "xx") for i in range(60)]
+    rows += [(100 + i, kinds[i] * 90_000, None) for i in (0, 1)] + [rows[1], (None, kinds[1], None)]
+    docs = frame(spark, rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    quality = quality_classifier.score(docs, quality_classifier.train(docs, labels), keep=["doc_id"])
+    languages = language_id.identify(docs, language_id.train(docs, label="source"))
+    good, german = quality.collect(), languages.collect()
+    assert len(good) == len(german) == len(rows)
+    assert all((r.quality_score >= 0.5) == (r.doc_id is None or r.doc_id % 2 == 1) for r in good)
+    assert all((r.lang_pred == "de") == (r.doc_id is None or r.doc_id % 2 == 1) for r in german)
+    assert len({r.quality_score for r in good if r.doc_id == 1}) == 1
 
 
 @pytest.mark.parametrize("operator", [
@@ -392,6 +421,9 @@ def test_long_texts_come_in_blocks():
     lambda d: packing.pack_documents(d, default_tokenizer()),
     ngram_join.near_duplicates, license_scan.scan_licenses, secret_scan.scan_secrets,
     secret_scan.mask_secrets, ngram_join.keep_one,
+    lambda d: quality_classifier.score(d, quality_classifier.train(d, d.selectExpr("doc_id", "n quality"))),
+    lambda d: language_id.identify(d, language_id.train(d, label="source")),
+    lambda d: decontamination.remove_contaminated(d, d.selectExpr("k item_id", "text")),
 ])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(frame(spark, [])).count() == 0

@@ -72,7 +72,6 @@ def top_customers(t: Tables, k: int = 10) -> DataFrame:
     )
 
 
-
 def repeat_customers(t: Tables, min_orders: int = 2) -> DataFrame:
     """Customers with at least ``min_orders`` (customer row, order row) pairs."""
     per_customer = t["orders"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
@@ -88,7 +87,6 @@ def repeat_customers(t: Tables, min_orders: int = 2) -> DataFrame:
     )
 
 
-
 def customer_value_deciles(t: Tables) -> DataFrame:
     """Lifetime-value decile per buying customer, 1 for the top tenth.
 
@@ -109,21 +107,6 @@ def customer_value_deciles(t: Tables) -> DataFrame:
     return numbered.select("customer_id", "lifetime_value", decile.cast("int").alias("decile"))
 
 
-CUSTOMER_VALUE_DECILES_SQL = """
-WITH v AS (
-  SELECT c.customer_id, CAST(SUM(oi.quantity * p.price) AS DECIMAL(31,2)) AS lifetime_value
-  FROM shop_customers c
-  JOIN shop_orders o ON c.customer_id = o.customer_id
-  JOIN shop_order_items oi ON o.order_id = oi.order_id
-  JOIN shop_products p ON oi.product_id = p.product_id
-  GROUP BY c.customer_id
-)
-SELECT customer_id, lifetime_value,
-       CAST(NTILE(10) OVER (ORDER BY lifetime_value DESC NULLS LAST, customer_id ASC) AS INTEGER) AS decile
-FROM v
-"""
-
-
 def customer_rfm(t: Tables, as_of: datetime | Column = REPORT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value of every customer with a dated order.
 

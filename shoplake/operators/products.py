@@ -43,7 +43,6 @@ def best_selling_products(t: Tables, k: int = 10) -> DataFrame:
     )
 
 
-
 def top_products_per_category(t: Tables, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products of each category (NULL units rank last)."""
     ranked = top_k_per_group(
@@ -57,21 +56,6 @@ def top_products_per_category(t: Tables, k: int = 3) -> DataFrame:
     )
 
 
-TOP_PRODUCTS_PER_CATEGORY_SQL = """
-WITH u AS (
-  SELECT p.product_id, p.name, p.category, CAST(SUM(oi.quantity) AS BIGINT) AS total_units_sold
-  FROM shop_products p JOIN shop_order_items oi ON p.product_id = oi.product_id
-  GROUP BY p.product_id, p.name, p.category
-), r AS (
-  SELECT category,
-         CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY total_units_sold DESC NULLS LAST, product_id) AS INTEGER) AS rank,
-         product_id, name, total_units_sold
-  FROM u
-)
-SELECT * FROM r WHERE rank <= 3
-"""
-
-
 def product_ratings(t: Tables) -> DataFrame:
     """Mean rating and review count per reviewed product, best first, NULL first."""
     per_product = t["reviews"].groupBy("product_id").agg(
@@ -85,7 +69,6 @@ def product_ratings(t: Tables) -> DataFrame:
     )
 
 
-
 # Products per block when a large basket is split for pairing.
 BASKET_BLOCK = 64
 

@@ -113,7 +113,10 @@ def ingest_inbox(
     ledger = store.read_side(LEDGER, LEDGER_SCHEMA, exclude)
     collapsed = collapse_redeliveries(inbox)
     keys = ["batch_id", "line_no"]
-    fresh = collapsed.join(ledger.select(*keys), keys, "left_anti")
+    # Parts of the ledger that hold none of these batches are skipped by their statistics.
+    first, last = inbox.agg(F.min("batch_id"), F.max("batch_id")).first()
+    known = ledger.where(F.col("batch_id").between(first, last)).select(*keys)
+    fresh = collapsed.join(known, keys, "left_anti")
     screened = screen_orders(fresh, store.read("customers"), store.read("products"))
     screened = screened.checkpoint(eager=True)
 

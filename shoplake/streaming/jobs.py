@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 
 from shoplake.functions.columns import clean_text, month_start
 from shoplake.plans import ingest
-from shoplake.operators.sales import REVENUE, priced
+from shoplake.operators.sales import REVENUE, priced, units_by
 from shoplake.sources.store import ShopStore
 
 
@@ -71,21 +71,30 @@ def _latest(store: ShopStore, kind: str) -> DataFrame | None:
 def stream_monthly_revenue(store: ShopStore, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Monthly revenue kept up to date while order lines stream in.
 
-    Lines are joined to the stored orders in every micro-batch.  The query's
-    state holds the units per month and product, so a bestseller meets the
-    prices as one row per month.  Each micro-batch publishes the complete,
-    updated month totals as a new tagged version.  Returns the latest one.
+    The checkpoint folder also keeps the units sold per month and product.  A
+    micro-batch adds its own to those left by the one before, so a bestseller
+    meets the prices as one row per month.  Of the stored orders it reads the range
+    of ids that its lines name: new lines belong to recent orders, and a file holds
+    neighbouring ids.  Each micro-batch publishes the complete, updated month totals
+    as a new tagged version.  Returns the latest one.
     """
-    orders = store.read("orders").select("order_id", month_start("order_date").alias("month"))
-    lines = table_stream(store, "order_items", max_files).join(orders, "order_id")
-    units = lines.groupBy("month", "product_id").agg(F.sum("quantity").alias("units"))
+    sums = f"{checkpoint}/units_sold"
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        amounts = priced(batch, {"products": store.read("products")})
+        tag = _epoch_tag(epoch_id)
+        first, last = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = store.read("orders").where(F.col("order_id").between(first, last))
+        units = units_by({"orders": orders, "order_items": batch}, month=month_start("order_date"))
+        earlier = [path for path in store.fs.children(sums) if path.rsplit("/", 1)[-1] < tag]
+        if earlier:
+            units = units.unionByName(store.spark.read.parquet(earlier[-1]))
+            units = units.groupBy("month", "product_id").agg(F.sum("units").alias("units"))
+        units.write.mode("overwrite").parquet(f"{sums}/{tag}")
+        amounts = priced(store.spark.read.parquet(f"{sums}/{tag}"), {"products": store.read("products")})
         totals = amounts.groupBy("month").agg(F.sum("amount").cast(REVENUE).alias("total_revenue"))
-        store.write_side("monthly_revenue", totals, _epoch_tag(epoch_id))
+        store.write_side("monthly_revenue", totals, tag)
 
-    _run(units, "complete", publish, checkpoint)
+    _run(table_stream(store, "order_items", max_files), "append", publish, checkpoint)
     latest = _latest(store, "monthly_revenue")
     if latest is None:
         latest = store.spark.createDataFrame([], "month timestamp_ntz, total_revenue decimal(31,2)")

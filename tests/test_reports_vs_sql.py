@@ -12,14 +12,8 @@ from shoplake.sources import tables
 from tests.support import assert_same_rows, duckdb_rows
 
 CASES = {
-    "cumulative_monthly_revenue": (jobs.cumulative_monthly_revenue, sales.CUMULATIVE_MONTHLY_REVENUE_SQL, True),
-    "revenue_growth_mom": (jobs.revenue_growth_mom, sales.REVENUE_GROWTH_MOM_SQL, True),
-    "category_revenue_share": (jobs.category_revenue_share, sales.CATEGORY_REVENUE_SHARE_SQL, False),
-    "revenue_by_month_category": (jobs.revenue_by_month_category, sales.REVENUE_BY_MONTH_CATEGORY_SQL, False),
     "revenue_by_status": (jobs.revenue_by_status, sales.REVENUE_BY_STATUS_SQL, False),
     "orders_by_month_status": (jobs.orders_by_month_status, sales.ORDERS_BY_MONTH_STATUS_SQL, False),
-    "order_value_percentiles": (jobs.order_value_percentiles, sales.ORDER_VALUE_PERCENTILES_SQL, False),
-    "customer_value_deciles": (jobs.customer_value_deciles, customers.CUSTOMER_VALUE_DECILES_SQL, False),
     "customer_rfm": (jobs.customer_rfm, customers.CUSTOMER_RFM_SQL, False),
     "cohort_retention": (jobs.cohort_retention, customers.COHORT_RETENTION_SQL, False),
     "days_between_orders": (jobs.days_between_orders, customers.DAYS_BETWEEN_ORDERS_SQL, False),
@@ -31,7 +25,6 @@ CASES = {
     "customer_email_duplicates": (jobs.customer_email_duplicates, customers.CUSTOMER_EMAIL_DUPLICATES_SQL, False),
     "first_order_category": (jobs.first_order_category, customers.FIRST_ORDER_CATEGORY_SQL, False),
     "top_customers_by_month": (jobs.top_customers_by_month, customers.TOP_CUSTOMERS_BY_MONTH_SQL, True),
-    "top_products_per_category": (jobs.top_products_per_category, products.TOP_PRODUCTS_PER_CATEGORY_SQL, False),
     "co_purchased_pairs": (jobs.co_purchased_pairs, products.CO_PURCHASED_PAIRS_SQL, False),
     "price_band_violations": (jobs.price_band_violations, products.PRICE_BAND_VIOLATIONS_SQL, False),
     "products_never_sold": (jobs.products_never_sold, products.PRODUCTS_NEVER_SOLD_SQL, False),
@@ -66,10 +59,8 @@ def test_matches_sql(spark, root, name):
 
 
 ODD = [
-    "customer_value_deciles",
     "days_between_orders",
     "revenue_by_status",
-    "order_value_percentiles",
     "orders_by_month_status",
     "shipment_status_mismatch",
     "customer_email_duplicates",

@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -41,6 +42,9 @@ def read_definition(path: str) -> str:
         definition = f.read()
     if not json.loads(definition)["model"].get("end_of_word_suffix"):
         raise ValueError(f"{path}: only tokenizers that mark word ends are supported")
+    normalizer = Tokenizer.from_str(definition).normalizer
+    if normalizer is None or normalizer.normalize_str(ascii_uppercase) != ascii_lowercase:
+        raise ValueError(f"{path}: only tokenizers that ignore letter case are supported")
     return definition
 
 

@@ -1,5 +1,6 @@
 """Operators on documents, against brute force on small rows made up for the tests."""
 
+import json
 import os
 import random
 import re
@@ -427,3 +428,11 @@ def test_very_long_and_repeated_texts_score_like_short_ones(spark):
 ])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(frame(spark, [])).count() == 0
+
+
+def test_tokenizers_that_tell_letter_case_apart_are_refused(tmp_path):
+    definition = read_definition(default_tokenizer())
+    path = tmp_path / "cased.json"
+    path.write_text(json.dumps(json.loads(definition) | {"normalizer": None}), encoding="utf-8")
+    with pytest.raises(ValueError, match="letter case"):
+        read_definition(str(path))

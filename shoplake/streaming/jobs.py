@@ -13,9 +13,10 @@ present when started and stop, which is how a scheduled incremental job runs;
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
@@ -229,47 +230,81 @@ OVERDUE_SCHEMA = "order_id bigint, customer_id bigint, order_date timestamp_ntz,
 CALLED_OFF = ("cancelled", "returned")
 
 
-def _event_time(c: str) -> Column:
-    """A zoneless time as an instant in UTC, which watermarks need."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)))
+#: Side tables of the job's state: orders not judged yet, the shipments' times, and how
+#: far both streams have come.
+WAITING, SHIPPED, PROGRESS = "overdue_waiting", "overdue_shipped", "overdue_progress"
+WAITING_SCHEMA = f"{OVERDUE_SCHEMA}, status string"
+SHIPPED_SCHEMA = "order_id bigint, shipped_date timestamp_ntz"
+PROGRESS_SCHEMA = "ordered timestamp_ntz, shipped timestamp_ntz"
 
 
-def stream_overdue_orders(store: ShopStore, checkpoint: str, days: int = 3, max_files: int | None = None) -> DataFrame:
-    """Orders that weren't shipped within ``days`` days, reported once each.
+def _last_part(store: ShopStore, kind: str, schema: str, before: str) -> DataFrame:
+    """The latest part of a side table tagged earlier than ``before``."""
+    parts = [p for p in store.fs.children(store.side_root(kind)) if p.rsplit("/", 1)[-1] < before]
+    return store.spark.read.schema(schema).parquet(parts[-1]) if parts else store.spark.createDataFrame([], schema)
+
 
-    Orders and shipments stream in by time, and an outer join holds every order
-    until the streams have passed its due time or it is shipped.  New orders also
-    move the shipments' clock, so that a shop which ships nothing at all is
-    reported too; both streams must therefore be read up to about the same time.
-    The join's state keeps the orders still waiting, and the times of all shipments,
-    since a stored shipment may be dated long before its order.  Returns every
-    order reported so far.
+def _report_overdue(store: ShopStore, due: DataFrame, tag: str) -> None:
+    """Write those of the ``due`` orders that weren't shipped in time nor reported before.
+
+    Of the stored shipments and reports only the range of ids that ``due`` spans is
+    read: orders due together are neighbours, and so are the rows of a file.
     """
-    def arrivals() -> DataFrame:
-        return table_stream(store, "orders", max_files).where(F.col("order_date").isNotNull())
-
-    due = F.col("order_date") + F.make_dt_interval(days=F.lit(days))
-    orders = arrivals().select(
-        *(F.col(c) for c in ("order_id", "customer_id", "order_date", "status")),
-        due.alias("due_at"), _event_time("order_date").alias("ordered_at"),
-    ).withWatermark("ordered_at", "1 second")
-    ticks = arrivals().select((-1 - F.col("order_id")).alias("shipped_id"), _event_time("order_date").alias("shipped_at"))
-    shipments = (
-        table_stream(store, "shipments", max_files).where(F.col("shipped_date").isNotNull())
-        .select(F.col("order_id").alias("shipped_id"), _event_time("shipped_date").alias("shipped_at"))
-        .unionByName(ticks).withWatermark("shipped_at", "1 second")
+    first, last = due.agg(F.min("order_id"), F.max("order_id")).first()
+    near = F.col("order_id").between(first, last)
+    shipped = store.read_side(SHIPPED, SHIPPED_SCHEMA).where(near)
+    shipped = shipped.groupBy("order_id").agg(F.min("shipped_date").alias("shipped_date"))
+    reported = store.read_side(OVERDUE, OVERDUE_SCHEMA, exclude=(tag,)).where(near).select("order_id")
+    overdue = (
+        due.where(~F.coalesce(clean_text("status").isin(*CALLED_OFF), F.lit(False)))
+        .dropDuplicates(["order_id"]).join(shipped, "order_id", "left")
+        .where(F.coalesce(F.col("shipped_date") > F.col("due_at"), F.lit(True)))
+        .join(reported, "order_id", "left_anti")
     )
-    in_time = F.col("shipped_at") <= F.col("ordered_at") + F.expr(f"INTERVAL {int(days) * 24} HOURS")
-    waiting = orders.join(shipments, (F.col("order_id") == F.col("shipped_id")) & in_time, "left_outer")
+    store.write_side(OVERDUE, overdue.select("order_id", "customer_id", "order_date", "due_at"), tag)
 
-    def report(batch: DataFrame, epoch_id: int) -> None:
-        # Statuses are judged here: dropped before the join, orders wouldn't move the clock.
-        overdue = batch.where(
-            F.col("shipped_id").isNull() & ~F.coalesce(clean_text("status").isin(*CALLED_OFF), F.lit(False)))
-        overdue = overdue.select("order_id", "customer_id", "order_date", "due_at").dropDuplicates(["order_id"])
-        store.write_side(OVERDUE, overdue, _epoch_tag(epoch_id))
 
-    _run(waiting, "append", report, checkpoint)
+def stream_overdue_orders(store: ShopStore, checkpoint: str, days: int = 3, max_files: int | None = None) -> DataFrame:
+    """Orders that weren't shipped within ``days`` days, reported once each.
+
+    Orders and shipments stream in by time.  A micro-batch judges the orders that
+    were due before the time which both streams have passed; the others wait for a
+    later one.  When everything present has been read, orders due before the latest
+    order are judged too, so that a shop which ships nothing at all is reported.
+    Kept beside the tables are the orders still waiting, and the times of all
+    shipments, since a stored shipment may be dated long before its order.  Returns
+    every order reported so far.
+    """
+    due_at = (F.col("order_date") + F.make_dt_interval(days=F.lit(days))).alias("due_at")
+    none = F.lit(None)
+    orders = table_stream(store, "orders", max_files).where(F.col("order_date").isNotNull()).select(
+        "order_id", "customer_id", "order_date", due_at, "status", none.cast("timestamp_ntz").alias("shipped_date"))
+    shipments = table_stream(store, "shipments", max_files).where(F.col("shipped_date").isNotNull()).select(
+        "order_id", none.cast("bigint").alias("customer_id"), none.cast("timestamp_ntz").alias("order_date"),
+        none.cast("timestamp_ntz").alias("due_at"), none.cast("string").alias("status"), "shipped_date")
+
+    def judge(batch: DataFrame, epoch_id: int) -> None:
+        tag = _epoch_tag(epoch_id)
+        shipped = batch.where(F.col("shipped_date").isNotNull())
+        store.write_side(SHIPPED, shipped.select("order_id", "shipped_date"), tag)
+        before = _last_part(store, PROGRESS, PROGRESS_SCHEMA, tag)
+        now = batch.select(F.col("order_date").alias("ordered"), F.col("shipped_date").alias("shipped"))
+        ordered, shipped = before.unionByName(now).agg(F.max("ordered"), F.max("shipped")).first()
+        store.write_side(PROGRESS, store.spark.createDataFrame([(ordered, shipped)], PROGRESS_SCHEMA), tag)
+
+        waiting = batch.where(F.col("order_date").isNotNull()).drop("shipped_date").unionByName(
+            _last_part(store, WAITING, WAITING_SCHEMA, tag))
+        passed = F.lit(min(ordered, shipped).isoformat() if ordered and shipped else None).cast("timestamp_ntz")
+        is_due = F.coalesce(F.col("due_at") < passed, F.lit(False))
+        _report_overdue(store, waiting.where(is_due), tag)
+        store.write_side(WAITING, waiting.where(~is_due), tag)
+
+    _run(orders.unionByName(shipments), "append", judge, checkpoint)
+    end = _epoch_tag(10**12 - 1)
+    ordered = _last_part(store, PROGRESS, PROGRESS_SCHEMA, end).agg(F.max("ordered")).scalar()
+    late = _last_part(store, WAITING, WAITING_SCHEMA, end).where(F.col("due_at") < ordered)
+    if not late.isEmpty():
+        _report_overdue(store, late, f"end-{uuid.uuid4().hex[:12]}")
     return store.read_side(OVERDUE, OVERDUE_SCHEMA)
 
 

@@ -111,3 +111,17 @@ def test_a_shop_that_ships_nothing_has_overdue_orders(spark, scratch):
     store = ShopStore(spark, root, f"{scratch}/warehouse")
     got = streams.stream_overdue_orders(store, f"{scratch}/checkpoint").collect()
     assert sorted(r.order_id for r in got) == [101, 103]  # 102 was cancelled, 105 is the latest
+
+
+def test_shipments_read_later_than_their_orders_count(spark, scratch):
+    """Three orders in one file, their shipments in three: nobody is reported too early."""
+    orders = [(i, 1, datetime(2024, 1, i), "shipped") for i in (1, 2, 3)] + [(9, 1, datetime(2024, 2, 1), None)]
+    root = write_shop(spark, f"{scratch}/shop", {**golden_rows(), "orders": orders, "shipments": []})
+    ships = [(n, i, datetime(2024, 1, i + late), None, "Post", "shipped") for n, i, late in ((1, 1, 1), (2, 3, 3), (3, 2, 9))]
+    store = ShopStore(spark, root, f"{scratch}/warehouse")
+    for ship in ships:
+        rows = spark.createDataFrame([ship], store.table("shipments").schema)
+        rows.coalesce(1).write.mode("append").parquet(store.source_path("shipments"))
+    for _ in range(2):
+        got = streams.stream_overdue_orders(store, f"{scratch}/checkpoint", max_files=1).collect()
+        assert [r.order_id for r in got] == [2]

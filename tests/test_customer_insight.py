@@ -3,10 +3,12 @@
 import hashlib
 import hmac
 import random
+import tracemalloc
 from datetime import datetime, timedelta
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,9 +73,46 @@ def test_recommendations_without_orders_or_products_left(spark):
         (c, n, 10 * n) for c in (1, 2, 3, 4) for n in (1, 2)]
 
 
+@pytest.mark.parametrize("weight", [0.0, 1.0, 30.0])
+def test_best_products_of_a_large_catalog_take_little_memory(weight):
+    """The search gives what scoring every product gives, but never holds all scores."""
+    draw = np.random.default_rng(3)
+    n, k, sold = 60_000, 10, np.sort(draw.integers(1, 5000, 60_000))[::-1]
+    ids = np.arange(n, dtype=np.int64) * 3
+    factors = draw.normal(0, 0.05, (n, recommend.FACTORS)).astype(np.float32)
+    catalog = recommend.Catalog(ids, np.log(sold / sold.sum()), factors, np.zeros(recommend.FACTORS, np.float32))
+    customers = draw.normal(0, 0.05, (40, recommend.FACTORS)).astype(np.float32)
+    bought = [ids[: 20 * i : 2].tolist() for i in range(39)] + [ids[5:].tolist()]  # the last lacks five
+    tracemalloc.start()
+    row, product, score = catalog.best(customers, pa.array(bought), weight, k)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * n * 8  # one score of every customer and product
+    for i, had in enumerate(bought):
+        scores = catalog.popularity + weight * (customers[i] @ factors.T)
+        scores[np.isin(ids, had)] = -np.inf
+        expected = [j for j in np.lexsort((ids, -scores))[:k] if np.isfinite(scores[j])]
+        np.testing.assert_allclose(score[row == i], scores[expected], rtol=1e-5)
+        if not weight:
+            assert product[row == i].tolist() == ids[expected].tolist()
+
+
 # -- purchase sequences and expected orders -----------------------------------
 
 
+@pytest.mark.parametrize("rows_at_a_time", [1, 2, 3, 100])
+def test_followers_are_counted_across_batches(rows_at_a_time):
+    """Customers whose purchases run over several batches count once."""
+    rows = [(1, [0]), (1, [1]), (1, [0, 2]), (1, [1]), (2, [1]), (2, [0]), (3, [0, 1]), (4, [0]), (4, [2]), (4, [1])]
+    batches = [
+        pa.record_batch([pa.array([c for c, _ in part]), pa.array([b for _, b in part])], names=["customer_id", "bought"])
+        for part in (rows[i : i + rows_at_a_time] for i in range(0, len(rows), rows_at_a_time))
+    ]
+    asked = [(0,), (0, 1), (0, 1, 0), (0, 1, 0, 1), (0, 2), (0, 2, 1), (1,), (1, 0)]
+    (got,) = journeys._count_followers(iter(batches), asked, 3)
+    assert got.column(1).to_pylist() == [4, 2, 1, 1, 2, 2, 4, 2]
+
+
 def test_purchase_sequences_match_a_search_per_customer(spark):
     draw = random.Random(2)
     names = ["Toys", " toys", "Books", "Home", "Beauty", None]
@@ -255,3 +294,12 @@ def test_pseudonymised_copy(spark, scratch):
     assert not {r.customer_ref for r in other} & set(ref.values())
     with pytest.raises(ValueError):
         jobs.pseudonymise_shop(spark, root, "x" * 65)
+
+
+def test_accounts_with_a_name_of_their_own_are_not_compared(spark, monkeypatch):
+    spellings = accounts._spellings
+    fail = F.raise_error(F.lit("compared with nobody"))
+    monkeypatch.setattr(accounts, "_spellings", lambda c: F.when(F.col(c) == "alone", fail).otherwise(spellings(c)))
+    people = [(1, "A", "B", "ann@x", None), (2, "a", "b", "anne@y", None), (3, "C", "D", "alone@x", None)]
+    got = accounts.unify_customer_accounts(frames(spark, {"customers": people})).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]

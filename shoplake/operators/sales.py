@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from shoplake.functions.columns import clean_text, month_start
 from shoplake.functions.ordering import with_position
+from shoplake.functions.spread import spread, tasks_for
 
 Tables = Mapping[str, DataFrame]
 
@@ -47,7 +48,8 @@ def matched_lines(t: Tables) -> DataFrame:
         return t[MATCHED_LINES]
     orders = t["orders"].select("order_id", "customer_id", "order_date", "status")
     items = t["order_items"].select("order_id", "product_id", "quantity")
-    return items.join(orders, "order_id")
+    tasks = tasks_for(t["order_items"])
+    return spread(items, tasks, "order_id").join(spread(orders, tasks, "order_id"), "order_id")
 
 
 def units_by(t: Tables, **keys: Column) -> DataFrame:
@@ -78,6 +80,16 @@ def revenue_by(t: Tables, **keys: Column) -> DataFrame:
     return lines.groupBy(*keys).agg(F.sum("amount").cast(REVENUE).alias("revenue"))
 
 
+def totals_by(t: Tables, key: str) -> DataFrame:
+    """Exact revenue per order or customer: columns ``key, revenue``.
+
+    Hardly two lines share such a key and a product, so every line is priced by
+    itself; summing units first would hold nearly all lines in memory.
+    """
+    lines = matched_lines(t).select(key, "product_id", F.col("quantity").cast("bigint").alias("units"))
+    return priced(lines, t).groupBy(key).agg(F.sum("amount").cast(REVENUE).alias("revenue"))
+
+
 # ---------------------------------------------------------------------------
 # Monthly revenue
 
@@ -234,8 +246,11 @@ def order_units(t: Tables) -> DataFrame:
     number of stored copies), so the join is between two tables already
     partitioned by order_id.
     """
-    copies = t["orders"].groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
-    units = t["order_items"].groupBy("order_id").agg(F.sum("quantity").alias("units"))
+    tasks = tasks_for(t["order_items"])
+    orders = spread(t["orders"].select("order_id"), tasks, "order_id")
+    items = spread(t["order_items"].select("order_id", "quantity"), tasks, "order_id")
+    copies = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
+    units = items.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     return units.join(copies, "order_id").select(
         "order_id", (F.col("units") * F.col("copies")).alias("units")
     )
@@ -248,13 +263,7 @@ def avg_items_per_order(t: Tables) -> DataFrame:
 
 def order_totals(t: Tables) -> DataFrame:
     """``order_id, order_total``: exact value of every order with a priced line."""
-    units = units_by(t, order_key=F.col("order_id"))
-    return (
-        priced(units, t)
-        .groupBy("order_key")
-        .agg(F.sum("amount").cast(REVENUE).alias("order_total"))
-        .withColumnRenamed("order_key", "order_id")
-    )
+    return totals_by(t, "order_id").withColumnRenamed("revenue", "order_total")
 
 
 def avg_order_value(t: Tables) -> DataFrame:
@@ -277,7 +286,9 @@ def order_value_percentiles(t: Tables) -> DataFrame:
     several range partitions.
     """
     totals = order_totals(t).where(F.col("order_total").isNotNull())
-    numbered = with_position(totals, [F.col("order_total").asc(), F.col("order_id").asc()])
+    usual = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = with_position(
+        totals, [F.col("order_total").asc(), F.col("order_id").asc()], partitions=max(usual, tasks_for(t["orders"])))
     n = numbered.agg(F.count(F.lit(1))).scalar()
     picks = [
         numbered.where(F.col("position") == F.ceil(F.lit(p) * n))

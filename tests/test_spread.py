@@ -12,6 +12,7 @@ REPORTS = {
     # The estimates themselves may differ within their error.
     "approx_order_value_quantiles": lambda t: sketches.approx_order_value_quantiles(t).select("n_orders"),
     "avg_order_value": sales.avg_order_value,
+    "order_value_percentiles": sales.order_totals,
 }
 
 

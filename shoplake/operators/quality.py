@@ -22,6 +22,7 @@ from pyspark.sql.types import StructField, StructType, StringType, LongType
 
 from shoplake.functions.columns import key_text
 from shoplake.functions.ordering import with_position
+from shoplake.functions.spread import spread, tasks_for
 from shoplake.schema import AS_OF, PRICE_PRECISION, PRICE_SCALE, REFERENCES, TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -117,10 +118,10 @@ def check_primary_keys(t: Tables) -> DataFrame:
             continue
         key = list(table.key)
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        # Hardly two rows share a key, and those that do go to one task by its first column.
+        rows = spread(t[name].select(*key).where(present), tasks_for(t[name]), key[0])
         frames.append(
-            t[name]
-            .where(present)
-            .groupBy(*key)
+            rows.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") > 1)
             .select(
@@ -135,9 +136,9 @@ def check_primary_keys(t: Tables) -> DataFrame:
 
 def check_unique_email(t: Tables) -> DataFrame:
     """Email values (exact, case and blanks significant) stored on two or more rows."""
+    emails = t["customers"].select("email").where(F.col("email").isNotNull())
     return (
-        t["customers"]
-        .where(F.col("email").isNotNull())
+        spread(emails, tasks_for(t["customers"]), "email")
         .groupBy("email")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
@@ -156,13 +157,12 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     for ref in REFERENCES:
         if ref.table not in t or ref.parent not in t:
             continue
-        child = (
-            t[ref.table]
-            .where(F.col(ref.column).isNotNull())
-            .groupBy(F.col(ref.column).alias("_ref"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-        )
-        parent = t[ref.parent].select(F.col(ref.parent_column).alias("_ref")).distinct()
+        tasks = max(tasks_for(t[ref.table]), tasks_for(t[ref.parent]))
+        child = t[ref.table].select(F.col(ref.column).alias("_ref")).where(F.col("_ref").isNotNull())
+        if ref.parent == "orders":  # few rows name one order, but many one customer or product
+            child = spread(child, tasks, "_ref")
+        child = child.groupBy("_ref").agg(F.count(F.lit(1)).alias("n_rows"))
+        parent = spread(t[ref.parent].select(F.col(ref.parent_column).alias("_ref")), tasks, "_ref")
         frames.append(
             child.join(parent, "_ref", "left_anti").select(
                 F.lit(ref.table).alias("table_name"),

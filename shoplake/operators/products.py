@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import clean_text, days_between, month_start, share
 from shoplake.functions.ordering import top_k_per_group
+from shoplake.functions.spread import spread, tasks_for
 from shoplake.operators.sales import matched_lines
 from shoplake.schema import CATEGORY_BANDS, MONEY
 from shoplake.session import scratch_path
@@ -220,13 +221,14 @@ def purchases(t: Tables) -> DataFrame:
 
 def product_reorder_rate(t: Tables) -> DataFrame:
     """Share of each product's buyers who bought it in two or more orders."""
-    owners = t["orders"].select("order_id", "customer_id").distinct()
-    per_buyer = (
-        t["order_items"].select("order_id", "product_id").distinct()
-        .join(owners, "order_id")
-        .groupBy("product_id", "customer_id")
-        .agg(F.countDistinct("order_id").alias("n"))
-    )
+    tasks = tasks_for(t["order_items"])
+    owners = spread(t["orders"].select("order_id", "customer_id"), tasks, "order_id").distinct()
+    lines = spread(t["order_items"].select("order_id", "product_id"), tasks, "order_id").distinct()
+    # Each pair of order and buyer is there once, so buyers with two orders show by
+    # their smallest and largest id.
+    bought = spread(lines.join(owners, "order_id"), tasks, "product_id", "customer_id")
+    per_buyer = bought.groupBy("product_id", "customer_id").agg(
+        F.when(F.min("order_id") < F.max("order_id"), 2).otherwise(1).alias("n"))
     return (
         per_buyer.groupBy("product_id")
         .agg(

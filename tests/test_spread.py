@@ -14,6 +14,7 @@ REPORTS = {
     "avg_order_value": sales.avg_order_value,
     "order_value_percentiles": sales.order_totals,
     "check_foreign_keys": quality.check_foreign_keys,
+    "product_reorder_rate": products.product_reorder_rate,
 }
 
 

@@ -15,6 +15,7 @@ REPORTS = {
     "order_value_percentiles": sales.order_totals,
     "check_foreign_keys": quality.check_foreign_keys,
     "product_reorder_rate": products.product_reorder_rate,
+    "check_primary_keys": quality.check_primary_keys,
 }
 
 

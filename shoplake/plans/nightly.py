@@ -51,7 +51,7 @@ def order_sums(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         _sums("month", sales.revenue_by(t, month=month_start("order_date")), month="month", total="revenue"),
         _sums("category", sales.category_revenue(t), name="category", total="category_revenue"),
-        _sums("spend", sales.revenue_by(t, customer_id=F.col("customer_id")), id="customer_id", total="revenue"),
+        _sums("spend", sales.totals_by(t, "customer_id"), id="customer_id", total="revenue"),
         _sums("orders", orders, id="customer_id", n="n"),
         _sums("units", units, id="product_id", total="units"),
         _sums("order units", per_order, total="total", n="n"),

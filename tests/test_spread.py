@@ -13,6 +13,7 @@ REPORTS = {
     "approx_order_value_quantiles": lambda t: sketches.approx_order_value_quantiles(t).select("n_orders"),
     "avg_order_value": sales.avg_order_value,
     "order_value_percentiles": sales.order_totals,
+    "nightly_shop_update": nightly.order_sums,
     "check_foreign_keys": quality.check_foreign_keys,
     "product_reorder_rate": products.product_reorder_rate,
     "check_primary_keys": quality.check_primary_keys,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import clean_text
 from shoplake.functions.ordering import top_k_per_group
+from shoplake.functions.spread import tasks_for
 from shoplake.operators.sales import matched_lines
-from shoplake.session import scratch_path
+from shoplake.session import checkpoint_root, scratch_path
 
 Tables = Mapping[str, DataFrame]
 
@@ -76,16 +79,57 @@ FROM k WHERE reordered > 0
 # Sequences of categories
 
 
+def _count_followers(
+    batches: Iterator[pa.RecordBatch], sequences: list[tuple[int, ...]], categories: int
+) -> Iterator[pa.RecordBatch]:
+    """``sequence, n``: how many customers follow each sequence.
+
+    ``batches`` hold ``customer_id`` and the numbers of the categories bought at one
+    time, sorted by customer and time.  ``sequences`` are sorted and hold the beginnings
+    of all, so each continues one just before it.  A customer may run over any number
+    of batches: only the sequences completed so far are kept of the earlier ones.
+    """
+    counts, before = np.zeros(len(sequences), np.int64), np.zeros(len(sequences), bool)
+    customer = None
+    for batch in batches:
+        ids, bought = batch.column(0).to_numpy(), batch.column(1)
+        n = len(ids)
+        if not n:
+            continue
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        end = np.append(first[1:], n)
+        row = np.repeat(np.arange(n), np.diff(bought.offsets.to_numpy()))
+        following = np.full((categories, n + 1), n)  # the next row, from each on, with a category
+        following[bought.flatten().to_numpy(), row] = row
+        following = np.minimum.accumulate(following[:, ::-1], axis=1)[:, ::-1]
+        if ids[0] != customer:
+            counts += before
+            before[:] = False
+        since = [first]  # for each beginning: the row from which on later purchases count
+        for i, sequence in enumerate(sequences):
+            del since[len(sequence):]
+            at = following[sequence[-1]][since[-1]]
+            done = at < end
+            at = np.where(done, at + 1, n)
+            if before[i]:
+                at[0], done[0] = 0, True
+            since.append(at)
+            counts[i] += np.count_nonzero(done[:-1])
+            before[i] = done[-1]
+        customer = ids[-1]
+    yield pa.record_batch([pa.array(range(len(sequences)), pa.int32()), pa.array(counts + before)], names=["sequence", "n"])
+
+
 def purchase_sequences(t: Tables, min_share: float = 0.1) -> DataFrame:
     """Category sequences of two or more that at least ``min_share`` of buyers follow.
 
     A sequence is followed if its categories were bought at ever later order
-    times; others may lie between.  It is enough to know when a customer completed
-    it first: every order time is given the next later purchase of each frequent
-    category, so one join on that time lengthens all sequences by one, with a row
-    per customer and sequence however many orders a customer has.
+    times; others may lie between.  Purchases are dealt and sorted by customer once.
+    Each pass over them counts the sequences that are longer by one and whose shorter
+    parts are all frequent, and only the counts leave the tasks.
     """
     spark = t["orders"].sparkSession
+    checkpoint_root(spark)
     products = t["products"].select("product_id", clean_text("category").alias("category"))
     bought = (
         matched_lines(t).where(F.col("order_date").isNotNull())
@@ -97,55 +141,38 @@ def purchase_sequences(t: Tables, min_share: float = 0.1) -> DataFrame:
     bought = spark.read.parquet(times)
     n = bought.select("customer_id").distinct().count()
     least = max(1, ceil(Fraction(str(min_share)) * n))
-    schema = "categories array<string>, n_customers bigint, share double"
     frequent = [
         r.category for r in
         bought.select("customer_id", F.explode("bought").alias("category")).distinct()
         .groupBy("category").count().where(F.col("count") >= least).orderBy("category").collect()
     ]
-    if not frequent:
-        return spark.createDataFrame([], schema)
-
-    # The dates fall, so the rows before a row are the customer's later purchases.
-    later = Window.partitionBy("customer_id").orderBy(F.desc("order_date")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    following = F.array(*(
-        F.struct(F.lit(c).alias("category"), F.min(
-            F.when(F.array_contains("bought", c), F.col("order_date"))).over(later).alias("at"))
-        for c in frequent
-    ))
-    path = scratch_path(spark, "next_purchases")
-    bought.select("customer_id", "order_date", following.alias("following")).write.parquet(path)
-    following = spark.read.parquet(path).withColumnRenamed("order_date", "at")
-
-    followed = (
-        spark.read.parquet(times)
-        .select("customer_id", "order_date", F.explode("bought").alias("category"))
-        .where(F.col("category").isin(frequent))
-        .groupBy("customer_id", F.array("category").alias("categories")).agg(F.min("order_date").alias("at"))
+    numbers = F.array(*(F.when(F.array_contains("bought", c), F.lit(i)) for i, c in enumerate(frequent)))
+    tasks = max(tasks_for(bought), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_customer = (
+        bought.where(F.col("customer_id").isNotNull())
+        .select("customer_id", "order_date", F.array_compact(numbers.cast("array<int>")).alias("bought"))
+        .repartition(tasks, "customer_id").sortWithinPartitions("customer_id", "order_date")
+        .select("customer_id", "bought").checkpoint(eager=True)
     )
-    found = spark.createDataFrame([], schema)
-    while True:
-        longer = (
-            followed.join(following, ["customer_id", "at"])
-            .select("customer_id", "categories", F.explode("following").alias("next"))
-            .where(F.col("next.at").isNotNull())
-            .select("customer_id", F.concat("categories", F.array("next.category")).alias("categories"),
-                    F.col("next.at").alias("at"))
-        )
-        path = scratch_path(spark, "followed_sequences")
-        longer.write.parquet(path)
-        counts = (
-            spark.read.parquet(path).groupBy("categories").agg(F.count(F.lit(1)).alias("n_customers"))
-            .where(F.col("n_customers") >= least)
-        )
-        counts_path = scratch_path(spark, "frequent_sequences")
-        counts.write.parquet(counts_path)
-        counts = spark.read.parquet(counts_path)
-        if counts.isEmpty():
-            return found
-        found = found.unionByName(counts.withColumn("share", F.col("n_customers") / F.lit(n)))
-        followed = spark.read.parquet(path).join(counts.select("categories"), "categories", "left_semi")
+    found: dict[tuple[int, ...], int] = {}
+    known = longest = {(i,) for i in range(len(frequent))}
+    while longest:
+        longer = {
+            s + (c,) for s in longest for c in range(len(frequent))
+            if all(s[:i] + s[i + 1:] + (c,) in known for i in range(len(s)))
+        }
+        asked = sorted(known | longer)
+
+        def count(batches: Iterator[pa.RecordBatch], asked=asked) -> Iterator[pa.RecordBatch]:
+            return _count_followers(batches, asked, len(frequent))
+
+        counts = by_customer.mapInArrow(count, "sequence int, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
+        new = {asked[r.sequence]: r.n for r in counts.where(F.col("n") >= least).collect()}
+        longest = longer & new.keys()
+        found |= {s: new[s] for s in longest}
+        known = known | longest
+    rows = [([frequent[i] for i in s], count, count / n) for s, count in found.items()]
+    return spark.createDataFrame(rows, "categories array<string>, n_customers bigint, share double")
 
 
 # ---------------------------------------------------------------------------

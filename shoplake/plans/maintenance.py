@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import key_text
 from shoplake.functions.ordering import with_position
+from shoplake.functions.spread import spread, tasks_for
 from shoplake.operators import customers, products, quality, sales
 from shoplake.plans import generate
 from shoplake.schema import REFERENCES, SHIPPED_STATUSES, TABLE_NAMES, TABLES
@@ -44,10 +45,10 @@ def unshipped_orders(t: Tables) -> DataFrame:
     Eligible statuses are compared lower-cased but not trimmed.  An order
     stored twice appears once.
     """
-    shipped = t["shipments"].select("order_id").distinct()
+    tasks = tasks_for(t["orders"])
+    shipped = spread(t["shipments"].select("order_id"), tasks, "order_id")
     return (
-        t["orders"]
-        .where(F.lower("status").isin(*SHIPPED_STATUSES))
+        spread(t["orders"].where(F.lower("status").isin(*SHIPPED_STATUSES)), tasks, "order_id")
         .groupBy("order_id")
         .agg(
             F.min("order_date").alias("order_date"),
@@ -95,15 +96,18 @@ def dedupe_tables(t: Tables) -> dict[str, DataFrame]:
     become one line with the summed quantity (NULLs ignored, NULL if all are).
     Nothing else changes: orphans, NULLs and bad values are left for the checks.
     """
+    def dealt(name: str, key: str) -> DataFrame:
+        return spread(t[name], tasks_for(t[name]), key)
+
     items = (
-        t["order_items"]
+        dealt("order_items", "order_id")
         .distinct()
         .groupBy("order_id", "product_id")
         .agg(F.sum("quantity").cast("int").alias("quantity"))
     )
     return {
-        "customers": t["customers"].distinct(),
-        "orders": t["orders"].distinct(),
+        "customers": dealt("customers", "customer_id").distinct(),
+        "orders": dealt("orders", "order_id").distinct(),
         "order_items": items.select(*TABLES["order_items"].columns),
     }
 
@@ -239,7 +243,8 @@ def _new_batch_violations(name: str, batch: DataFrame, parents: dict[str, DataFr
     checks = [quality.check_not_null(view), quality.check_ranges(view), quality.check_types(view),
               quality.check_primary_keys(view)]
     key = list(TABLES[name].key)
-    clash = batch.join(stored.select(*key).distinct(), key, "left_semi")
+    tasks = tasks_for(stored)
+    clash = batch.join(spread(stored.select(*key), tasks, *key), key, "left_semi")
     checks.append(
         clash.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"),
@@ -250,7 +255,7 @@ def _new_batch_violations(name: str, batch: DataFrame, parents: dict[str, DataFr
     )
     if name == "customers":
         checks.append(quality.check_unique_email(view))
-        emails = stored.select("email").where(F.col("email").isNotNull()).distinct()
+        emails = spread(stored.select("email").where(F.col("email").isNotNull()), tasks, "email")
         checks.append(
             batch.join(emails, "email", "left_semi").groupBy("email").agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(name).alias("table_name"), F.lit("unique:email").alias("rule"),

@@ -15,6 +15,7 @@ REPORTS = {
     "order_value_percentiles": sales.order_totals,
     "nightly_shop_update": nightly.order_sums,
     "check_foreign_keys": quality.check_foreign_keys,
+    "dedupe_shop_rows": lambda t: maintenance.dedupe_tables(t)["order_items"],
     "product_reorder_rate": products.product_reorder_rate,
     "check_primary_keys": quality.check_primary_keys,
 }

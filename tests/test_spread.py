@@ -17,6 +17,7 @@ REPORTS = {
     "check_foreign_keys": quality.check_foreign_keys,
     "dedupe_shop_rows": lambda t: maintenance.dedupe_tables(t)["order_items"],
     "product_reorder_rate": products.product_reorder_rate,
+    "validate_shop_tables": quality.all_violations,
     "check_primary_keys": quality.check_primary_keys,
 }
 

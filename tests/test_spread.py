@@ -18,6 +18,7 @@ REPORTS = {
     "dedupe_shop_rows": lambda t: maintenance.dedupe_tables(t)["order_items"],
     "product_reorder_rate": products.product_reorder_rate,
     "validate_shop_tables": quality.all_violations,
+    "populate_shop": maintenance.unshipped_orders,
     "check_primary_keys": quality.check_primary_keys,
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.spread import spread, tasks_for
 from shoplake.operators import quality
 from shoplake.schema import REFERENCES, TABLES
 from shoplake.session import scratch_path
@@ -24,7 +25,8 @@ def judge_rows(name: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFr
     share a key all go.  ``kept`` holds the kept rows of the tables referred to.
     """
     spec = TABLES[name]
-    rows = rows.distinct().withColumn("reasons", quality.failed_rules(quality.row_rules(name)))
+    tasks = tasks_for(rows)
+    rows = spread(rows, tasks, spec.key[0]).distinct().withColumn("reasons", quality.failed_rules(quality.row_rules(name)))
     sound = F.size("reasons") == 0
     if name == "customers":
         first = rows.where(sound).groupBy("email").agg(F.min("customer_id").alias("_first"))
@@ -37,7 +39,8 @@ def judge_rows(name: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFr
         rows = _with_reason(rows.join(sizes, key, "left"), sound & (F.col("_rows") > 1), "primary_key")
     for ref in REFERENCES:
         if ref.table == name:
-            parents = kept[ref.parent].select(F.col(ref.parent_column).alias(f"_{ref.parent}")).distinct()
+            parents = kept[ref.parent].select(F.col(ref.parent_column).alias(f"_{ref.parent}"))
+            parents = spread(parents, max(tasks, tasks_for(kept[ref.parent])), f"_{ref.parent}").distinct()
             rows = _with_reason(
                 rows.join(parents, F.col(ref.column) == F.col(f"_{ref.parent}"), "left"),
                 F.col(f"_{ref.parent}").isNull(), f"fk:{ref.column}->{ref.parent}",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import clean_text
 from shoplake.functions.groups import linked_groups
+from shoplake.session import scratch_path
 
 Tables = Mapping[str, DataFrame]
 
@@ -50,12 +51,18 @@ def unify_customer_accounts(t: Tables) -> DataFrame:
         F.regexp_replace(clean_text("email"), r"@[^@]*\z", "").alias("local"),
     ).dropna()
     people = known.groupBy("first", "last", "local").agg(F.min("customer_id").alias("a"))
-    met = people.select("first", "last", "a", F.explode(_spellings("local")).alias("key")).select(
-        "first", "last", "a", "key.*")
-    replaced = met.where(F.col("kind") == "one").groupBy("first", "last", "value").agg(
+    path = scratch_path(t["customers"].sparkSession, "people")
+    people.write.parquet(path)
+    people = t["customers"].sparkSession.read.parquet(path)
+    # Most names have one email only, which needs no comparing.
+    shared = people.groupBy("first", "last").agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("name"))
+    shared = shared.where(F.col("n") > 1).select("first", "last", "name")
+    met = people.join(shared, ["first", "last"]).select(
+        "name", "a", F.explode(_spellings("local")).alias("key")).select("name", "a", "key.*")
+    replaced = met.where(F.col("kind") == "one").groupBy("name", "value").agg(
         F.min("a").alias("b"), F.collect_set("a").alias("all")).where(F.size("all") > 1)
-    whole = met.where(F.col("kind") == "whole").select("first", "last", "value", F.col("a").alias("b"))
-    longer = met.where(F.col("kind") == "cut").join(whole, ["first", "last", "value"]).select("a", "b")
+    whole = met.where(F.col("kind") == "whole").select("name", "value", F.col("a").alias("b"))
+    longer = met.where(F.col("kind") == "cut").join(whole, ["name", "value"]).select("a", "b")
     links = replaced.select(F.explode("all").alias("a"), "b").unionByName(longer).where("a != b")
     groups = linked_groups(links).select(F.col("node").alias("a"), F.col("group").alias("person"))
     persons = (

@@ -24,7 +24,8 @@ from shoplake.functions.columns import (
     share,
 )
 from shoplake.functions.ordering import top_k_per_group, with_position
-from shoplake.operators.sales import REVENUE, priced, revenue_by
+from shoplake.functions.spread import spread, tasks_for
+from shoplake.operators.sales import REVENUE, priced, revenue_by, totals_by
 from shoplake.schema import REPORT_AS_OF
 
 Tables = Mapping[str, DataFrame]
@@ -32,7 +33,7 @@ Tables = Mapping[str, DataFrame]
 
 def customer_copies(t: Tables) -> DataFrame:
     """One row per customer_id: names and the number of stored copies."""
-    return t["customers"].groupBy("customer_id").agg(
+    return spread(t["customers"], tasks_for(t["customers"]), "customer_id").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.any_value("first_name").alias("first_name"),
         F.any_value("last_name").alias("last_name"),
@@ -41,7 +42,7 @@ def customer_copies(t: Tables) -> DataFrame:
 
 def customer_spend(t: Tables) -> DataFrame:
     """``customer_id, customer_name, spend`` for customers with matched lines."""
-    return named_spend(revenue_by(t, customer_id=F.col("customer_id")), t)
+    return named_spend(totals_by(t, "customer_id"), t)
 
 
 def named_spend(spend: DataFrame, t: Tables) -> DataFrame:

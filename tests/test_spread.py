@@ -21,6 +21,7 @@ REPORTS = {
     "populate_shop": maintenance.unshipped_orders,
     "build_clean_shop": lambda t: clean.judge_rows("customers", t["customers"], {}),
     "check_primary_keys": quality.check_primary_keys,
+    "refresh_shop_reports": customers.customer_lifetime_value,
 }
 
 

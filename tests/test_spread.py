@@ -19,7 +19,7 @@ REPORTS = {
     "product_reorder_rate": products.product_reorder_rate,
     "validate_shop_tables": quality.all_violations,
     "populate_shop": maintenance.unshipped_orders,
-    "build_clean_shop": lambda t: clean.judge_rows("customers", t["customers"], {}),
+    "build_clean_shop": lambda t: clean.judge_rows("orders", t["orders"], {"customers": t["customers"]}),
     "check_primary_keys": quality.check_primary_keys,
     "refresh_shop_reports": customers.customer_lifetime_value,
 }

@@ -1,6 +1,7 @@
 """Large tables are dealt over more tasks than the session's usual number, with the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.functions import spread
 from shoplake.operators import customers, products, quality, sales, sketches
@@ -33,3 +34,21 @@ def test_tasks_grow_with_the_tables(spark, root, name, monkeypatch, capsys):
     got.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(got.collect(), expected)
+
+
+def test_rows_of_one_busy_parent_are_dealt_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    lines = spark.range(3000).selectExpr("id AS order_id", "IF(id % 10 = 0, id, 7) AS product_id")
+    # Product 7 is stored twice, and most others aren't stored.
+    prices = spark.createDataFrame([(7, 1), (7, 2), (10, 3)], "product_id bigint, price int")
+    got = spread.join_parents(lines, prices, "product_id", lines)
+    assert_same_rows(got.select("order_id", "product_id", "price").collect(),
+                     lines.join(prices, "product_id").select("order_id", "product_id", "price").collect())
+    most = got.where("product_id = 7").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most < 2000
+
+
+def test_bestsellers_lines_are_dealt_for_order_totals(spark, root, monkeypatch, capsys):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    sales.avg_order_value(shop_tables(spark, root)).explain()
+    assert "_share" in capsys.readouterr().out

@@ -52,3 +52,18 @@ def test_bestsellers_lines_are_dealt_for_order_totals(spark, root, monkeypatch,
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
     sales.avg_order_value(shop_tables(spark, root)).explain()
     assert "_share" in capsys.readouterr().out
+
+
+def test_percentiles_of_orders_that_all_name_one_product(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    dealt = []
+    join = sales.join_parents
+    monkeypatch.setattr(sales, "join_parents", lambda *a: dealt.append(join(*a)) or dealt[-1])
+    ids = spark.range(1, 101)
+    t = {
+        "orders": ids.selectExpr("id AS order_id", "1L AS customer_id", "NULL AS order_date", "'paid' AS status"),
+        "order_items": ids.selectExpr("id AS order_id", "7L AS product_id", "CAST(id AS int) AS quantity"),
+        "products": spark.range(7, 8).selectExpr("id AS product_id", "CAST(2 AS decimal(10,2)) AS price"),
+    }
+    assert [int(x) for x in sales.order_value_percentiles(t).first()] == [100, 180, 198, 100]
+    assert dealt[0].select(F.spark_partition_id()).distinct().count() > 1

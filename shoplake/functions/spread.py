@@ -20,9 +20,14 @@ def tasks_for(stored: DataFrame) -> int:
 
 
 def spread(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` over ``tasks`` tasks, if Spark would use fewer by itself."""
+    """``df`` dealt by ``keys`` over ``tasks`` tasks or more, if its rows need several.
+
+    The number is given to Spark even where its usual one would do: adaptive execution
+    merges partitions of the usual number by their size on disk, which is small for keys
+    that compress well, until a few tasks hold all rows.
+    """
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *keys) if tasks > usual else df
+    return df.repartition(max(tasks, usual), *keys) if tasks > 1 else df
 
 
 def join_parents(rows: DataFrame, parents: DataFrame, key: str, stored: DataFrame) -> DataFrame:

@@ -67,3 +67,12 @@ def test_percentiles_of_orders_that_all_name_one_product(spark, monkeypatch):
     }
     assert [int(x) for x in sales.order_value_percentiles(t).first()] == [100, 180, 198, 100]
     assert dealt[0].select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_are_not_merged_again_where_the_usual_number_of_tasks_is_enough(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1000)
+    rows = spark.range(4000).selectExpr("id * 2 AS id")
+    tasks = spread.tasks_for(rows)
+    assert 1 < tasks < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = spread.spread(rows, tasks, "id").groupBy("id").count()
+    assert counted.groupBy(F.spark_partition_id()).count().count() >= tasks

@@ -76,3 +76,11 @@ def test_rows_are_not_merged_again_where_the_usual_number_of_tasks_is_enough(spa
     assert 1 < tasks < int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = spread.spread(rows, tasks, "id").groupBy("id").count()
     assert counted.groupBy(F.spark_partition_id()).count().count() >= tasks
+
+
+def test_unshipped_orders_stay_dealt_where_the_usual_number_of_tasks_is_enough(spark, root, monkeypatch):
+    t = shop_tables(spark, root)
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", t["orders"].count() // 4)
+    assert 1 < spread.tasks_for(t["orders"]) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = maintenance.unshipped_orders(t)
+    assert found.select(F.spark_partition_id()).distinct().count() >= spread.tasks_for(t["orders"])

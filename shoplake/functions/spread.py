@@ -16,7 +16,12 @@ ROWS_PER_TASK = 1_000_000
 
 def tasks_for(stored: DataFrame) -> int:
     """How many tasks the rows of a stored table need; Parquet files know their number."""
-    return -(-stored.count() // ROWS_PER_TASK)
+    return tasks_for_rows(stored.count())
+
+
+def tasks_for_rows(n: int) -> int:
+    """How many tasks ``n`` rows need."""
+    return -(-n // ROWS_PER_TASK)
 
 
 def spread(df: DataFrame, tasks: int, *keys: str) -> DataFrame:

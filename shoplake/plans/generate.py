@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.draw import choice, uniform_int
 from shoplake.functions.ordering import with_position
+from shoplake.functions.spread import spread, tasks_for, tasks_for_rows
 from shoplake.operators.quality import max_key
 from shoplake.schema import (
     CARRIERS,
@@ -80,20 +81,27 @@ def _instant_before(as_of: datetime, days: int, seed: int, tag: str, key: str) -
     return F.timestamp_add("SECOND", -back, F.lit(as_of).cast("timestamp_ntz"))
 
 
-def _numbered_ids(df: DataFrame, column: str) -> tuple[DataFrame, Column]:
-    """Distinct keys numbered 1..P as ``(_pos, column)``, and P as a scalar column."""
-    ids = df.select(column).where(F.col(column).isNotNull()).distinct()
-    numbered = with_position(ids, [F.asc(column)], name="_pos")
-    return numbered, numbered.agg(F.count(F.lit(1))).scalar()
+def _numbered_ids(df: DataFrame, column: str) -> tuple[DataFrame, Column, int]:
+    """Distinct keys numbered 1..P as ``(_pos, column)``, P as a scalar column, and the tasks they need."""
+    tasks = tasks_for(df)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = spread(df.select(column).where(F.col(column).isNotNull()), tasks, column).distinct()
+    numbered = with_position(ids, [F.asc(column)], name="_pos", partitions=max(usual, tasks))
+    return numbered, numbered.agg(F.count(F.lit(1))).scalar(), tasks
 
 
 def _draw_parent(
-    rows: DataFrame, parents: DataFrame, column: str, seed: int, tag: str, key: str
+    rows: DataFrame, n: int, parents: DataFrame, column: str, seed: int, tag: str, key: str
 ) -> DataFrame:
-    """Add ``column``: a uniformly drawn key of ``parents`` for every row."""
-    numbered, count = _numbered_ids(parents, column)
+    """Add ``column``: a uniformly drawn key of ``parents`` for each of the ``n`` rows."""
+    numbered, count, tasks = _numbered_ids(parents, column)
     drawn = rows.withColumn("_pos", uniform_int(seed, tag, 1, count, key))
-    return drawn.join(numbered, "_pos").drop("_pos")
+    return _at_position(drawn, numbered, max(tasks, tasks_for_rows(n)))
+
+
+def _at_position(drawn: DataFrame, numbered: DataFrame, tasks: int) -> DataFrame:
+    """Replace ``_pos`` by the key numbered so; uniform draws are dealt evenly by it."""
+    return spread(drawn, tasks, "_pos").join(spread(numbered, tasks, "_pos"), "_pos").drop("_pos")
 
 
 def _require_rows(df: DataFrame, table: str, step: str) -> None:
@@ -176,7 +184,7 @@ def generate_orders(
     _require_rows(products, "products", "generating orders")
     as_of = as_of or datetime.now().replace(microsecond=0)
     rows = _new_keys(customers.sparkSession, stored, "order_id", n)
-    with_customer = _draw_parent(rows, customers, "customer_id", seed, "order_customer", "order_id")
+    with_customer = _draw_parent(rows, n, customers, "customer_id", seed, "order_customer", "order_id")
     return with_customer.select(
         "order_id",
         "customer_id",
@@ -194,8 +202,9 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42)
     paired with the whole catalog.
     """
     _require_rows(products, "products", "generating order items")
-    numbered, count = _numbered_ids(products, "product_id")
-    order_ids = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    numbered, count, product_tasks = _numbered_ids(products, "product_id")
+    tasks = tasks_for(orders)
+    order_ids = spread(orders.select("order_id").where(F.col("order_id").isNotNull()), tasks, "order_id").distinct()
     sized = order_ids.withColumn("_n", count).withColumn(
         "_k", uniform_int(seed, "n_lines", 1, F.least(F.lit(4), F.col("_n")), "order_id")
     )
@@ -210,14 +219,11 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42)
         step,
     )
     picked = sized.select("order_id", F.explode(positions).alias("_idx"))
-    return (
-        picked.withColumn("_pos", F.col("_idx") + 1)
-        .join(numbered, "_pos")
-        .select(
-            "order_id",
-            "product_id",
-            uniform_int(seed, "quantity", 1, 5, "order_id", "product_id").cast("int").alias("quantity"),
-        )
+    drawn = picked.select("order_id", (F.col("_idx") + 1).alias("_pos"))
+    return _at_position(drawn, numbered, max(tasks, product_tasks)).select(
+        "order_id",
+        "product_id",
+        uniform_int(seed, "quantity", 1, 5, "order_id", "product_id").cast("int").alias("quantity"),
     )
 
 
@@ -248,8 +254,8 @@ def generate_reviews(
     _require_rows(products, "products", "generating reviews")
     as_of = as_of or datetime.now().replace(microsecond=0)
     rows = _new_keys(customers.sparkSession, stored, "review_id", n)
-    rows = _draw_parent(rows, customers, "customer_id", seed, "review_customer", "review_id")
-    rows = _draw_parent(rows, products, "product_id", seed, "review_product", "review_id")
+    rows = _draw_parent(rows, n, customers, "customer_id", seed, "review_customer", "review_id")
+    rows = _draw_parent(rows, n, products, "product_id", seed, "review_product", "review_id")
     comment = F.concat(
         F.lit("This product is "),
         choice(seed, "adjective", REVIEW_ADJECTIVES, "review_id"),

@@ -1,14 +1,18 @@
 """Large tables are dealt over more tasks than the session's usual number, with the same results."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions import spread
 from shoplake.operators import customers, products, quality, sales, sketches
-from shoplake.plans import clean, maintenance, nightly
+from shoplake.plans import clean, generate, maintenance, nightly
 from shoplake.sources.store import shop_tables
 from tests.support import assert_same_rows
 
+AS_OF = datetime(2025, 1, 1)
+
 REPORTS = {
     # The estimates themselves may differ within their error.
     "approx_order_value_quantiles": lambda t: sketches.approx_order_value_quantiles(t).select("n_orders"),
@@ -23,6 +27,11 @@ REPORTS = {
     "build_clean_shop": lambda t: clean.judge_rows("orders", t["orders"], {"customers": t["customers"]}),
     "check_primary_keys": quality.check_primary_keys,
     "refresh_shop_reports": customers.customer_lifetime_value,
+    "generate_orders": lambda t: generate.generate_orders(
+        t["customers"], t["products"], t["orders"], 4000, as_of=AS_OF),
+    "generate_order_items": lambda t: generate.generate_order_items(t["orders"], t["products"]),
+    "generate_reviews": lambda t: generate.generate_reviews(
+        t["customers"], t["products"], t["reviews"], 4000, as_of=AS_OF),
 }
 
 
